@@ -16,12 +16,18 @@ NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
 def strip(text: Column) -> Column:
     """Remove surrounding white space, including the tabs and no-break spaces that a plain `trim` leaves."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, and two bytes tell that most values have nothing to trim.
+    ends_visibly = F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(_starts_visibly(text) & ends_visibly, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or all white space."""
-    return text.isNull() | ~text.rlike(r"\P{IsWhite_Space}")
+    return text.isNull() | ~(_starts_visibly(text) | text.rlike(r"\P{IsWhite_Space}"))
+
+
+def _starts_visibly(text: Column) -> Column:
+    return text.between("!", "~")
 
 
 def title_case(text: Column) -> Column:

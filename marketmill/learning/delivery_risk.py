@@ -3,9 +3,8 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.functions.dates import fractional_days
@@ -15,11 +14,10 @@ from marketmill.operators.grouping import summarize
 from marketmill.operators.joins import splittable_join
 from marketmill.session import checkpointed
 
-NUMERIC_FEATURES = ("promised_days", "log_items", "log_freight", "out_of_state", "seller_risk")
-CATEGORICAL_FEATURES = ("customer_state", "purchase_month")
+FEATURES = ("promised_days", "log_items", "log_freight", "out_of_state", "seller_risk", "state_risk", "month_risk")
 
-# A seller's own late rate counts as much as the overall rate once they have this many orders.
-SELLER_PRIOR_ORDERS = 10
+# A seller's, state's or month's own late rate counts as much as the overall rate once it has this many orders.
+PRIOR_ORDERS = 10
 
 # A promise further out than this is a typing error, and mustn't set the scale of the feature.
 LONGEST_PROMISE_DAYS = 120
@@ -32,22 +30,18 @@ def late_delivery_risk(
 
     Returns `late_probability`, beside `was_late` where the outcome is known by now.
     """
-    outcomes = checkpointed(_orders_around(orders, cutoff))
-    trained, late = outcomes.select(F.count("label"), or_zero(F.sum("label"))).first()
-    overall_rate = (late + 1) / (trained + 2)
-    if late in (0, trained):
-        return outcomes.where("is_scored").select("order_id", F.lit(overall_rate).alias("late_probability"), "was_late")
-
-    features = checkpointed(_features(outcomes, items, customers, sellers, overall_rate))
-    typical = features.where("NOT is_scored").select(*[or_zero(F.avg(name)).alias(name) for name in NUMERIC_FEATURES])
-    hasher = FeatureHasher(numFeatures=2048, inputCols=[*NUMERIC_FEATURES, *CATEGORICAL_FEATURES], outputCol="features")
-    vectors = hasher.transform(features.fillna(typical.first().asDict()))
-    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(vectors.where("NOT is_scored"))
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6).alias("late_probability")
-    return model.transform(vectors.where("is_scored")).select("order_id", probability, "was_late")
-
-
-def _orders_around(orders: DataFrame, cutoff: date) -> DataFrame:
+    outcomes = checkpointed(_orders_around(orders, customers, cutoff))
+    settled, late = outcomes.select(F.count("label"), or_zero(F.sum("label"))).first()
+    overall_rate = (late + 1) / (settled + 2)
+    if 0 < late < settled:
+        outcomes = checkpointed(_with_features(outcomes, items, sellers, overall_rate))
+        probability = _fit(outcomes.where("NOT is_scored"))
+    else:
+        probability = F.lit(overall_rate)
+    return outcomes.where("is_scored").select("order_id", probability.alias("late_probability"), "was_late")
+
+
+def _orders_around(orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
     """One row per order to score or to learn from. Only the latter have a `label`.
 
     An order promised for after the cutoff isn't learned from: by then it can only be seen to be on time.
@@ -57,50 +51,57 @@ def _orders_around(orders: DataFrame, cutoff: date) -> DataFrame:
     )
     scored = bought >= cutoff
     settled = (bought < cutoff) & (delivered < cutoff) & (promised < cutoff)
-    latest_header = F.max(F.struct(bought.alias("bought"), promised.alias("promised"), "customer_id"))
-    return summarize(
+    header = F.max(F.struct(bought.alias("bought"), promised.alias("promised"), "customer_id"))
+    promised_days = fractional_days(header["bought"], header["promised"])
+    outcomes = summarize(
         orders.where(scored | settled),
         "order_id",
         is_scored=F.bool_or(scored),
         was_late=F.bool_or(F.when(scored, arrived_late())),
         label=F.when(~F.bool_or(scored), F.bool_or(arrived_late()).cast("int")),
-        customer_id=latest_header["customer_id"],
-        purchase_month=F.month(latest_header["bought"]).cast("string"),
-        promised_days=fractional_days(latest_header["bought"], latest_header["promised"]),
+        customer_id=header["customer_id"],
+        month=F.month(header["bought"]),
+        promised_days=F.when(promised_days.between(0, LONGEST_PROMISE_DAYS), promised_days),
     )
+    return splittable_join(outcomes, summarize(customers, "customer_id", state=F.min("customer_state")), "customer_id")
 
 
-def _features(
-    outcomes: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame, overall_rate: float
-) -> DataFrame:
+def _with_features(outcomes: DataFrame, items: DataFrame, sellers: DataFrame, overall_rate: float) -> DataFrame:
     """The orders with what their purchase reveals. A feature is null where its source is unknown."""
-    customer_states = summarize(customers, "customer_id", customer_state=F.min("customer_state"))
-    addressed = splittable_join(outcomes, customer_states, "customer_id")
-    state, promised_days = F.col("customer_state"), F.col("promised_days")
-    return addressed.join(_baskets(outcomes, items, sellers, overall_rate), "order_id", "left").withColumns(
-        {
-            "out_of_state": ((F.col("first_state") != state) | (F.col("last_state") != state)).cast("double"),
-            "promised_days": F.when(promised_days.between(0, LONGEST_PROMISE_DAYS), promised_days),
-        }
-    )
-
-
-def _baskets(outcomes: DataFrame, items: DataFrame, sellers: DataFrame, overall_rate: float) -> DataFrame:
-    """Per order: its size, its freight, its sellers' states, and the late rate of its riskiest seller."""
     parcels = summarize(items, "order_id", "seller_id", items=F.count("*"), freight=F.max("freight_value"))
-    parcels = checkpointed(splittable_join(parcels, outcomes.select("order_id", "label"), "order_id", "inner"))
-    track_records = summarize(parcels, "seller_id", settled=F.count("label"), late=or_zero(F.sum("label"))).join(
-        summarize(sellers, "seller_id", state=F.min("seller_state")), "seller_id", "left"
-    )
-    # An order is left out of its own seller's rate, or the feature would give its label away.
-    others_late = F.col("late") - or_zero("label") + SELLER_PRIOR_ORDERS * overall_rate
-    others = F.col("settled") - F.col("label").isNotNull().cast("int") + SELLER_PRIOR_ORDERS
-    return summarize(
-        splittable_join(parcels, track_records, "seller_id"),
+    parcels = checkpointed(splittable_join(parcels, outcomes.select("order_id", "state", "label"), "order_id", "inner"))
+    origins = summarize(sellers, "seller_id", origin=F.min("seller_state"))
+    baskets = summarize(
+        splittable_join(_with_risk(parcels, parcels, "seller_id", "risk", overall_rate), origins, "seller_id"),
         "order_id",
         log_items=F.log(F.sum("items")),
         log_freight=F.log1p(F.max("freight")),
-        first_state=F.min("state"),
-        last_state=F.max("state"),
-        seller_risk=F.max(others_late / others),
+        out_of_state=F.bool_or(F.col("origin") != F.col("state")).cast("double"),
+        seller_risk=F.max("risk"),
     )
+    described = outcomes.join(baskets, "order_id", "left")
+    for key in ("state", "month"):
+        described = _with_risk(described, outcomes, key, f"{key}_risk", overall_rate)
+    return described.select("order_id", "is_scored", "was_late", "label", *FEATURES)
+
+
+def _with_risk(rows: DataFrame, labeled: DataFrame, key: str, name: str, overall_rate: float) -> DataFrame:
+    """Add the log odds of lateness among the labeled rows with the same key, shrunk toward the overall rate.
+
+    A row's own label is left out, or the feature would give it away.
+    """
+    records = summarize(labeled, key, settled=F.count("label"), late=or_zero(F.sum("label")))
+    late = F.col("late") - or_zero("label") + PRIOR_ORDERS * overall_rate
+    settled = F.col("settled") - F.col("label").isNotNull().cast("int") + PRIOR_ORDERS
+    return splittable_join(rows, records, key).withColumn(name, F.log(late / (settled - late))).drop("settled", "late")
+
+
+def _fit(training: DataFrame) -> Column:
+    """Fit the model, and return its probability as an expression. An unknown feature counts as average."""
+    averages = training.select(*[or_zero(F.avg(name)) for name in FEATURES]).first()
+    inputs = [F.coalesce(name, F.lit(round(average, 4))) for name, average in zip(FEATURES, averages)]
+    examples = training.select("label", array_to_vector(F.array(*inputs)).alias("features"))
+    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(examples)
+    # The last digits of the weights vary with the order in which tasks finish. Without them, reruns agree.
+    terms = [round(float(weight), 4) * value for weight, value in zip(model.coefficients, inputs)]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 4)))))

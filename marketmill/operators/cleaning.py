@@ -1,8 +1,8 @@
 """From the text records of an export to typed rows.
 
-The order of the steps decides the result. Missing-value markers are matched before trimming, so a padded
-`NA` is text. Repeats are found before typing, so two records that differ only in unreadable values stay
-two rows.
+Missing-value markers are matched before trimming, so a padded `NA` is text. Records repeat if their trimmed
+fields are equal, numbers by value and all else as text. So two records that differ only in unreadable values
+stay two rows, although typing makes them look alike.
 """
 
 from collections.abc import Sequence
@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketmill.functions.coercion import null_if_missing, read_as, standard_spelling
+from marketmill.functions.coercion import lost_in_typing, null_if_missing, read_as
 from marketmill.functions.csv_text import is_well_quoted, split_fields, unquote
 from marketmill.functions.rules import first_match
 from marketmill.functions.text import is_blank, strip
 from marketmill.operators.grouping import first_per_key, summarize
 from marketmill.sources.exports import ExportFile
-from marketmill.sources.schemas import GEOLOCATION
+from marketmill.sources.schemas import GEOLOCATION, TEXT
 
 
 def is_accepted() -> Column:
@@ -33,61 +33,69 @@ def screen_records(file: ExportFile) -> DataFrame:
     return split.withColumn("rejection", first_match(faults))
 
 
-def null_missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn empty text and missing-value markers into null."""
-    return rows.withColumns({name: null_if_missing(F.col(name)) for name in columns})
-
-
 def strip_strings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Remove surrounding white space. Text of nothing else becomes empty, not null."""
     return rows.withColumns({name: strip(F.col(name)) for name in columns})
 
 
-def respell_numbers(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give each readable number one spelling, so that equal values are equal text."""
-    return rows.withColumns({field.name: standard_spelling(F.col(field.name), field.dataType) for field in schema})
+def leftover_column(column: str) -> str:
+    """The name under which `coerce` keeps what typing lost of a column."""
+    return f"{column}_leftover"
 
 
 def coerce(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The schema's columns, read from text. An unreadable value becomes null and its row stays."""
-    return rows.select(*[read_as(F.col(field.name), field.dataType).alias(field.name) for field in schema])
+    """Read text columns as the schema's types. An unreadable value becomes null and its row stays.
+
+    Each typed column gets a leftover column, and the two together still tell different texts apart.
+    """
+    types = {field.name: field.dataType for field in schema if field.dataType != TEXT}
+    return (
+        rows.withColumns({leftover_column(name): F.col(name) for name in types})
+        .withColumns({name: read_as(F.col(name), kind) for name, kind in types.items()})
+        .withColumns(
+            {
+                leftover_column(name): lost_in_typing(F.col(leftover_column(name)), F.col(name), kind)
+                for name, kind in types.items()
+            }
+        )
+    )
 
 
-def comparable_records(file: ExportFile) -> DataFrame:
-    """Each record's `record_no`, `rejection` and columns, as text that is equal where records repeat.
+def typed_records(file: ExportFile) -> DataFrame:
+    """Each record's `record_no`, its `rejection`, and columns that are equal exactly where records repeat.
 
     All columns of a rejected record are null, as is a column that the file or the record lacks.
     """
     schema = file.layout.schema
-
-    def field_text(name: str) -> Column:
-        if name not in file.header:
-            return F.lit(None).cast("string")
-        return F.when(is_accepted(), unquote(F.get("fields", file.header.index(name))))
-
-    return (
-        screen_records(file)
-        .select("record_no", "rejection", *[field_text(name).alias(name) for name in schema.names])
-        .transform(null_missing_values, schema.names)
-        .transform(strip_strings, schema.names)
-        .transform(respell_numbers, schema)
-    )
+    # One expression for all fields keeps the generated code under the size that the JVM still compiles.
+    texts = F.when(is_accepted(), F.transform(F.transform("fields", unquote), null_if_missing))
+    columns = [
+        (F.get("texts", file.header.index(name)) if name in file.header else F.lit(None).cast(TEXT)).alias(name)
+        for name in schema.names
+    ]
+    records = screen_records(file).withColumn("texts", texts).select("record_no", "rejection", *columns)
+    return coerce(strip_strings(records, schema.names), schema)
 
 
 def distinct_records(file: ExportFile) -> DataFrame:
-    """The comparable records without repeats. `copies` counts the records that each row stands for.
+    """The typed records without repeats. `copies` counts the records that each row stands for.
 
     Rejected records remain as one row per `rejection`, so the copies add up to the records read.
     """
-    records, schema, key = comparable_records(file), file.layout.schema, file.layout.one_row_per
-    if key is None:
-        return summarize(records, "rejection", *schema.names, copies=F.count("*"))
-    return first_per_key(records, ["rejection", read_as(F.col(key), schema[key].dataType)], "record_no")
+    records = typed_records(file)
+    if file.layout.one_row_per:
+        return first_per_key(records, ["rejection", file.layout.one_row_per], "record_no")
+    return summarize(records, *records.drop("record_no").columns, copies=F.count("*"))
+
+
+def loadable_rows(records: DataFrame, schema: StructType) -> DataFrame:
+    """The accepted ones of the distinct records, in just the columns of their table."""
+    return records.where(is_accepted()).select(*schema.names)
 
 
 def clean_file(file: ExportFile) -> DataFrame:
     """The rows of the file's raw table."""
-    return coerce(distinct_records(file).where(is_accepted()), file.layout.schema)
+    return loadable_rows(distinct_records(file), file.layout.schema)
 
 
 def first_reading_per_zip(geolocation_points: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def summarize(rows: DataFrame, /, *by: str | Column, **aggregates: Column) -> Da
     return rows.groupBy(*by).agg(*named(**aggregates))
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str | Column], position: str) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """The whole row with the lowest `position` of each key, and in `copies` how many rows the key has."""
     whole_row = F.struct(*[name for name in rows.columns if name != position])
     firsts = summarize(rows, *keys, first=F.min_by(whole_row, position), copies=F.count("*"))

@@ -70,7 +70,8 @@ def run_quality_suite(warehouse: Warehouse, target: TableFolder) -> QualityOutco
 
 def store_reports(warehouse: Warehouse, target: TableFolder) -> dict[str, DataFrame]:
     """Replace the six business reports, and return them as stored."""
-    reports = standard_reports(warehouse)
+    # A report has a few dozen rows, and keeps their order as a single file.
+    reports = {name: rows.coalesce(1) for name, rows in standard_reports(warehouse).items()}
     return dict(zip(reports, concurrently(target.spark, lambda name: target.replace(name, reports[name]), reports)))
 
 

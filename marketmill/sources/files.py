@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and full path, which means the same to every session."""
+    storage, path = _resolve(spark, location)
+    return storage.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     storage, path = _resolve(spark, location)

@@ -35,8 +35,13 @@ class PartitionedTable:
         return cls(folder.spark, folder.location(table), "purchase_month", month)
 
     def exists(self) -> bool:
+        """Whether anything is stored."""
         return self._has_partitions(self.path)
 
+    def is_complete(self) -> bool:
+        """Whether the last `replace` ran to its end."""
+        return files.exists(self.spark, self._pending_note)
+
     def read(self) -> DataFrame:
         """The stored rows, without the partition column."""
         return self.spark.read.parquet(self.path).drop(self.partition)
@@ -44,6 +49,7 @@ class PartitionedTable:
     def replace(self, rows: DataFrame) -> None:
         """Replace the table in full."""
         self._write_all(rows.withColumn(self.partition, self.partition_of_row), self.path)
+        files.write_note(self.spark, self._pending_note, "")
 
     def upsert(self, rows: DataFrame, key: str, keys: DataFrame | None = None) -> None:
         """Put `rows` in place of the stored rows with their keys. Null is a key like any other.

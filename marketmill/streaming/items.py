@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from marketmill.functions.numbers import MONEY, money_total, or_zero, rounded_mean
 from marketmill.functions.rules import seller_tier
-from marketmill.operators.cleaning import coerce, comparable_records, is_accepted
+from marketmill.operators.cleaning import loadable_rows, typed_records
 from marketmill.operators.filters import with_values
 from marketmill.operators.grouping import summarize
 from marketmill.session import checkpointed
@@ -24,9 +24,9 @@ DAILY_SALES_COLUMNS = (
 
 def ingest_order_items(export_records: DataFrame, destination: Destination) -> LiveTable:
     """Append arriving item records to a bronze table, by the same cleaning rules as the batch ingest."""
-    records = comparable_records(from_record_table(export_records, ORDER_ITEMS))
-    first_arrivals = distinct_stream(records.where(is_accepted()).select(*ORDER_ITEMS.schema.names))
-    return start_appending(bronze.order_items(coerce(first_arrivals, ORDER_ITEMS.schema)), destination)
+    records = typed_records(from_record_table(export_records, ORDER_ITEMS))
+    first_arrivals = loadable_rows(distinct_stream(records.drop("record_no")), ORDER_ITEMS.schema)
+    return start_appending(bronze.order_items(first_arrivals), destination)
 
 
 def seller_tiers(raw_items: DataFrame, destination: Destination, buckets: int = 8) -> LiveTable:
