@@ -88,7 +88,8 @@ def _check(spark: SparkSession, arguments: Arguments) -> int:
 
 def _reports(spark: SparkSession, arguments: Arguments) -> None:
     """Store and print the six business reports."""
-    for name, report in refresh.store_reports(_warehouse(spark, arguments), Lake(spark, arguments.lake).reports).items():
+    warehouse = _warehouse(spark, arguments)
+    for name, report in refresh.store_reports(warehouse, warehouse.lake.reports).items():
         print(name)
         _print(report)
 
@@ -122,7 +123,7 @@ def _measure(spark: SparkSession, arguments: Arguments) -> None:
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
     """Run Spark SQL on a built warehouse. Models go by their names, and gold also by gold.<name>."""
     warehouse = _warehouse(spark, arguments)
-    warehouse.publish_all()
+    warehouse.publish_layers()
     build.register_gold(warehouse, arguments.database)
     _deliver(spark.sql(arguments.statement), arguments)
 

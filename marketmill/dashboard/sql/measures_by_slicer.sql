@@ -16,10 +16,12 @@ FROM (
     SELECT
         *,
         unnest([
-            'all', 'year', 'quarter', 'year_month', 'product_category', 'customer_segment', 'seller_tier', 'seller_state'
+            'all', 'year', 'quarter', 'year_month',
+            'product_category', 'customer_segment', 'seller_tier', 'seller_state'
         ]) AS slicer,
         unnest([
-            'all', year::TEXT, quarter::TEXT, year_month, product_category, customer_segment, seller_tier, seller_state
+            'all', year::TEXT, quarter::TEXT, year_month,
+            product_category, customer_segment, seller_tier, seller_state
         ]) AS slicer_value
     FROM star_rows
 )

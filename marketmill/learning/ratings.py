@@ -13,7 +13,8 @@ from marketmill.operators.joins import splittable_join
 from marketmill.session import checkpointed
 from marketmill.sources.tables import literal_table
 
-SWEEPS_PER_CHECKPOINT = 2
+# Sweeps between two checkpoints share their shuffles of the observations.
+SWEEPS_PER_CHECKPOINT = 3
 
 TERMS = ("intercept", "delivery_days", "is_late", "item_count")
 
@@ -27,11 +28,10 @@ def seller_adjusted_rating(fact: DataFrame, sweeps: int = 10, damping: int = 5)
     """
     columns = ("order_id", "seller_key", "customer_key", "review_score")
     observations = with_values(fact, *columns).select(*columns).distinct()
-    pairs = checkpointed(
-        summarize(observations, "seller_key", "customer_key", n=F.count("*"), points=F.sum("review_score"))
-    )
+    points = F.sum("review_score").cast("double")
+    pairs = checkpointed(summarize(observations, "seller_key", "customer_key", n=F.count("*"), points=points))
     overall = pairs.select(ratio(F.sum("points"), F.sum("n"))).first()[0] or 0.0
-    unexplained = F.col("points").cast("double") - F.col("n") * (overall + F.col("effect"))
+    unexplained = F.col("points") - F.col("n") * (overall + F.col("effect"))
     refitted = F.sum(unexplained) / (F.sum("n") + damping)
 
     def refit(side: str, with_other_effect: DataFrame) -> DataFrame:

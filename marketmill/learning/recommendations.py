@@ -1,4 +1,8 @@
-"""Product recommendations from association rules, filled up with best sellers."""
+"""Product recommendations from what customers buy in succession, and from what sells best.
+
+The model is an undirected first-order Markov chain over products. Each purchase is linked only to the same
+customer's previous one, so the work is linear in the purchases even if a customer has bought half the catalog.
+"""
 
 from datetime import date
 
@@ -6,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.functions.numbers import or_zero
-from marketmill.operators.cooccurrence import recurring_pairs
 from marketmill.operators.filters import with_values
-from marketmill.operators.grouping import named, summarize, top_per_key
+from marketmill.operators.grouping import summarize, top_per_key
 from marketmill.operators.joins import splittable_join
 from marketmill.operators.sequences import BlockedSequence
 from marketmill.session import checkpointed
@@ -16,8 +19,12 @@ from marketmill.session import checkpointed
 # A rule's confidence is figured as if this many more buyers of its product had bought nothing else.
 PRIOR_BUYERS = 5
 
-# Below this confidence, a rule says no more than the list of best sellers does.
-MIN_CONFIDENCE = 0.02
+# Below this confidence, a rule says no more than popularity does. A product's confidences add up to at
+# most 2, so none has more than 200 rules.
+MIN_CONFIDENCE = 0.01
+
+# What a product's share of all purchases weighs against the confidence of a rule.
+POPULARITY_WEIGHT = 30
 
 _RANKS_PER_ROW = 1_000
 
@@ -25,62 +32,66 @@ _RANKS_PER_ROW = 1_000
 def product_recommendations(fact: DataFrame, cutoff: date, length: int = 10) -> DataFrame:
     """For each customer who bought before `cutoff`, the `length` best products that they hadn't bought by then.
 
-    A product scores the summed confidence of the rules "who bought that also bought this" that lead to it
-    from the customer's purchases. Ties, and the places that rules leave open, go to the best sellers.
+    A product scores its popularity plus the confidence of each rule that leads to it from one of the
+    customer's purchases.
     """
-    purchases = with_values(fact, "customer_key", "product_key").where(F.col("order_purchase_timestamp") < cutoff)
-    history = checkpointed(purchases.select("customer_key", "product_key").distinct())
-    suggested = splittable_join(history.toDF("customer_key", "bought"), association_rules(history), "bought", "inner")
+    history = _first_purchases(fact, cutoff)
+    owned = history.rows.select("customer_key", "product_key")
+    products = BlockedSequence.of(
+        summarize(owned, "product_key", buyers=F.count("*")), -F.col("buyers"), F.col("product_key")
+    )
+    suggested = splittable_join(owned.toDF("customer_key", "bought"), _rules(history, products.rows), "bought", "inner")
     evidence = (
         suggested.drop("bought")
-        .unionByName(_best_sellers(history, length), allowMissingColumns=True)
-        .unionByName(history.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+        .unionByName(_best_sellers(owned, products, length), allowMissingColumns=True)
+        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
     )
+    popularity = F.max("buyers") * (POPULARITY_WEIGHT / max(owned.count(), 1))
     candidates = summarize(
         evidence,
         "customer_key",
         "product_key",
-        score=or_zero(F.sum("confidence")),
-        buyers=F.max("buyers"),
-        owned=F.count("is_owned"),
-    ).where(F.col("owned") == 0)
-    order = [F.desc("score"), F.desc("buyers"), "product_key"]
-    return top_per_key(candidates, "customer_key", order, length, "list_position").select(
-        "customer_key", "list_position", "product_key"
+        score=or_zero(F.sum("confidence")) + popularity,
+        is_new=F.count("is_owned") == 0,
     )
+    best = top_per_key(candidates.where("is_new"), "customer_key", [F.desc("score"), "product_key"], length, "position")
+    return best.select("customer_key", F.col("position").alias("list_position"), "product_key")
+
 
+def _first_purchases(fact: DataFrame, cutoff: date) -> BlockedSequence:
+    """Each customer's distinct products, in the order in which they were first bought."""
+    purchases = with_values(fact, "customer_key", "product_key").where(F.col("order_purchase_timestamp") < cutoff)
+    moment = F.struct("order_purchase_timestamp", "order_item_id")
+    firsts = summarize(purchases, "customer_key", "product_key", moment=F.min(moment))
+    return BlockedSequence.of(firsts, *map(F.col, ("customer_key", "moment", "product_key")))
 
-def association_rules(history: DataFrame) -> DataFrame:
-    """The `confidence` that who `bought` one product also buys `product_key`, which has `buyers` in all.
 
-    A rule needs two customers who bought both.
-    """
-    pairs = recurring_pairs(history.select(*named(group=F.col("customer_key"), member=F.col("product_key"))))
-    directions = [
-        F.struct(
-            *named(
-                bought=F.col(f"member_{source}"),
-                product_key=F.col(f"member_{target}"),
-                buyers=F.col(f"groups_{target}"),
-                # As a decimal, its sums don't depend on the order of the rows.
-                confidence=(F.col("shared_groups") / (F.col(f"groups_{source}") + PRIOR_BUYERS)).cast("decimal(7,6)"),
-            )
-        )
-        for source, target in ("ab", "ba")
-    ]
-    return pairs.select(F.inline(F.array(*directions))).where(F.col("confidence") >= MIN_CONFIDENCE)
-
-
-def _best_sellers(history: DataFrame, length: int) -> DataFrame:
+def _rules(history: BlockedSequence, products: DataFrame) -> DataFrame:
+    """The `confidence` that who `bought` a product buys `product_key`, which has `buyers`, just before or after."""
+    this, last = F.col("product_key"), F.col("previous.product_key")
+    steps = (
+        history.with_previous("previous", "customer_key", "product_key")
+        .rows.where(F.col("previous.customer_key") == F.col("customer_key"))
+        .select(F.stack(F.lit(2), last, this, this, last).alias("bought", "product_key"))
+    )
+    links = summarize(steps, "bought", "product_key", steps=F.count("*"))
+    sources = products.select(F.col("product_key").alias("bought"), "buyers")
+    # As a decimal, its sums don't depend on the order of the rows.
+    confidence = (F.col("steps") / (F.col("buyers") + PRIOR_BUYERS)).cast("decimal(7,6)")
+    rules = splittable_join(links, sources, "bought", "inner").where(confidence >= MIN_CONFIDENCE)
+    rules = rules.select("bought", "product_key", confidence.alias("confidence"))
+    return checkpointed(splittable_join(rules, products.select("product_key", "buyers"), "product_key", "inner"))
+
+
+def _best_sellers(owned: DataFrame, products: BlockedSequence, length: int) -> DataFrame:
     """For each customer, so many of the products with the most `buyers` that `length` must be new to them."""
-    products = summarize(history, "product_key", buyers=F.count("*"))
-    ranking = BlockedSequence.of(products, -F.col("buyers"), F.col("product_key")).with_running_total("rank", F.lit(1))
     # Ranks are listed in runs, so that a customer who bought much of the catalog is spread over many tasks.
     runs = (
-        summarize(history, "customer_key", depth=F.count("*") + length)
+        summarize(owned, "customer_key", depth=F.count("*") + length)
         .withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
         .repartition("customer_key", "start")
     )
     run = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, "depth"))
     ranks = runs.select("customer_key", F.explode(run).alias("rank"))
-    return splittable_join(ranks, ranking.rows, "rank", "inner").select("customer_key", "product_key", "buyers")
+    ranking = products.with_running_total("rank", F.lit(1)).rows
+    return splittable_join(ranks, ranking, "rank", "inner").select("customer_key", "product_key", "buyers")

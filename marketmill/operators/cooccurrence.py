@@ -13,7 +13,7 @@ from marketmill.operators.grouping import named, summarize
 from marketmill.operators.joins import splittable_join
 from marketmill.session import checkpointed
 
-TILE_MEMBERS = 500
+TILE_MEMBERS = 200
 
 
 def recurring_pairs(memberships: DataFrame, tile_members: int = TILE_MEMBERS) -> DataFrame:

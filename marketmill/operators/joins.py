@@ -5,7 +5,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
-from marketmill.session import set_default
+from marketmill.session import set_defaults
+
+JOIN_SETTINGS = {
+    # Split a skewed partition even where the next operator then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sorting when every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
@@ -20,7 +27,7 @@ def splittable_join(
     `coalesce` that merges nothing makes Spark forget the lookup's partitioning, at the price of shuffling
     that smaller side once more. Small lookups are still broadcast, and unused left joins still removed.
     """
-    set_default(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    set_defaults(rows.sparkSession, JOIN_SETTINGS)
     return rows.join(lookup.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 

@@ -71,5 +71,7 @@ class BlockedSequence:
         self, name: str, inside: Column, carried: Column, merge: Callable[[Column, Column], Column]
     ) -> "BlockedSequence":
         summaries = self.rows.groupBy(self.block).agg(carried.alias("_carried"))
-        joined = self.rows.withColumn(name, inside).join(summaries, self.block)
+        # Placing blocks by their number gives each its own task, where hashing would pile some up.
+        tasks = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        joined = self.rows.repartitionById(tasks, self.block).withColumn(name, inside).join(summaries, self.block)
         return replace(self, rows=joined.withColumn(name, merge(F.col(name), F.col("_carried"))).drop("_carried"))

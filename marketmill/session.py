@@ -17,7 +17,7 @@ CONCURRENT_JOBS = 8
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -28,10 +28,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_default(spark: SparkSession, key: str, value: str) -> None:
-    """Apply a setting unless the session's owner has already chosen one."""
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those settings for which the session's owner hasn't chosen a value."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def is_local(spark: SparkSession) -> bool:

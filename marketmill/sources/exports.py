@@ -121,13 +121,14 @@ def _numbered_lines(text: DataFrame, path: str) -> tuple[DataFrame, bool]:
     splits = checkpointed(
         splits.withColumns({"lines_before": lines_before, "block": F.row_number().over(file_order)})
     )
+    header = F.when(F.col("split") == 0, F.col("first_line"))
     found = summarize(
-        splits,
+        splits.coalesce(1),
         splits=F.count("*"),
-        headers=F.count_distinct(F.when(F.col("split") == 0, F.col("first_line"))),
+        headers_differ=F.min(header) != F.max(header),
         has_open_quotes=F.bool_or("has_open_quotes"),
     ).first()
-    if found.headers > 1:
+    if found.headers_differ:
         raise ValueError(f"The parts of {path} don't all start with the same header")
 
     place_in_split = F.col("scan_id") - F.col("first_id")

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketmill.functions.dates import month_key
 from marketmill.functions.numbers import or_zero
@@ -42,9 +43,10 @@ class PartitionedTable:
         """Whether the last `replace` ran to its end."""
         return files.exists(self.spark, self._pending_note)
 
-    def read(self) -> DataFrame:
-        """The stored rows, without the partition column."""
-        return self.spark.read.parquet(self.path).drop(self.partition)
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The stored rows, without the partition column. A known schema saves looking it up."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path).drop(self.partition)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table in full."""
@@ -63,7 +65,7 @@ class PartitionedTable:
             return
         changed = (rows if keys is None else keys).select(F.col(key).alias("changed_key")).distinct()
         same_key = F.col(key).eqNullSafe(F.col("changed_key"))
-        stored = self.spark.read.parquet(self.path)
+        stored = self.spark.read.schema(rows.schema).parquet(self.path)
         incoming = rows.withColumn(self.partition, self.partition_of_row)
 
         outgoing = splittable_join(stored, changed, same_key, "semi")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from marketmill.session import set_default
+from marketmill.session import set_defaults
 from marketmill.sources import files
 from marketmill.sources.tables import TableFolder
 
@@ -103,8 +103,7 @@ def start_updating(
 
 def _start(writer: DataStreamWriter, destination: Destination) -> StreamingQuery:
     spark = destination.folder.spark
-    for key, value in STATE_SETTINGS.items():
-        set_default(spark, key, value)
+    set_defaults(spark, STATE_SETTINGS)
     files.make_folder(spark, destination.location)
     trigger = {"processingTime": destination.every} if destination.every else {"availableNow": True}
     return writer.option("checkpointLocation", destination.checkpoint).trigger(**trigger).start()

@@ -75,17 +75,18 @@ class Warehouse:
         self.table(model).createOrReplaceTempView(model)
         return self.spark.table(model)
 
-    def publish_all(self) -> None:
-        """Publish every model. This reads no rows, so any session can afford it when it starts."""
-        for model in _ATTRIBUTES:
-            self.publish(model)
+    def publish_layers(self, *layers: str) -> None:
+        """Publish the models of these layers, or of all. This reads no rows, so any session can start with it."""
+        for layer in layers or LAYERS:
+            for model in LAYERS[layer]:
+                self.publish(model)
 
     def store(self, model: str, lake: Lake) -> DataFrame:
         """Replace one of the lake's gold tables, and return it as read back."""
-        if model != FACT:
-            return lake.gold.replace(model, self.table(model))
-        fact_table(lake).replace(self.fact)
-        return fact_table(lake).read()
+        if model == FACT:
+            fact_table(lake).replace(self.fact)
+            return fact_table(lake).read(self.fact.schema)
+        return lake.gold.replace(model, self.table(model))
 
     @cached_property
     def orders(self) -> DataFrame:

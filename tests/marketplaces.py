@@ -195,7 +195,14 @@ AWKWARD = with_rows(
         ("c6", None),
         ("c7", "u6", 6),
     ],
-    raw_products=[(None, "cat_a"), ("", ""), ("p1", "CAT_A"), ("p2", "cat_b"), ("p5", "unpriced"), ("p7", "cat_c", NAN)],
+    raw_products=[
+        (None, "cat_a"),
+        ("", ""),
+        ("p1", "CAT_A"),
+        ("p2", "cat_b"),
+        ("p5", "unpriced"),
+        ("p7", "cat_c", NAN),
+    ],
     raw_sellers=[
         (None,),
         ("", 3, "", ""),

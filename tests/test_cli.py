@@ -64,7 +64,8 @@ def test_check_signals_a_defect_that_an_update_brought_in(spark, tidy_dir, tmp_p
     pq.write_table(marketplaces.arrow_table("order_updates", [update]), tmp_path / "updates.parquet")
     assert run("update", tmp_path / "updates.parquet", *built_from) == 0
     assert run("check", *built_from) == cli.CHECKS_FAILED
-    assert lake.reports.read("quality_report").where("NOT passed").select("column_name").collect() == [("customer_key",)]
+    failed = lake.reports.read("quality_report").where("NOT passed")
+    assert failed.select("column_name").collect() == [("customer_key",)]
 
 
 def test_query_runs_by_name(spark, tidy_dir, capsys):

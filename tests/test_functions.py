@@ -90,8 +90,8 @@ def test_halves_go_to_the_even_integer(check):
 
 
 def test_a_mean_is_rounded_only_once(spark):
-    prices = spark.range(20_001).select(F.when(F.col("id") < 10_000, 1.01).otherwise(1.0).cast(numbers.MONEY).alias("p"))
-    assert prices.select(numbers.rounded_mean("p", numbers.MONEY)).first()[0] == Decimal("1.00")
+    price = F.when(F.col("id") < 10_000, 1.01).otherwise(1.0).cast(numbers.MONEY)
+    assert spark.range(20_001).select(numbers.rounded_mean(price, numbers.MONEY)).first()[0] == Decimal("1.00")
 
 
 def test_percent(check):
@@ -113,8 +113,8 @@ def test_elapsed_days_are_periods_of_24_hours(check):
 def test_segment_tier_and_bucket_boundaries(check):
     segments = {None: "No Orders", 0: "No Orders", 1: "One-Time", 2: "Repeat", 3: "Repeat", 4: "Loyal"}
     check(rules.customer_segment, "bigint", segments)
-    tiers = {None: "Inactive", 0: "Inactive", -1: "Bronze", 999.99: "Bronze", 1e3: "Silver", 1e4: "Gold", 5e4: "Platinum"}
-    check(rules.seller_tier, "decimal(20,2)", tiers)
+    tiers = {None: "Inactive", 0: "Inactive", -1: "Bronze", 999.99: "Bronze", 1e3: "Silver", 1e4: "Gold"}
+    check(rules.seller_tier, "decimal(20,2)", {**tiers, 5e4: "Platinum"})
     buckets = {None: None, -1: "01. 0-5 days", 5: "01. 0-5 days", 6: "02. 6-10 days", 30: "05. 21-30 days"}
     check(rules.delivery_bucket, "int", {**buckets, 31: "06. 30+ days"})
 

@@ -127,7 +127,8 @@ def test_repeats_compare_numbers_by_value_and_unreadable_values_as_text(opened,
     )
     assert ingest.load_file(file, lake.raw) == ingest.TableLoad("raw_order_items", 5, 1, 1, 3, 7)
     twice = ("o1", 1, "p1", None, datetime(2018, 1, 5), 1.0, None)
-    assert_same_rows(lake.raw.read("raw_order_items").collect(), [twice, twice, ("o2", None, "", "NA", None, None, None)])
+    short = ("o2", None, "", "NA", None, None, None)
+    assert_same_rows(lake.raw.read("raw_order_items").collect(), [twice, twice, short])
 
 
 def test_an_export_is_loaded_with_files_missing_or_empty_and_a_rerun_replaces_it(spark, tmp_path, lake, caplog):

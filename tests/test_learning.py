@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmill.dashboard.star import Star
-from marketmill.learning import complaints, delivery_risk, forecast, queries
+from marketmill.learning import complaints, delivery_risk, forecast, queries, recommendations
 from marketmill.reports.queries import approx_delivery_percentiles
 from marketmill.warehouse.calendar import Calendar
 from marketmill.warehouse.models import Warehouse
@@ -104,7 +104,8 @@ def test_late_orders_get_higher_risks_in_the_held_out_months(spark, large_dir):
 
 def test_risks_ignore_everything_that_happens_after_the_cutoff(awkward):
     def risks(orders) -> dict:
-        scored = delivery_risk.late_delivery_risk(orders, awkward.items, awkward.customers, awkward.sellers, CUTOFF.date())
+        known_at_purchase = (awkward.items, awkward.customers, awkward.sellers)
+        scored = delivery_risk.late_delivery_risk(orders, *known_at_purchase, CUTOFF.date())
         return {row.order_id: row.late_probability for row in scored.collect()}
 
     delivered = F.col("order_delivered_customer_date")
@@ -176,7 +177,8 @@ def test_recommendations_are_ten_new_products_or_all_that_remain(spark, awkward_
         catalog = set().union(*before.values())
         assert lists.keys() <= before.keys()
         for customer, bought in before.items():
-            assert len(set(lists[customer]) & (catalog - bought)) == len(lists[customer]) == min(10, len(catalog - bought))
+            new = catalog - bought
+            assert len(new.intersection(lists[customer])) == len(lists[customer]) == min(10, len(new))
 
 
 def test_recommendations_hit_more_often_than_best_sellers(spark, large_dir):
@@ -190,6 +192,17 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, large_dir):
     assert hits > 1.3 * baseline_hits
 
 
+def test_two_customers_who_share_a_whole_catalog_cost_no_more_than_their_purchases(spark):
+    fact = spark.range(60_001).selectExpr(
+        "string(id div 30000) AS customer_key",
+        "string(id % 30000) AS product_key",
+        "TIMESTAMP_NTZ '2018-01-01' AS order_purchase_timestamp",
+        "id AS order_item_id",
+    )
+    lists = sorted(recommendations.product_recommendations(fact, CUTOFF.date()).collect())
+    assert len(lists) == 10 and lists[0] == ("2", 1, "1")
+
+
 def test_planted_complaints_are_found_and_tied_to_late_delivery(spark, tmp_path):
     # Made-up reviews: each kind of customer has words of their own, beside words that everyone uses.
     kinds = [
@@ -197,7 +210,8 @@ def test_planted_complaints_are_found_and_tied_to_late_delivery(spark, tmp_path)
         (2, "2018-01-05", ["quebrado", "defeito", "peça", "troca"]),
         (5, "2018-01-05", ["ótimo", "perfeito", "adorei", "lindo"]),
     ]
-    chance, orders, reviews = random.Random(2), [], [("terse", "unlisted", 1, None, "produto"), ("mute", "o0", 1, "", "!")]
+    chance, orders = random.Random(2), []
+    reviews = [("terse", "unlisted", 1, None, "produto"), ("mute", "o0", 1, "", "!")]
     for number in range(180):
         score, delivered, words = kinds[number % 3]
         orders.append((f"o{number}", "c", "delivered", "2018-01-01", None, None, delivered, "2018-01-10"))

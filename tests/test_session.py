@@ -29,7 +29,7 @@ def test_a_cluster_gets_no_embedded_database():
 
 def test_a_default_yields_to_the_owners_setting(spark, configure):
     configure({"spark.sql.files.maxRecordsPerFile": "7"})
-    session.set_default(spark, "spark.sql.files.maxRecordsPerFile", "9")
+    session.set_defaults(spark, {"spark.sql.files.maxRecordsPerFile": "9"})
     assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "7"
 
 

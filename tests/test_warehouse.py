@@ -81,7 +81,10 @@ def test_reports_come_in_their_order(tidy):
         "2018 3 March     1 30.00 30.00",
     ]
     assert lines(business.monthly_on_time_rate(tidy.fact, tidy.dim_date)) == ["2018-01 2 1 50.00"]
-    assert lines(business.delivery_review_buckets(tidy.fact)) == ["01. 0-5 days 1 4.33 1.0", "02. 6-10 days 1 1.00 10.0"]
+    assert lines(business.delivery_review_buckets(tidy.fact)) == [
+        "01. 0-5 days 1 4.33 1.0",
+        "02. 6-10 days 1 1.00 10.0",
+    ]
     assert lines(business.top_sellers(tidy.dim_sellers), "seller_key") == ["s1", "s2"]
     assert lines(business.segment_order_value(tidy.dim_customers, top=1)) == ["Repeat AA 1 542.51 1085.01 2.67"]
 
