@@ -65,10 +65,7 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
 
 def _load_database(spark: SparkSession, arguments: Arguments) -> None:
     """Clean an export's CSV files and replace the raw tables of a SQL database."""
-    lines = arguments.properties.read_text().splitlines() if arguments.properties else []
-    properties = dict(_assignment(line) for line in lines if line.strip())
-    target = DatabaseSchema(spark, arguments.url, arguments.schema, properties, arguments.connections)
-    _print(ingest.load_database(_export(spark, arguments), target))
+    _print(ingest.load_database(_export(spark, arguments), _database(spark, arguments, "raw")))
 
 
 def _build(spark: SparkSession, arguments: Arguments) -> None:
@@ -99,6 +96,11 @@ def _dashboard(spark: SparkSession, arguments: Arguments) -> None:
     _print(refresh.store_dashboard(_star(spark, arguments), Lake(spark, arguments.lake).dashboard))
 
 
+def _copy_gold(spark: SparkSession, arguments: Arguments) -> None:
+    """Replace the gold tables in a SQL database with the lake's."""
+    build.copy_gold_to_database(StoredWarehouse(Lake(spark, arguments.lake)), _database(spark, arguments, "gold"))
+
+
 def _refresh(spark: SparkSession, arguments: Arguments) -> int:
     """Ingest, build, check and report in one run. Exits with status 3 if an assertion fails."""
     lookup = ingest.read_lookup(spark, arguments.lookup)
@@ -143,6 +145,12 @@ def _export(spark: SparkSession, arguments: Arguments) -> list[ExportFile]:
     return open_csv_folder(spark, arguments.export, file_names=dict(arguments.file))
 
 
+def _database(spark: SparkSession, arguments: Arguments, layer: str) -> DatabaseSchema:
+    lines = arguments.properties.read_text().splitlines() if arguments.properties else []
+    properties = dict(_assignment(line) for line in lines if line.strip())
+    return DatabaseSchema(spark, arguments.url, arguments.schema or layer, properties, arguments.connections)
+
+
 def _calendar(arguments: Arguments) -> Calendar:
     return Calendar(arguments.first_day, arguments.last_day)
 
@@ -187,7 +195,7 @@ _OPTIONS = {
     "--raw": {"help": "the folder of raw tables, if not the lake's own"},
     "--first-day": {"type": date.fromisoformat, "default": Calendar.first_day, "help": "the calendar's first day"},
     "--last-day": {"type": date.fromisoformat, "default": Calendar.last_day, "help": "the calendar's last day"},
-    "--schema": {"default": "raw", "help": "the database schema to load"},
+    "--schema": {"help": "the database schema to write, if it isn't named after the layer"},
     "--properties": {"type": Path, "help": "a local file of NAME=VALUE lines, such as user and password"},
     "--connections": {"type": int, "default": 8, "help": "the connections to use per table"},
     "--start-over": {"action": "store_true", "help": "store the orders afresh first, as is due after a new build"},
@@ -206,6 +214,7 @@ _COMMANDS = {
     "check": (_check, "lake --raw"),
     "reports": (_reports, "lake --raw"),
     "dashboard": (_dashboard, "lake --raw --slice"),
+    "copy-gold": (_copy_gold, "lake url --schema --properties --connections"),
     "refresh": (_refresh, "export lake --lookup --file --first-day --last-day"),
     "update": (_update, "updates lake --raw --start-over"),
     "measure": (_measure, "lake --raw --measures --by --slice --output"),

@@ -35,6 +35,12 @@ def opens_quoted_field(line: Column) -> Column:
     return line.contains('"') & line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
 
 
+def continues_quoted_field(line: Column) -> Column:
+    """Whether the line can lie between the first and the last of a record."""
+    reopens = rf'",(?:{_FIELD},)*+"{_QUOTED_TEXT}'
+    return ~line.contains('"') | line.rlike(rf"\A{_QUOTED_TEXT}(?:{reopens})?\z")
+
+
 def closes_quoted_field(line: Column) -> Column:
     """Whether the line can be the last of a record that began in an earlier line."""
     return line.contains('"') & line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')

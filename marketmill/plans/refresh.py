@@ -62,7 +62,7 @@ def refresh(
 def run_quality_suite(warehouse: Warehouse, target: TableFolder) -> QualityOutcome:
     """Run every assertion, store the report, and log a warning for each that fails."""
     report = target.replace("quality_report", checks.report(warehouse.table, SUITE))
-    failed = report.where(~F.col("passed")).collect()
+    failed = sorted(report.where(~F.col("passed")).collect())
     for check in failed:
         log.warning("%s.%s fails %s: %d", check.table_name, check.column_name, check.check_name, check.failures)
     return QualityOutcome(report, failed)

@@ -4,12 +4,13 @@ import csv
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.functions.csv_text import closes_quoted_field, is_well_quoted, opens_quoted_field
-from marketmill.functions.text import is_blank
+from marketmill.functions.csv_text import closes_quoted_field, continues_quoted_field, opens_quoted_field
 from marketmill.operators.grouping import named, summarize
 from marketmill.operators.sequences import BlockedSequence
 from marketmill.session import checkpointed, concurrently
@@ -36,10 +37,6 @@ class ExportFile:
         if lacking:
             raise ValueError(f"{self.layout.file_name} lacks the required columns {', '.join(lacking)}")
 
-    def has_records(self) -> bool:
-        """Whether there is anything but blank records."""
-        return not self.records.where(~is_blank(F.col("record_text"))).isEmpty()
-
 
 def from_record_table(export_records: DataFrame, layout: Layout) -> ExportFile:
     """One file of an export that was delivered as a table, or a stream, of records."""
@@ -99,84 +96,69 @@ def _chomp(text: Column) -> Column:
 
 
 def _numbered_lines(text: DataFrame, path: str) -> tuple[DataFrame, bool]:
-    """Number the lines in file order without a shuffle, and tell whether any leaves a quote open."""
+    """Number the lines in file order without a shuffle, and tell whether any leaves a quote open.
+
+    Like `zipWithIndex`, this counts each split's lines in a first pass, and adds up one count per split.
+    """
     # The ids only count along a scan of unchanging files, so a retried task gives the same ones.
-    lines = text.select(
-        F.col("_metadata.file_path").alias("part"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("scan_id"),
-        F.col("value").alias("text"),
+    lines = text.selectExpr(
+        "_metadata.file_path AS part",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS scan_id",
+        "value AS text",
     )
-    splits = summarize(
+    counted = summarize(
         lines,
         "part",
         "split",
         first_id=F.min("scan_id"),
         lines=F.count("*"),
-        first_line=F.min_by(F.xxhash64(F.rtrim("text", F.lit("\r"))), "scan_id"),
+        first_line=F.min_by(F.xxhash64(_chomp(F.col("text"))), "scan_id"),
         has_open_quotes=F.bool_or(opens_quoted_field(F.col("text"))),
     )
-    file_order = Window.orderBy("part", "split")
-    lines_before = F.sum("lines").over(file_order) - F.col("lines")
-    splits = checkpointed(
-        splits.withColumns({"lines_before": lines_before, "block": F.row_number().over(file_order)})
-    )
-    header = F.when(F.col("split") == 0, F.col("first_line"))
-    found = summarize(
-        splits.coalesce(1),
-        splits=F.count("*"),
-        headers_differ=F.min(header) != F.max(header),
-        has_open_quotes=F.bool_or("has_open_quotes"),
-    ).first()
-    if found.headers_differ:
+    splits = sorted(counted.collect())
+    if len({split.first_line for split in splits if split.split == 0}) > 1:
         raise ValueError(f"The parts of {path} don't all start with the same header")
 
-    place_in_split = F.col("scan_id") - F.col("first_id")
-    numbered = lines.join(
-        F.broadcast(splits) if found.splits <= MAX_BROADCAST_SPLITS else splits, ["part", "split"]
-    ).select(
-        "block",
-        "text",
-        (F.col("lines_before") + place_in_split + 1).alias("line_no"),
-        ((F.col("split") == 0) & (place_in_split == 0)).alias("is_header"),
+    starts = {name: [split[name] for split in splits] for name in ("part", "split", "first_id")}
+    starts["first_line_no"] = list(accumulate((split.lines for split in splits[:-1]), initial=1))
+    starts["block"] = pa.array(range(len(splits)), pa.int32())
+    offsets = text.sparkSession.createDataFrame(pa.table(starts))
+    numbered = lines.join(F.broadcast(offsets) if len(splits) <= MAX_BROADCAST_SPLITS else offsets, ["part", "split"])
+    numbered = numbered.selectExpr(
+        "block", "text", "first_line_no + scan_id - first_id AS line_no", "split = 0 AND scan_id = first_id AS is_header"
     )
-    return numbered, found.has_open_quotes
+    return numbered, any(split.has_open_quotes for split in splits)
 
 
 def _joined_records(lines: DataFrame) -> DataFrame:
-    """The records, each with the number of its first line.
-
-    Lines that only seemed to form a record, because one of them is broken, stay records of their own.
-    """
+    """The records, each with the number of its first line."""
     spanned = checkpointed(_spans(lines)).select("first", F.explode(F.sequence("first", "last")).alias("line_no"))
     body = lines.where(~F.col("is_header")).select("line_no", "text")
-    gathered = summarize(
-        body.join(spanned, "line_no"), "first", lines=F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    )
-    whole = F.array_join("lines.text", "\n")
-    as_one = F.array(F.struct(*named(line_no=F.col("first"), text=whole)))
-    joined = gathered.select(F.inline(F.when(is_well_quoted(_chomp(whole)), as_one).otherwise(F.col("lines"))))
-    return body.join(spanned, "line_no", "anti").unionByName(joined)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    joined = summarize(body.join(spanned, "line_no"), "first", text=F.array_join(in_order["text"], "\n"))
+    return body.join(spanned, "line_no", "anti").unionByName(joined.withColumnRenamed("first", "line_no"))
 
 
 def _spans(lines: DataFrame) -> DataFrame:
-    """The `first` and `last` line of each record that has several.
+    """The `first` and `last` line of each well-quoted record that has several.
 
-    Lines that open and close a quoted field take turns. Most can only do one of the two, and they settle
-    whose turn it is for those that could do either. So one truncated record doesn't derail the rest.
+    Lines that open and close a quoted field take turns. Most lines with quotes can only do one of the two or
+    neither, and they settle whose turn it is for those that could do either. So a truncated record stays a
+    broken line on its own, and doesn't derail the rest of the file.
     """
-    opens, closes, is_header, mark_no = map(F.col, ("opens", "closes", "is_header", "mark_no"))
-    marks = lines.select(
+    text, is_header = F.col("text"), F.col("is_header")
+    marks = lines.where(is_header | ~continues_quoted_field(text)).select(
         "block",
         "line_no",
-        "is_header",
-        *named(opens=opens_quoted_field(F.col("text")), closes=closes_quoted_field(F.col("text"))),
-    ).where(opens | closes | is_header)
+        *named(opens=~is_header & opens_quoted_field(text), closes=~is_header & closes_quoted_field(text)),
+    )
+    opens, closes, mark_no = F.col("opens"), F.col("closes"), F.col("mark_no")
     turns = (
         BlockedSequence(checkpointed(marks), [F.col("line_no")])
         .with_running_total("mark_no", F.lit(1))
         .with_running_max("certain_opening", F.when(~opens, mark_no + 1).when(~closes, mark_no))
     )
     opening_mark = mark_no - F.pmod(mark_no - F.col("certain_opening"), F.lit(2))
-    pairs = summarize(turns.rows.where(~is_header), opening_mark, first=F.min("line_no"), last=F.max("line_no"))
+    pairs = summarize(turns.rows.where(opens | closes), opening_mark, first=F.min("line_no"), last=F.max("line_no"))
     return pairs.where(F.col("first") < F.col("last")).select("first", "last")

@@ -9,6 +9,7 @@ from marketmill.functions.rules import seller_tier
 from marketmill.operators.cleaning import loadable_rows, typed_records
 from marketmill.operators.filters import with_values
 from marketmill.operators.grouping import summarize
+from marketmill.operators.joins import splittable_join
 from marketmill.session import checkpointed
 from marketmill.sources.exports import from_record_table
 from marketmill.sources.partitioned import PartitionedTable
@@ -63,7 +64,7 @@ def daily_sales(raw_items: DataFrame, orders: DataFrame, destination: Destinatio
 
 
 def _sales_per_day(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """What a batch adds to each day. Both sides are reduced to orders first, so no order is a hot key."""
+    """What a batch adds to each day. It is reduced to one row per order before it meets the stored orders."""
     sold = summarize(
         events,
         "order_id",
@@ -72,15 +73,13 @@ def _sales_per_day(events: DataFrame, orders: DataFrame) -> DataFrame:
         revenue=F.sum("price"),
         freight=F.sum("freight_value"),
     )
-    order_date = F.to_date("order_purchase_timestamp").alias("order_date")
-    headers = F.col("headers")
     return summarize(
-        sold.join(summarize(orders, "order_id", order_date, headers=F.count("*")), "order_id"),
-        "order_date",
-        total_orders=F.count_if("is_new"),
-        total_items_sold=F.sum(F.col("items") * headers),
-        total_revenue=money_total(F.col("revenue") * headers),
-        total_freight=money_total(F.col("freight") * headers),
+        splittable_join(orders, sold, "order_id", "inner"),
+        F.to_date("order_purchase_timestamp").alias("order_date"),
+        total_orders=F.count_distinct(F.when(F.col("is_new"), F.col("order_id"))),
+        total_items_sold=F.sum("items"),
+        total_revenue=money_total("revenue"),
+        total_freight=money_total("freight"),
     )
 
 

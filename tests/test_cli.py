@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketmill import cli
+from marketmill.sources.database import DatabaseSchema, embedded_database
 from marketmill.sources.schemas import TABLE_SCHEMAS
 from marketmill.sources.tables import Lake
 from tests import marketplaces
+from tests.comparison import assert_same_rows
 
 
 def write_export(folder: Path, tables: marketplaces.Tables) -> None:
@@ -57,6 +59,15 @@ def test_sql_sees_views_and_the_gold_database(refreshed, tmp_path):
     assert pq.read_table(tmp_path / "result").to_pylist() == [{"n": Decimal("1080.01")}]
 
 
+def test_gold_arrives_unchanged_in_a_database(spark, refreshed):
+    with embedded_database(spark) as url:
+        assert run("copy-gold", refreshed.root, url) == 0
+        for model in ("gld_dim_products", "gld_dim_sellers", "gld_dim_date"):
+            copied = DatabaseSchema(spark, url, "gold").read(model)
+            assert_same_rows(copied.collect(), refreshed.gold.read(model).collect())
+        assert DatabaseSchema(spark, url, "gold").row_count("gld_fact_orders") == 4
+
+
 def test_check_signals_a_defect_that_an_update_brought_in(spark, tidy_dir, tmp_path, lake):
     built_from = (lake.root, "--raw", tidy_dir)
     assert run("build", *built_from, "--lookup", f"{tidy_dir}/category_translation.parquet") == 0

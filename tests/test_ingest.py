@@ -5,9 +5,11 @@ import gzip
 import random
 from dataclasses import replace
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from marketmill.operators.cleaning import clean_file
 from marketmill.plans import ingest
@@ -156,7 +158,23 @@ def test_rows_come_back_from_a_database_unchanged_after_two_loads(spark, awkward
         assert_same_rows(first, second)
         for file, split_by in zip(export, ("review_creation_date", "customer_zip_code_prefix")):
             arrived = target.read(file.layout.table_name, split_by)
-            assert arrived.rdd.getNumPartitions() == 3
+            assert arrived.rdd.getNumPartitions() == 3 and arrived.dtypes == clean_file(file).dtypes
             assert_same_rows(arrived.collect(), clean_file(file).collect())
         with pytest.raises(ValueError, match="plain SQL name"):
             replace(target, name="raw; --")
+
+
+def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, monkeypatch):
+    write, writes = DataFrameWriter.jdbc, count()
+
+    def write_twice_the_first_time(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if next(writes) == 0:
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_the_first_time)
+    with embedded_database(spark) as url:
+        target = DatabaseSchema(spark, url)
+        target.create()
+        target.replace("numbers", spark.range(3))
+        assert_same_rows(target.read("numbers").collect(), [(0,), (1,), (2,)])
