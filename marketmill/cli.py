@@ -111,9 +111,9 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> int:
 
 
 def _update(spark: SparkSession, arguments: Arguments) -> None:
-    """Merge order updates into the stored orders, and recompute those orders' fact rows."""
+    """Merge order updates into the stored orders, and recompute the fact rows and customers that they affect."""
     updates = spark.read.schema(TABLE_SCHEMAS["order_updates"]).parquet(arguments.updates)
-    incremental.apply_order_updates(_warehouse(spark, arguments), updates, arguments.start_over)
+    incremental.apply_order_updates(_warehouse(spark, arguments), updates)
 
 
 def _measure(spark: SparkSession, arguments: Arguments) -> None:
@@ -198,7 +198,6 @@ _OPTIONS = {
     "--schema": {"help": "the database schema to write, if it isn't named after the layer"},
     "--properties": {"type": Path, "help": "a local file of NAME=VALUE lines, such as user and password"},
     "--connections": {"type": int, "default": 8, "help": "the connections to use per table"},
-    "--start-over": {"action": "store_true", "help": "store the orders afresh first, as is due after a new build"},
     "--slice": {**_REPEATABLE, "metavar": "ATTRIBUTE=A,B", "help": "keep only these values of an attribute"},
     "--measures": {"nargs": "+", "default": [], "choices": measures.BY_NAME, "metavar": "NAME", "help": "%(choices)s"},
     "--by": {"nargs": "+", "default": [], "metavar": "ATTRIBUTE", "help": "the attributes to group by"},
@@ -216,7 +215,7 @@ _COMMANDS = {
     "dashboard": (_dashboard, "lake --raw --slice"),
     "copy-gold": (_copy_gold, "lake url --schema --properties --connections"),
     "refresh": (_refresh, "export lake --lookup --file --first-day --last-day"),
-    "update": (_update, "updates lake --raw --start-over"),
+    "update": (_update, "updates lake --raw"),
     "measure": (_measure, "lake --raw --measures --by --slice --output"),
     "sql": (_sql, "lake statement --raw --database --output"),
     "query": (_query, "tables --output"),

@@ -21,6 +21,13 @@ BUCKET_CEILINGS = {
 }
 LAST_BUCKET = "06. 30+ days"
 
+# The stages of an order's fulfilment, each with the times at which it starts and ends.
+STAGES = {
+    "approval": ("order_purchase_timestamp", "order_approved_at"),
+    "handling": ("order_approved_at", "order_delivered_carrier_date"),
+    "transit": ("order_delivered_carrier_date", "order_delivered_customer_date"),
+}
+
 
 def first_match(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The first label whose condition holds."""

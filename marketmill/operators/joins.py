@@ -31,6 +31,16 @@ def splittable_join(
     return rows.join(lookup.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
+def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs among the others."""
+    return splittable_join(rows, others.select(key).distinct(), key, "semi").select(*rows.columns)
+
+
+def not_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is null or doesn't occur among the others."""
+    return splittable_join(rows, others.select(key).distinct(), key, "anti").select(*rows.columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -2,7 +2,7 @@
 
 A window function brings its whole partition into one task. Here the sequence is cut into consecutive
 blocks instead. The window runs inside each block, and one summary row per block carries the result across
-the cuts. Only those summaries, as many as there are partitions, ever meet in one task.
+the cuts. Only those summaries, as many as there are partitions, meet in one task and are broadcast.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,17 +14,14 @@ from pyspark.sql import functions as F
 from marketmill.functions.numbers import or_zero
 from marketmill.session import checkpointed
 
-_BEFORE = (Window.unboundedPreceding, -1)
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-
 
 @dataclass(frozen=True)
 class BlockedSequence:
-    """Rows in ascending `order`, which has no ties, cut into consecutive blocks numbered by `block`."""
+    """Rows in ascending `order`, which has no ties, cut into consecutive blocks numbered by a `block` column."""
 
     rows: DataFrame
     order: Sequence[Column]
-    block: str = "block"
+    is_partitioned_by_block: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, *order: Column) -> "BlockedSequence":
@@ -40,38 +37,44 @@ class BlockedSequence:
 
     def with_running_total(self, name: str, value: Column) -> "BlockedSequence":
         """Add the sum of `value` up to and including each row."""
-        inside = F.sum(value).over(self._inside().rowsBetween(*_SO_FAR))
-        carried = F.sum(F.sum(value)).over(self._earlier_blocks())
+        inside, carried = F.sum(value).over(self._so_far()), F.sum(F.sum(value)).over(_earlier_blocks())
         return self._combine(name, inside, carried, lambda here, before: or_zero(here) + or_zero(before))
 
     def with_running_max(self, name: str, value: Column) -> "BlockedSequence":
         """Add the greatest `value` up to and including each row."""
-        inside = F.max(value).over(self._inside().rowsBetween(*_SO_FAR))
-        return self._combine(name, inside, F.max(F.max(value)).over(self._earlier_blocks()), F.greatest)
+        inside, carried = F.max(value).over(self._so_far()), F.max(F.max(value)).over(_earlier_blocks())
+        return self._combine(name, inside, carried, F.greatest)
 
     def with_previous(self, name: str, *columns: str) -> "BlockedSequence":
         """Add the previous row's columns as a struct, null for the first row."""
         row = F.struct(*columns)
-        carried = F.lag(F.max_by(row, F.struct(*self.order))).over(Window.orderBy(self.block))
+        carried = F.lag(F.max_by(row, F.struct(*self.order))).over(Window.orderBy("block"))
         return self._combine(name, F.lag(row).over(self._inside()), carried, F.coalesce)
 
     def with_next(self, name: str, *columns: str) -> "BlockedSequence":
         """Add the next row's columns as a struct, null for the last row."""
         row = F.struct(*columns)
-        carried = F.lead(F.min_by(row, F.struct(*self.order))).over(Window.orderBy(self.block))
+        carried = F.lead(F.min_by(row, F.struct(*self.order))).over(Window.orderBy("block"))
         return self._combine(name, F.lead(row).over(self._inside()), carried, F.coalesce)
 
     def _inside(self) -> WindowSpec:
-        return Window.partitionBy(self.block).orderBy(*self.order)
+        return Window.partitionBy("block").orderBy(*self.order)
 
-    def _earlier_blocks(self) -> WindowSpec:
-        return Window.orderBy(self.block).rowsBetween(*_BEFORE)
+    def _so_far(self) -> WindowSpec:
+        return self._inside().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def _combine(
         self, name: str, inside: Column, carried: Column, merge: Callable[[Column, Column], Column]
     ) -> "BlockedSequence":
-        summaries = self.rows.groupBy(self.block).agg(carried.alias("_carried"))
-        # Placing blocks by their number gives each its own task, where hashing would pile some up.
-        tasks = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        joined = self.rows.repartitionById(tasks, self.block).withColumn(name, inside).join(summaries, self.block)
-        return replace(self, rows=joined.withColumn(name, merge(F.col(name), F.col("_carried"))).drop("_carried"))
+        summaries = self.rows.groupBy("block").agg(carried.alias("_carried"))
+        rows = self.rows
+        if not self.is_partitioned_by_block:
+            # Placing blocks by their number gives each its own task, where hashing would pile some up.
+            rows = rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
+        joined = rows.withColumn(name, inside).join(F.broadcast(summaries), "block", "left")
+        merged = joined.withColumn(name, merge(F.col(name), F.col("_carried"))).drop("_carried")
+        return BlockedSequence(merged, self.order, is_partitioned_by_block=True)
+
+
+def _earlier_blocks() -> WindowSpec:
+    return Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

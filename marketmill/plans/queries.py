@@ -10,7 +10,7 @@ from marketmill.sources.database import DatabaseSchema, embedded_database
 from marketmill.sources.exports import open_record_table
 from marketmill.sources.schemas import GEOLOCATION
 from marketmill.sources.tables import Lake, TableFolder
-from marketmill.warehouse.models import LOOKUP, StoredWarehouse, Warehouse, fact_table
+from marketmill.warehouse.models import LOOKUP, StoredWarehouse, Warehouse, customer_table, fact_table
 
 
 def load_export_to_database(spark: SparkSession, data_dir: str, *, url: str | None = None) -> DataFrame:
@@ -61,7 +61,15 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, recompute the rows of updated orders, and return the refreshed table."""
     warehouse, table = Warehouse.over(spark, data_dir), fact_table(Lake.for_one_run(spark))
     table.replace(warehouse.fact)
-    incremental.refresh_fact(table, incremental.latest_versions(warehouse.raw.read("order_updates")), warehouse)
+    incremental.refresh_fact(table, _newest_updates(warehouse), warehouse)
+    return table.read()
+
+
+def incremental_customer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the customer dimension, recompute the accounts of updated orders, and return the refreshed table."""
+    warehouse, table = Warehouse.over(spark, data_dir), customer_table(Lake.for_one_run(spark))
+    table.replace(warehouse.dim_customers)
+    incremental.refresh_customers(table, warehouse.orders, _newest_updates(warehouse), warehouse)
     return table.read()
 
 
@@ -71,6 +79,10 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake.for_one_run(spark).silver.replace("order_status_history", history)
 
 
+def _newest_updates(warehouse: Warehouse) -> DataFrame:
+    return checkpointed(incremental.latest_versions(warehouse.raw.read("order_updates")))
+
+
 def _built(spark: SparkSession, data_dir: str) -> StoredWarehouse:
     raw = TableFolder(spark, data_dir)
     return build.build(raw, raw.read(LOOKUP), Lake.for_one_run(spark))

@@ -8,7 +8,7 @@ from marketmill.quality import checks, profile, reconciliation, suite
 from marketmill.sources import schemas
 from marketmill.sources.exports import open_record_table
 from marketmill.sources.tables import TableFolder
-from marketmill.warehouse.models import FACT, RAW_TABLES, Warehouse
+from marketmill.warehouse.models import FACT, LOOKUP, RAW_TABLES, Warehouse
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +52,17 @@ def check_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return failing.select("order_item_key", "order_id", "delivery_days", "order_status")
 
 
+def check_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose times contradict each other or the status."""
+    return reconciliation.timeline_conflicts(Warehouse.over(spark, data_dir).orders)
+
+
+def category_translation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories that the lookup lacks, with their revenue, and those that no product has."""
+    warehouse = Warehouse.over(spark, data_dir)
+    return reconciliation.translation_gaps(warehouse.dim_products, warehouse.lookups.read(LOOKUP))
+
+
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why revenue differs between the items, the fact, and the product and seller dimensions."""
     warehouse = Warehouse.over(spark, data_dir)

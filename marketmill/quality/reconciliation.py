@@ -1,11 +1,12 @@
-"""Where totals that ought to agree come apart."""
+"""Where things that ought to agree come apart."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.functions.numbers import MONEY_TOTAL, money_total, or_zero
-from marketmill.functions.rules import first_match
-from marketmill.operators.grouping import summarize
+from marketmill.functions.rules import STAGES, first_match
+from marketmill.operators.filters import with_values
+from marketmill.operators.grouping import named, summarize
 from marketmill.operators.joins import splittable_join
 
 
@@ -39,3 +40,29 @@ def payment_differences(enriched_orders: DataFrame) -> DataFrame:
         )
         .distinct()
     )
+
+
+def timeline_conflicts(orders: DataFrame) -> DataFrame:
+    """The orders whose times contradict each other or the status, once for each `conflict`."""
+    status, arrived = F.col("order_status"), F.isnotnull("order_delivered_customer_date")
+    conflicts = {
+        **{f"negative_{name}_time": F.col(end) < F.col(start) for name, (start, end) in STAGES.items()},
+        "delivered_without_time": (status == "delivered") & ~arrived,
+        "arrived_but_not_delivered": (status != "delivered") & arrived,
+    }
+    found = F.explode(F.array(*[F.when(condition, name) for name, condition in conflicts.items()]))
+    return with_values(orders.select("order_id", found.alias("conflict")), "conflict").distinct()
+
+
+def translation_gaps(dim_products: DataFrame, translation: DataFrame) -> DataFrame:
+    """What the category lookup's keeper should see: `untranslated` categories, with their sales, and `unused` ones."""
+    category = "product_category_name"
+    listed = dim_products.select(F.col("product_category_portuguese").alias(category), "product_key", "total_revenue")
+    in_use = summarize(
+        with_values(listed, category).distinct(), category, products=F.count("*"), revenue=money_total("total_revenue")
+    )
+    gaps = {"untranslated": F.isnull("product_category_name_english"), "unused": F.isnull("products")}
+    compared = in_use.join(translation, category, "full").select(
+        category, *named(finding=first_match(gaps), products=or_zero("products"), revenue=or_zero("revenue"))
+    )
+    return with_values(compared, "finding")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmill.functions.dates import month_number, month_start, year_month
+from marketmill.functions.dates import fractional_days, month_number, month_start, year_month
 from marketmill.functions.numbers import mean, or_zero, ratio
 from marketmill.functions.rules import customer_segment
 from marketmill.operators.components import connected_components
 from marketmill.operators.filters import with_values
 from marketmill.operators.grouping import named, summarize
 from marketmill.operators.joins import splittable_join
+from marketmill.operators.sequences import BlockedSequence
 from marketmill.session import checkpointed
 from marketmill.warehouse.gold import customer_metrics
 
@@ -74,6 +75,36 @@ def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def order_sequence(customers: DataFrame, enriched_orders: DataFrame) -> DataFrame:
+    """Persons' first, second and later orders: how many there are, their mean value, and the wait before them.
+
+    Comparing repeat with one-time buyers mixes who they are with how often they buy. This shows whether
+    spending grows from one order to the next. An order listed twice counts at its earlier time.
+    """
+    purchases = with_values(enriched_orders, "order_purchase_timestamp")
+    orders = summarize(
+        splittable_join(purchases, account_owners(customers), "customer_id", "inner"),
+        PERSON,
+        "order_id",
+        bought=F.min("order_purchase_timestamp"),
+        value=F.max("total_order_value"),
+    )
+    is_first = ~F.col("previous")[PERSON].eqNullSafe(F.col(PERSON))
+    numbered = (
+        BlockedSequence.of(orders, *map(F.col, (PERSON, "bought", "order_id")))
+        .with_previous("previous", PERSON, "bought")
+        .with_running_total("position", F.lit(1))
+        .with_running_max("first_position", F.when(is_first, F.col("position")))
+    )
+    return summarize(
+        numbered.rows,
+        (F.col("position") - F.col("first_position") + 1).alias("order_number"),
+        persons=F.count("*"),
+        avg_order_value=mean("value"),
+        avg_days_since_previous=F.avg(F.when(~is_first, fractional_days(F.col("previous.bought"), F.col("bought")))),
+    )
+
+
 def identity_groups(customers: DataFrame) -> DataFrame:
     """Group the accounts that are linked through shared persons, by chains of any length.
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmill.functions.dates import fractional_days
+from marketmill.functions.dates import fractional_days, year_month
 from marketmill.functions.geo import great_circle_km, place
 from marketmill.functions.numbers import mean, or_zero, ratio
-from marketmill.functions.rules import is_delivered
+from marketmill.functions.rules import STAGES, arrived_late, is_delivered
 from marketmill.operators.filters import with_values
 from marketmill.operators.grouping import named, summarize
 from marketmill.operators.intervals import daily_changes
@@ -55,6 +55,21 @@ def review_correlation(fact: DataFrame) -> DataFrame:
     )
 
 
+def fulfilment_stages(orders: DataFrame) -> DataFrame:
+    """Where the time of delivered orders goes, per purchase month, for late and timely orders apart.
+
+    Only orders with all their times count, so the three mean stages add up to the mean delivery time.
+    """
+    times = dict.fromkeys(time for stage in STAGES.values() for time in stage)
+    complete = with_values(orders, *times, "order_estimated_delivery_date").where(is_delivered())
+    return summarize(
+        complete,
+        *named(year_month=year_month(F.col("order_purchase_timestamp")), was_late=arrived_late()),
+        deliveries=F.count("*"),
+        **{f"avg_{name}_days": F.avg(fractional_days(*map(F.col, stage))) for name, stage in STAGES.items()},
+    )
+
+
 def distance_bands(
     fact: DataFrame, customers: DataFrame, sellers: DataFrame, geolocation: DataFrame, band_km: int = 250
 ) -> DataFrame:

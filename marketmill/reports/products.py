@@ -1,13 +1,17 @@
-"""Which products sell, alone and together."""
+"""Which products sell, alone and together, and what they cost to ship."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.functions.numbers import ratio
 from marketmill.operators.cooccurrence import recurring_pairs
+from marketmill.operators.filters import with_values
 from marketmill.operators.grouping import named, summarize, top_per_key
 from marketmill.session import checkpointed
 
+# The volume that parcel carriers bill as one kilogram.
+CUBIC_CM_PER_KG = 6_000
+
 
 def top_per_category(dim_products: DataFrame, top: int = 10) -> DataFrame:
     """Each category's products with the most revenue, and their share of the whole category's."""
@@ -28,6 +32,26 @@ def top_per_category(dim_products: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def freight_by_weight(items: DataFrame, products: DataFrame) -> DataFrame:
+    """What shipping costs by the weight that carriers bill: the greater of the actual and the volumetric one.
+
+    Bands double in width: `up_to_kg` is 1, 2, 4 and so on, and null where the catalog gives no usable weight.
+    """
+    volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
+    weights = (F.col("product_weight_g") / 1000, volume / CUBIC_CM_PER_KG)
+    billable = F.max(F.greatest(*[F.when((kg > 0) & (kg < float("inf")), kg) for kg in weights]))
+    band = F.when(billable <= 1, 1).otherwise(F.pow(2, F.ceil(F.log2(billable))))
+    priced = with_values(items, "price", "freight_value")
+    sales = summarize(priced, "product_id", items=F.count("*"), price=F.sum("price"), freight=F.sum("freight_value"))
+    return summarize(
+        sales.join(summarize(products, "product_id", up_to_kg=band), "product_id", "left"),
+        "up_to_kg",
+        items_sold=F.sum("items"),
+        avg_freight=ratio(F.sum("freight"), F.sum("items")),
+        freight_to_price=ratio(F.sum("freight"), F.sum("price")),
+    )
+
+
 def bought_together(items: DataFrame) -> DataFrame:
     """The pairs of products that share two orders or more. `lift` is how much more often than by chance."""
     baskets = checkpointed(items.select(*named(group=F.col("order_id"), member=F.col("product_id"))).distinct())

@@ -75,6 +75,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(warehouse.customers, warehouse.orders)
 
 
+def order_value_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean value of persons' first, second and later orders, and the days between them."""
+    warehouse = Warehouse.over(spark, data_dir)
+    return customers.order_sequence(warehouse.customers, warehouse.enriched_orders)
+
+
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that belong to one buyer, through any chain of shared persons."""
     return customers.identity_groups(Warehouse.over(spark, data_dir).customers)
@@ -101,6 +107,12 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.top_per_category(Warehouse.over(spark, data_dir).dim_products)
 
 
+def freight_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight per item, and relative to price, by billable weight."""
+    warehouse = Warehouse.over(spark, data_dir)
+    return products.freight_by_weight(warehouse.items, warehouse.products)
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that share at least two orders, with their lift."""
     return products.bought_together(Warehouse.over(spark, data_dir).items)
@@ -116,6 +128,11 @@ def delivery_review_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     return delivery.review_correlation(Warehouse.over(spark, data_dir).fact)
 
 
+def order_fulfilment_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean days of approval, handling and transit per month, for late and timely orders."""
+    return delivery.fulfilment_stages(Warehouse.over(spark, data_dir).orders)
+
+
 def shipping_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight, delivery time and score per 250 km from seller to customer."""
     warehouse = Warehouse.over(spark, data_dir)

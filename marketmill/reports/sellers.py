@@ -14,7 +14,7 @@ from marketmill.operators.sequences import BlockedSequence
 
 def concentration(dim_sellers: DataFrame) -> DataFrame:
     """The revenue share of each tenth of the active sellers, from the top tenth down."""
-    active = dim_sellers.where(F.col("total_orders") > 0).select("seller_key", "total_revenue").distinct()
+    active = dim_sellers.where(F.col("total_items_sold") > 0).select("seller_key", "total_revenue").distinct()
     ranking = BlockedSequence.of(active, -F.col("total_revenue"), F.col("seller_key"))
     deciles = summarize(
         ranking.with_running_total("position", F.lit(1)).rows,

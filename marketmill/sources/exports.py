@@ -126,7 +126,10 @@ def _numbered_lines(text: DataFrame, path: str) -> tuple[DataFrame, bool]:
     offsets = text.sparkSession.createDataFrame(pa.table(starts))
     numbered = lines.join(F.broadcast(offsets) if len(splits) <= MAX_BROADCAST_SPLITS else offsets, ["part", "split"])
     numbered = numbered.selectExpr(
-        "block", "text", "first_line_no + scan_id - first_id AS line_no", "split = 0 AND scan_id = first_id AS is_header"
+        "block",
+        "text",
+        "first_line_no + scan_id - first_id AS line_no",
+        "split = 0 AND scan_id = first_id AS is_header",
     )
     return numbered, any(split.has_open_quotes for split in splits)
 

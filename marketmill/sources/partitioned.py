@@ -35,6 +35,11 @@ class PartitionedTable:
         month = or_zero(month_key(F.col("order_purchase_timestamp")))
         return cls(folder.spark, folder.location(table), "purchase_month", month)
 
+    @classmethod
+    def by_hash(cls, folder: TableFolder, table: str, key: str, buckets: int = 8) -> "PartitionedTable":
+        """A table whose changes have no place in time. More buckets make a small change cheaper."""
+        return cls(folder.spark, folder.location(table), "bucket", F.pmod(F.hash(key), F.lit(buckets)))
+
     def exists(self) -> bool:
         """Whether anything is stored."""
         return self._has_partitions(self.path)

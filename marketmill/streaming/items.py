@@ -41,8 +41,7 @@ def seller_tiers(raw_items: DataFrame, destination: Destination, buckets: int =
         avg_item_price=or_zero(rounded_mean("price", MONEY), MONEY),
         seller_tier=seller_tier(revenue),
     )
-    bucket = F.pmod(F.hash("seller_id"), F.lit(buckets))
-    table = PartitionedTable(destination.folder.spark, destination.location, "bucket", bucket)
+    table = PartitionedTable.by_hash(destination.folder, destination.table, "seller_id", buckets)
     return start_updating(sellers, lambda changed, _: table.upsert(changed, "seller_id"), destination, sellers.schema)
 
 

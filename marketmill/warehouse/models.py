@@ -48,6 +48,20 @@ LAYERS = {
 _ATTRIBUTES = {model: attribute for models in LAYERS.values() for model, attribute in models.items()}
 
 
+def fact_table(lake: Lake) -> PartitionedTable:
+    """The stored fact table, partitioned by month of purchase."""
+    return PartitionedTable.by_purchase_month(lake.gold, FACT)
+
+
+def customer_table(lake: Lake) -> PartitionedTable:
+    """The stored customer dimension, partitioned by a hash of its key."""
+    return PartitionedTable.by_hash(lake.gold, "gld_dim_customers", "customer_key")
+
+
+# The gold tables that take incremental changes.
+_PARTITIONED = {FACT: fact_table, "gld_dim_customers": customer_table}
+
+
 class Warehouse:
     """Every model as a lazy DataFrame over a folder of raw tables.
 
@@ -83,10 +97,12 @@ class Warehouse:
 
     def store(self, model: str, lake: Lake) -> DataFrame:
         """Replace one of the lake's gold tables, and return it as read back."""
-        if model == FACT:
-            fact_table(lake).replace(self.fact)
-            return fact_table(lake).read(self.fact.schema)
-        return lake.gold.replace(model, self.table(model))
+        rows = self.table(model)
+        if model not in _PARTITIONED:
+            return lake.gold.replace(model, rows)
+        table = _PARTITIONED[model](lake)
+        table.replace(rows)
+        return table.read(rows.schema)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -145,11 +161,6 @@ class Warehouse:
         return date_dimension(self.calendar.days(self.spark))
 
 
-def fact_table(lake: Lake) -> PartitionedTable:
-    """The stored fact table, partitioned by month of purchase."""
-    return PartitionedTable.by_purchase_month(lake.gold, FACT)
-
-
 class StoredWarehouse(Warehouse):
     """A built warehouse: gold is read from the lake, and bronze and silver remain views of the raw tables."""
 
@@ -163,7 +174,7 @@ class StoredWarehouse(Warehouse):
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return self.lake.gold.read("gld_dim_customers")
+        return customer_table(self.lake).read()
 
     @cached_property
     def dim_products(self) -> DataFrame:

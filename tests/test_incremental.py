@@ -10,7 +10,7 @@ from marketmill.plans import build, incremental
 from marketmill.sources import files
 from marketmill.sources.partitioned import PartitionedTable
 from marketmill.sources.tables import TableFolder, literal_table
-from marketmill.warehouse.models import LOOKUP, fact_table
+from marketmill.warehouse.models import LOOKUP, customer_table, fact_table
 from tests import marketplaces
 from tests.comparison import assert_as_specified, assert_same_rows
 
@@ -23,6 +23,10 @@ class Stopped(Exception):
     """Stands for the job being killed."""
 
 
+def stop(*_) -> None:
+    raise Stopped
+
+
 def rows_of(spark, rows: list[tuple]) -> DataFrame:
     return literal_table(spark, rows, "key string, month int, value string")
 
@@ -48,9 +52,6 @@ def test_a_table_that_loses_all_rows_stays_readable(spark, table):
 
 
 def test_a_stop_before_the_change_is_noted_leaves_the_table_as_it_was(spark, table, monkeypatch):
-    def stop(*_):
-        raise Stopped
-
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(files, "write_note", stop)
         table.upsert(rows_of(spark, CHANGE), "key")
@@ -86,3 +87,20 @@ def test_updates_may_come_newest_first_and_again(spark, tmp_path, lake):
         orders = incremental.orders_table(lake).read().select(*incremental.HEADER, "merge_action")
         assert_as_specified(orders, "upsert_orders", data_dir)
         assert_as_specified(fact_table(lake).read(), "incremental_fact_refresh", data_dir)
+        assert_as_specified(customer_table(lake).read(), "incremental_customer_refresh", data_dir)
+
+
+def test_updates_apply_again_after_a_new_build_and_after_a_stop_between_tables(spark, tmp_path, lake, monkeypatch):
+    moved = (1, "2018-04-01", "o2", "c4", "canceled", "2018-02-01")
+    data_dir = marketplaces.write(tmp_path / "tables", marketplaces.with_rows(marketplaces.TIDY, order_updates=[moved]))
+    raw = TableFolder(spark, data_dir)
+    updates = raw.read("order_updates")
+    incremental.apply_order_updates(build.build(raw, raw.read(LOOKUP), lake), updates)
+    rebuilt = build.build(raw, raw.read(LOOKUP), lake)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(incremental, "refresh_customers", stop)
+        incremental.apply_order_updates(rebuilt, updates)
+    incremental.apply_order_updates(rebuilt, updates)
+    assert_as_specified(fact_table(lake).read(), "incremental_fact_refresh", data_dir)
+    assert_as_specified(customer_table(lake).read(), "incremental_customer_refresh", data_dir)
