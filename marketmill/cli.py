@@ -20,7 +20,7 @@ from marketmill.quality import queries as quality_queries
 from marketmill.reports import queries as report_queries
 from marketmill.session import build_session
 from marketmill.sources.database import DatabaseSchema
-from marketmill.sources.exports import ExportFile, open_csv_folder
+from marketmill.sources.exports import ExportFile, open_csv_folder, open_record_table
 from marketmill.sources.schemas import TABLE_SCHEMAS
 from marketmill.sources.tables import Lake, TableFolder
 from marketmill.streaming import queries as streaming_queries
@@ -142,6 +142,8 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _export(spark: SparkSession, arguments: Arguments) -> list[ExportFile]:
+    if arguments.records:
+        return open_record_table(TableFolder(spark, arguments.export))
     return open_csv_folder(spark, arguments.export, file_names=dict(arguments.file))
 
 
@@ -191,6 +193,7 @@ _OPTIONS = {
     "url": {"help": "the JDBC URL of the database"},
     "statement": {"help": "a Spark SQL query"},
     "--file": {**_REPEATABLE, "metavar": "LAYOUT=FILE", "help": "a file that isn't called <layout>.csv"},
+    "--records": {"action": "store_true", "help": "read the folder's export_records table instead of CSV files"},
     "--lookup": {"required": True, "help": "the English category names, as CSV or Parquet"},
     "--raw": {"help": "the folder of raw tables, if not the lake's own"},
     "--first-day": {"type": date.fromisoformat, "default": Calendar.first_day, "help": "the calendar's first day"},
@@ -207,14 +210,14 @@ _OPTIONS = {
 }
 
 _COMMANDS = {
-    "ingest": (_ingest, "export lake --file"),
-    "load-database": (_load_database, "export url --file --schema --properties --connections"),
+    "ingest": (_ingest, "export lake --file --records"),
+    "load-database": (_load_database, "export url --file --records --schema --properties --connections"),
     "build": (_build, "lake --lookup --raw --first-day --last-day"),
     "check": (_check, "lake --raw"),
     "reports": (_reports, "lake --raw"),
     "dashboard": (_dashboard, "lake --raw --slice"),
     "copy-gold": (_copy_gold, "lake url --schema --properties --connections"),
-    "refresh": (_refresh, "export lake --lookup --file --first-day --last-day"),
+    "refresh": (_refresh, "export lake --lookup --file --records --first-day --last-day"),
     "update": (_update, "updates lake --raw"),
     "measure": (_measure, "lake --raw --measures --by --slice --output"),
     "sql": (_sql, "lake statement --raw --database --output"),

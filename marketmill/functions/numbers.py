@@ -57,3 +57,8 @@ def mean(value: Column | str) -> Column:
 def rounded_mean(value: Column | str, result: DecimalType) -> Column:
     """Aggregate: the exact mean, rounded once. `avg` rounds to six decimals first and can be a cent off."""
     return rounded_ratio(F.sum(value), F.count(value), result)
+
+
+def rounded_weighted_mean(value: Column, copies: Column, result: DecimalType) -> Column:
+    """Aggregate: what `rounded_mean` would give if each row were there `copies` times."""
+    return rounded_ratio(F.sum(value * copies), F.sum(F.when(value.isNotNull(), copies)), result)

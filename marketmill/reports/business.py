@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.functions.numbers import DAYS, MONEY, MONEY_TOTAL, SCORE, money_total, percent, rounded_mean
+from marketmill.functions.numbers import (
+    DAYS,
+    MONEY,
+    MONEY_TOTAL,
+    SCORE,
+    money_total,
+    percent,
+    rounded_mean,
+    rounded_weighted_mean,
+)
 from marketmill.functions.rules import delivery_bucket, is_delivered
 from marketmill.operators.filters import with_values
 from marketmill.operators.grouping import summarize
@@ -13,15 +22,20 @@ from marketmill.warehouse.models import Warehouse
 
 
 def category_revenue(fact: DataFrame, products: DataFrame, top: int = 15) -> DataFrame:
-    """The product categories that bring the most revenue. A category without any price ranks first."""
-    sales = splittable_join(fact, products.select("product_key", "product_category"), "product_key", "inner")
+    """The product categories that bring the most revenue. A category without any price ranks first.
+
+    A product that is listed twice has its sales counted twice. The listings enter as a weight, because joining
+    them one by one would multiply a best seller's rows by its copies.
+    """
+    listings = summarize(products, "product_key", "product_category", copies=F.count("*"))
+    price, copies = F.col("price"), F.col("copies")
     categories = summarize(
-        sales,
+        splittable_join(fact, listings, "product_key", "inner"),
         "product_category",
         total_orders=F.count_distinct("order_id"),
-        total_revenue=money_total("price"),
-        avg_price=rounded_mean("price", MONEY),
-        avg_review=rounded_mean("review_score", SCORE),
+        total_revenue=money_total(price * copies),
+        avg_price=rounded_weighted_mean(price, copies, MONEY),
+        avg_review=rounded_weighted_mean(F.col("review_score"), copies, SCORE),
     )
     return categories.orderBy(F.desc_nulls_first("total_revenue"), "product_category").limit(top)
 

@@ -47,6 +47,8 @@ class TableFolder:
 
     def stream(self, table: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
         """Read a table's files as they arrive, by its declared schema and about `batch_bytes` at a time."""
+        if not files.exists(self.spark, self.location(table)):
+            raise FileNotFoundError(self.location(table))
         # The one-name pattern matches a single file as well as a directory; a plain path must be a directory.
         pattern = f"{self.path.rstrip('/')}/{{{table}{_SUFFIX}}}"
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])

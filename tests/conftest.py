@@ -16,6 +16,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Some tests lose shuffle output on purpose, more often than Spark would put up with.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone whose clocks skipped midnight, to expose any result that depends on the session's zone.
@@ -39,7 +41,10 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
     yield change
     for key, value in before.items():
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")

@@ -12,7 +12,7 @@ from marketmill.sources.database import DatabaseSchema, embedded_database
 from marketmill.sources.schemas import TABLE_SCHEMAS
 from marketmill.sources.tables import Lake
 from tests import marketplaces
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_as_specified, assert_same_rows
 
 
 def write_export(folder: Path, tables: marketplaces.Tables) -> None:
@@ -84,3 +84,16 @@ def test_query_runs_by_name(spark, tidy_dir, capsys):
     assert "50.00" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         run("query", "no_such_query", tidy_dir)
+
+
+def test_ingest_takes_an_export_delivered_as_records(spark, awkward_dir, lake):
+    assert run("ingest", awkward_dir, lake.root, "--records") == 0
+    assert len(lake.raw.tables()) == 9
+    assert_as_specified(lake.raw.read("raw_order_items"), "loaded_order_items", awkward_dir)
+
+
+def test_stream_maintains_a_live_table_and_refuses_a_wrong_folder(spark, tidy_dir, tmp_path, lake):
+    assert run("stream", "stream_seller_tiers", tidy_dir, lake.root) == 0
+    assert lake.live.read("seller_tiers").count() == 2
+    with pytest.raises(FileNotFoundError):
+        run("stream", "stream_seller_tiers", tmp_path, lake.root)

@@ -133,6 +133,13 @@ def test_clusters_are_compact_and_settled(spark, sample_dir):
     assert (((points[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1) == customers.cluster).mean() > 0.98
 
 
+def test_every_dated_customer_is_clustered_once_whatever_their_figures(spark, awkward, awkward_dir):
+    figures = ("customer_key", "total_orders", "lifetime_value")
+    clustered = queries.customer_clusters(spark, awkward_dir).where("cluster BETWEEN 0 AND 4").select(*figures)
+    dated = awkward.dim_customers.where("last_order_date IS NOT NULL").select(*figures)
+    assert_same_rows(clustered.collect(), set(dated.collect()))
+
+
 def test_fewer_customers_than_clusters(spark, tidy_dir):
     customers = queries.customer_clusters(spark, tidy_dir).collect()
     assert {row.customer_key: row.recency_days for row in customers} == {"c1": 50, "c2": 1, "c3": 0}

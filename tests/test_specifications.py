@@ -1,27 +1,44 @@
 """Every query that SQL can state returns what its statement does in DuckDB: same columns, types and rows."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
 from marketmill import specifications
 from marketmill.cli import QUERIES
-from tests.comparison import STATEMENTS, assert_as_specified
-
-SPECIFIED = sorted(set(QUERIES) & set(STATEMENTS))
+from tests.comparison import STATEMENTS, assert_as_specified, assert_same_rows
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_query_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert_as_specified(result, name, awkward_dir)
+def verify(spark, name: str, data_dir: str) -> None:
+    result = QUERIES[name](spark, data_dir)
+    assert_as_specified(result, name, data_dir)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, name):
-    assert_as_specified(QUERIES[name](spark, empty_dir), name, empty_dir)
+@pytest.fixture(scope="class", params=["awkward_dir", "empty_dir"])
+def verifications(request, spark) -> Iterator[dict[str, Future]]:
+    """The selected queries, verified a few at a time: one alone leaves most cores idle on tables this small."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.cls is request.cls}
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(verify, spark, name, data_dir) for name in sorted(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestQuery:
+    @pytest.mark.parametrize("name", sorted(QUERIES.keys() & STATEMENTS.keys()))
+    def test_matches_its_sql(self, verifications, name):
+        verifications[name].result()
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in readme] == []
 
 
 def test_statements_are_composed_in_dependency_order():
@@ -29,3 +46,9 @@ def test_statements_are_composed_in_dependency_order():
     composed = specifications.compose("top", known)
     assert composed.index("base AS") < composed.index("middle AS") < composed.index("top AS")
     assert "other" not in composed
+
+
+@pytest.mark.parametrize("other", [[], [("a", 1.0)] * 2, [("a", 1.0001)], [("a", None)], [("A", 1.0)], [("a",)]])
+def test_the_comparison_notices_any_difference(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows([("a", 1.0)], other)
