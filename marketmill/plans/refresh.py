@@ -56,7 +56,9 @@ def refresh(
         log.warning("%s has never been loaded; building on an empty table", table)
         lake.raw.replace(table, lake.spark.createDataFrame([], TABLE_SCHEMAS[table]))
     warehouse = build(lake.raw, translation, lake, calendar)
-    return RefreshOutcome(loads, run_quality_suite(warehouse, lake.reports), store_reports(warehouse, lake.reports))
+    readers_of_gold = (run_quality_suite, store_reports)
+    quality, reports = concurrently(lake.spark, lambda job: job(warehouse, lake.reports), readers_of_gold)
+    return RefreshOutcome(loads, quality, reports)
 
 
 def run_quality_suite(warehouse: Warehouse, target: TableFolder) -> QualityOutcome:

@@ -1,28 +1,20 @@
 """The records of an export, from headed CSV files or from a table of records."""
 
-import csv
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.functions.csv_text import closes_quoted_field, continues_quoted_field, opens_quoted_field
-from marketmill.operators.grouping import named, summarize
-from marketmill.operators.sequences import BlockedSequence
-from marketmill.session import checkpointed, concurrently
+from marketmill.session import concurrently
 from marketmill.sources import files
+from marketmill.sources.csv_files import read_records
 from marketmill.sources.schemas import EXPORT_LAYOUTS, Layout
 from marketmill.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
 
-# A split's row is a path and a few numbers, so this many make a broadcast of some 30 MB.
-MAX_BROADCAST_SPLITS = 100_000
-
 
 @dataclass(frozen=True)
 class ExportFile:
@@ -60,9 +52,13 @@ def open_csv_folder(
 
     `file_names` maps a layout's name to its file where that isn't `<name>.csv`.
     """
-    present = {}
+    file_names, present = file_names or {}, {}
+    if not files.exists(spark, export_dir):
+        raise FileNotFoundError(export_dir)
+    if unknown := file_names.keys() - {layout.name for layout in layouts}:
+        raise ValueError(f"There is no layout called {', '.join(sorted(unknown))}")
     for layout in layouts:
-        path = f"{export_dir.rstrip('/')}/{(file_names or {}).get(layout.name, layout.file_name)}"
+        path = f"{export_dir.rstrip('/')}/{file_names.get(layout.name, layout.file_name)}"
         if files.exists(spark, path):
             present[path] = layout
         else:
@@ -71,97 +67,6 @@ def open_csv_folder(
 
 
 def read_csv_file(spark: SparkSession, path: str, layout: Layout) -> ExportFile:
-    """Read a headed UTF-8 CSV file, or a folder of parts that each start with the same header.
-
-    With `multiLine`, Spark's CSV source gives a whole file to one task. Here the file is scanned as lines,
-    in as many splits as its size calls for, and only the records that span lines are put together again.
-    """
-    text = spark.read.text(path, lineSep="\n")
-    first_line = text.where(F.col("_metadata.file_block_start") == 0).first()
-    if first_line is None:
-        no_records = text.select(F.lit(0).cast("bigint").alias("record_no"), F.col("value").alias("record_text"))
-        return ExportFile(layout, layout.schema.names, no_records)
-
-    lines, has_open_quotes = _numbered_lines(text, path)
-    records = _joined_records(lines) if has_open_quotes else lines.where(~F.col("is_header"))
-    header = [name.strip() for name in next(csv.reader([first_line.value]))]
-    return ExportFile(
-        layout, header, records.select(*named(record_no=F.col("line_no"), record_text=_chomp(F.col("text"))))
-    )
-
-
-def _chomp(text: Column) -> Column:
-    """Drop the carriage return of a Windows line end."""
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-
-
-def _numbered_lines(text: DataFrame, path: str) -> tuple[DataFrame, bool]:
-    """Number the lines in file order without a shuffle, and tell whether any leaves a quote open.
-
-    Like `zipWithIndex`, this counts each split's lines in a first pass, and adds up one count per split.
-    """
-    # The ids only count along a scan of unchanging files, so a retried task gives the same ones.
-    lines = text.selectExpr(
-        "_metadata.file_path AS part",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS scan_id",
-        "value AS text",
-    )
-    counted = summarize(
-        lines,
-        "part",
-        "split",
-        first_id=F.min("scan_id"),
-        lines=F.count("*"),
-        first_line=F.min_by(F.xxhash64(_chomp(F.col("text"))), "scan_id"),
-        has_open_quotes=F.bool_or(opens_quoted_field(F.col("text"))),
-    )
-    splits = sorted(counted.collect())
-    if len({split.first_line for split in splits if split.split == 0}) > 1:
-        raise ValueError(f"The parts of {path} don't all start with the same header")
-
-    starts = {name: [split[name] for split in splits] for name in ("part", "split", "first_id")}
-    starts["first_line_no"] = list(accumulate((split.lines for split in splits[:-1]), initial=1))
-    starts["block"] = pa.array(range(len(splits)), pa.int32())
-    offsets = text.sparkSession.createDataFrame(pa.table(starts))
-    numbered = lines.join(F.broadcast(offsets) if len(splits) <= MAX_BROADCAST_SPLITS else offsets, ["part", "split"])
-    numbered = numbered.selectExpr(
-        "block",
-        "text",
-        "first_line_no + scan_id - first_id AS line_no",
-        "split = 0 AND scan_id = first_id AS is_header",
-    )
-    return numbered, any(split.has_open_quotes for split in splits)
-
-
-def _joined_records(lines: DataFrame) -> DataFrame:
-    """The records, each with the number of its first line."""
-    spanned = checkpointed(_spans(lines)).select("first", F.explode(F.sequence("first", "last")).alias("line_no"))
-    body = lines.where(~F.col("is_header")).select("line_no", "text")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    joined = summarize(body.join(spanned, "line_no"), "first", text=F.array_join(in_order["text"], "\n"))
-    return body.join(spanned, "line_no", "anti").unionByName(joined.withColumnRenamed("first", "line_no"))
-
-
-def _spans(lines: DataFrame) -> DataFrame:
-    """The `first` and `last` line of each well-quoted record that has several.
-
-    Lines that open and close a quoted field take turns. Most lines with quotes can only do one of the two or
-    neither, and they settle whose turn it is for those that could do either. So a truncated record stays a
-    broken line on its own, and doesn't derail the rest of the file.
-    """
-    text, is_header = F.col("text"), F.col("is_header")
-    marks = lines.where(is_header | ~continues_quoted_field(text)).select(
-        "block",
-        "line_no",
-        *named(opens=~is_header & opens_quoted_field(text), closes=~is_header & closes_quoted_field(text)),
-    )
-    opens, closes, mark_no = F.col("opens"), F.col("closes"), F.col("mark_no")
-    turns = (
-        BlockedSequence(checkpointed(marks), [F.col("line_no")])
-        .with_running_total("mark_no", F.lit(1))
-        .with_running_max("certain_opening", F.when(~opens, mark_no + 1).when(~closes, mark_no))
-    )
-    opening_mark = mark_no - F.pmod(mark_no - F.col("certain_opening"), F.lit(2))
-    pairs = summarize(turns.rows.where(opens | closes), opening_mark, first=F.min("line_no"), last=F.max("line_no"))
-    return pairs.where(F.col("first") < F.col("last")).select("first", "last")
+    """A headed CSV file, or a folder of its parts, to be read by the layout's declared schema."""
+    header, records = read_records(spark, path)
+    return ExportFile(layout, layout.schema.names if header is None else header, records)

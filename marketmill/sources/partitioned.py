@@ -42,7 +42,7 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether anything is stored."""
-        return self._has_partitions(self.path)
+        return bool(self._partitions_at(self.path))
 
     def is_complete(self) -> bool:
         """Whether the last `replace` ran to its end."""
@@ -91,8 +91,7 @@ class PartitionedTable:
         pending = self.spark.read.parquet(self._pending_rows)
         self._write(pending, self.path, overwrite="dynamic")
         # A dynamic overwrite skips the partitions that lost their last row.
-        filled = {str(row[0]) for row in pending.select(self.partition).distinct().collect()}
-        for emptied in set(note[:-1]) - filled:
+        for emptied in set(note[:-1]) - self._partitions_at(self._pending_rows):
             self._write_empty_partition(pending, self.path, emptied)
         files.write_note(self.spark, self._pending_note, "")
 
@@ -104,13 +103,14 @@ class PartitionedTable:
     def _pending_note(self) -> str:
         return f"{self.path}/_pending/partitions.txt"
 
-    def _has_partitions(self, path: str) -> bool:
-        return any(name.startswith(f"{self.partition}=") for name in files.list_names(self.spark, path))
+    def _partitions_at(self, path: str) -> set[str]:
+        prefix = f"{self.partition}="
+        return {name.removeprefix(prefix) for name in files.list_names(self.spark, path) if name.startswith(prefix)}
 
     def _write_all(self, rows: DataFrame, path: str) -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         self._write(rows.hint("rebalance", self.partition), path, overwrite="static")
-        if not self._has_partitions(path):
+        if not self._partitions_at(path):
             self._write_empty_partition(rows, path, "0")
 
     def _write(self, rows: DataFrame, path: str, overwrite: str) -> None:

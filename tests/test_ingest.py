@@ -9,6 +9,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 
 from marketmill.operators.cleaning import clean_file
@@ -106,6 +107,21 @@ def test_parts_must_agree_on_the_header(spark, tmp_path):
         read_csv_file(spark, str(tmp_path), PAIRS)
 
 
+@pytest.mark.parametrize("split_bytes", ["200", "5000"])
+def test_splits_that_shift_between_two_scans_fail_the_load(opened, configure, tiny_splits, split_bytes):
+    file = opened(PAIRS, header(PAIRS), *[f"name{i},english{i}" for i in range(100)])
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.minPartitionNum": "1"})
+    with pytest.raises(SparkRuntimeException, match="changed while it was being read"):
+        clean_file(file).collect()
+
+
+def test_a_wrong_folder_or_layout_name_is_not_taken_for_missing_files(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        open_csv_folder(spark, str(tmp_path / "elsewhere"))
+    with pytest.raises(ValueError, match="vendors"):
+        open_csv_folder(spark, str(tmp_path), file_names={"vendors": "sellers.csv"})
+
+
 def test_columns_are_found_by_name_and_attributes_may_be_absent(opened):
     file = opened(schemas.PRODUCTS, "product_weight_g,note,product_category_name,product_id", "250,x,toys,p1")
     assert clean_file(file).collect() == [("p1", "toys", None, None, None, 250.0, None, None, None)]
@@ -174,7 +190,7 @@ def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, monkeypatch)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_the_first_time)
     with embedded_database(spark) as url:
-        target = DatabaseSchema(spark, url)
+        target = DatabaseSchema(spark, url, properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
         target.create()
         target.replace("numbers", spark.range(3))
         assert_same_rows(target.read("numbers").collect(), [(0,), (1,), (2,)])
