@@ -1,7 +1,8 @@
-"""Folders of Parquet tables, and the layered lake that the jobs write."""
+"""Where tables are kept, and the layered lake that the jobs write."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,25 @@ from marketmill.sources.schemas import TABLE_SCHEMAS
 _SUFFIX = ".parquet"
 
 
+class TableSource(Protocol):
+    """Anything that gives tables by name: a `TableFolder`, a `CatalogDatabase` or a SQL `DatabaseSchema`."""
+
+    spark: SparkSession
+
+    def read(self, table: str) -> DataFrame: ...
+
+
+@dataclass(frozen=True)
+class CatalogDatabase:
+    """The tables of one database in the session's catalog."""
+
+    spark: SparkSession
+    name: str
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.table(f"{self.name}.{table}")
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[object]], columns: str) -> DataFrame:
     """A few rows of results as a DataFrame. Unlike `createDataFrame`, this starts no Python workers."""
     structs = F.array(*[F.struct(*map(F.lit, row)).cast(f"struct<{columns}>") for row in rows])

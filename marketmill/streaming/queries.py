@@ -16,9 +16,9 @@ def stream_ingest_order_items(spark: SparkSession, data_dir: str, *, into: Desti
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, *, into: Destination | None = None) -> DataFrame:
     """Orders, items, revenue and freight per purchase day."""
-    warehouse = Warehouse.over(spark, data_dir)
-    arriving = warehouse.raw.stream("raw_order_items")
-    return items.daily_sales(arriving, warehouse.orders, into or _new_table(spark, "daily_sales")).when_finished()
+    source = TableFolder(spark, data_dir)
+    arriving, stored_orders = source.stream("raw_order_items"), Warehouse(source).orders
+    return items.daily_sales(arriving, stored_orders, into or _new_table(spark, "daily_sales")).when_finished()
 
 
 def stream_seller_tiers(spark: SparkSession, data_dir: str, *, into: Destination | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the streaming jobs share: how they start, drop repeats and update stored tables.
 
 No job sets a watermark, because no row may be dropped for being late. State therefore grows with the
-number of keys, and is kept in RocksDB rather than on the executors' heaps.
+number of keys, so on a cluster it is kept in RocksDB rather than on the executors' heaps.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from marketmill.session import set_defaults
+from marketmill.session import is_local, set_defaults
 from marketmill.sources import files
 from marketmill.sources.tables import TableFolder
 
-STATE_SETTINGS = {
+CLUSTER_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -103,7 +103,8 @@ def start_updating(
 
 def _start(writer: DataStreamWriter, destination: Destination) -> StreamingQuery:
     spark = destination.folder.spark
-    set_defaults(spark, STATE_SETTINGS)
+    if not is_local(spark):
+        set_defaults(spark, CLUSTER_STATE_SETTINGS)
     files.make_folder(spark, destination.location)
     trigger = {"processingTime": destination.every} if destination.every else {"availableNow": True}
     return writer.option("checkpointLocation", destination.checkpoint).trigger(**trigger).start()

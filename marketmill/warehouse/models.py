@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.sources.partitioned import PartitionedTable
-from marketmill.sources.tables import Lake, TableFolder
+from marketmill.sources.tables import Lake, TableFolder, TableSource
 from marketmill.warehouse import bronze, gold, silver
 from marketmill.warehouse.calendar import Calendar, date_dimension
 
@@ -63,13 +63,13 @@ _PARTITIONED = {FACT: fact_table, "gld_dim_customers": customer_table}
 
 
 class Warehouse:
-    """Every model as a lazy DataFrame over a folder of raw tables.
+    """Every model as a lazy DataFrame over the raw tables.
 
     Nothing is stored. A query on a model reads just the raw tables and columns that it needs. The category
-    lookup is read from `lookups`, by default the raw folder.
+    lookup is read from `lookups`, by default from beside the raw tables.
     """
 
-    def __init__(self, raw: TableFolder, lookups: TableFolder | None = None, calendar: Calendar = Calendar()):
+    def __init__(self, raw: TableSource, lookups: TableSource | None = None, calendar: Calendar = Calendar()):
         self.spark = raw.spark
         self.raw = raw
         self.lookups = lookups or raw
@@ -164,7 +164,7 @@ class Warehouse:
 class StoredWarehouse(Warehouse):
     """A built warehouse: gold is read from the lake, and bronze and silver remain views of the raw tables."""
 
-    def __init__(self, lake: Lake, raw: TableFolder | None = None, calendar: Calendar = Calendar()):
+    def __init__(self, lake: Lake, raw: TableSource | None = None, calendar: Calendar = Calendar()):
         super().__init__(raw or lake.raw, lake.bronze, calendar)
         self.lake = lake
 

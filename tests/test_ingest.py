@@ -172,8 +172,8 @@ def test_rows_come_back_from_a_database_unchanged_after_two_loads(spark, awkward
         target = DatabaseSchema(spark, url, connections=3)
         first, second = (ingest.load_database(export, target).collect() for _ in range(2))
         assert_same_rows(first, second)
-        for file, split_by in zip(export, ("review_creation_date", "customer_zip_code_prefix")):
-            arrived = target.read(file.layout.table_name, split_by)
+        for file in export:
+            arrived = target.read(file.layout.table_name)
             assert arrived.rdd.getNumPartitions() == 3 and arrived.dtypes == clean_file(file).dtypes
             assert_same_rows(arrived.collect(), clean_file(file).collect())
         with pytest.raises(ValueError, match="plain SQL name"):

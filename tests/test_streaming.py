@@ -8,7 +8,7 @@ import pytest
 
 from marketmill.sources.tables import TableFolder
 from marketmill.streaming import items, queries
-from marketmill.streaming.support import Destination
+from marketmill.streaming.support import CLUSTER_STATE_SETTINGS, Destination
 from tests import marketplaces
 from tests.comparison import assert_as_specified
 
@@ -24,8 +24,8 @@ STREAMED_TABLES = {
 
 
 @pytest.fixture(autouse=True)
-def few_state_stores(configure):
-    configure({"spark.sql.shuffle.partitions": "2"})
+def few_state_stores_of_the_kind_used_on_a_cluster(configure):
+    configure({"spark.sql.shuffle.partitions": "2", **CLUSTER_STATE_SETTINGS})
 
 
 def land(inbox: Path, table: str, number: int, rows) -> None:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from marketmill.plans import build
 from marketmill.reports import business
-from marketmill.sources.tables import TableFolder
+from marketmill.sources.database import DatabaseSchema, embedded_database
+from marketmill.sources.tables import CatalogDatabase, TableFolder
 from marketmill.warehouse.calendar import Calendar
-from marketmill.warehouse.models import LAYERS, LOOKUP, Warehouse
+from marketmill.warehouse.models import LAYERS, LOOKUP, RAW_TABLES, Warehouse
 from tests.comparison import assert_as_specified, assert_same_rows
 
 
@@ -111,3 +112,16 @@ def test_a_build_replaces_what_an_earlier_one_left(spark, awkward_dir, tidy, tid
     assert_as_specified(build.control_totals(built), "build_warehouse", tidy_dir)
     assert_same_rows(spark.table("gld_fact_orders").collect(), tidy.fact.collect())
     assert spark.sql("SELECT sum(price) FROM rebuilt.gld_fact_orders").first()[0] == Decimal("1080.01")
+
+
+def test_raw_tables_may_lie_in_a_sql_database_and_the_lookup_in_the_catalog(spark, tidy):
+    spark.sql("CREATE DATABASE lookups")
+    tidy.raw.read(LOOKUP).write.saveAsTable(f"lookups.{LOOKUP}")
+    with embedded_database(spark) as url:
+        raw = DatabaseSchema(spark, url, connections=2)
+        raw.create()
+        for table in RAW_TABLES:
+            raw.replace(table, tidy.raw.read(table))
+        elsewhere = Warehouse(raw, CatalogDatabase(spark, "lookups"))
+        assert_same_rows(elsewhere.fact.collect(), tidy.fact.collect())
+        assert_same_rows(elsewhere.dim_products.collect(), tidy.dim_products.collect())
