@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
+from marketmill.operators.skew import HotKeys, salted
 from marketmill.session import set_defaults
 
 JOIN_SETTINGS = {
@@ -34,6 +35,13 @@ def splittable_join(
     return rows.join(lookup.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: HotKeys | None) -> DataFrame:
+    """A `splittable_join`, inner or left, that spreads the known hot keys of `rows` without waiting for Spark to."""
+    if not hot:
+        return splittable_join(rows, lookup, key, how)
+    return splittable_join(*salted(rows, lookup, key, hot, "_salt"), [key, "_salt"], how).drop("_salt")
+
+
 def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs among the others."""
     return splittable_join(rows, others.select(key).distinct(), key, "semi").select(*rows.columns)

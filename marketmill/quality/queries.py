@@ -66,7 +66,9 @@ def category_translation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why revenue differs between the items, the fact, and the product and seller dimensions."""
     warehouse = Warehouse.over(spark, data_dir)
-    return reconciliation.revenue_by_matches(warehouse.items, warehouse.orders, warehouse.products, warehouse.sellers)
+    return reconciliation.revenue_by_matches(
+        warehouse.items, warehouse.orders, warehouse.products, warehouse.sellers, warehouse.hot_orders
+    )
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

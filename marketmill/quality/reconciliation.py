@@ -7,21 +7,34 @@ from marketmill.functions.numbers import MONEY_TOTAL, money_total, or_zero
 from marketmill.functions.rules import STAGES, first_match
 from marketmill.operators.filters import with_values
 from marketmill.operators.grouping import named, summarize
-from marketmill.operators.joins import splittable_join
+from marketmill.operators.joins import salted_join, splittable_join
+from marketmill.operators.skew import HotKeys
 
 
-def revenue_by_matches(items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+def revenue_by_matches(
+    items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame, hot_orders: HotKeys | None = None
+) -> DataFrame:
     """Item revenue by how many order, product and seller rows each item matches.
 
     An item with no match is missing from the gold table that joins on that id, and one with two matches is
     in it twice. That explains every difference between the revenue of the items, the fact and the dimensions.
     """
-    matches = []
-    for entity, listed in (("order", orders), ("product", products), ("seller", sellers)):
-        key, name = f"{entity}_id", f"{entity}_matches"
-        items = splittable_join(items, listed.groupBy(key).agg(F.count("*").alias(name)), key)
-        matches.append(or_zero(name).alias(name))
-    return summarize(items, *matches, items=F.count("*"), revenue=or_zero(money_total("price")))
+
+    def counted(listed: DataFrame, entity: str) -> DataFrame:
+        return listed.groupBy(f"{entity}_id").agg(F.count("*").alias(f"{entity}_matches"))
+
+    offers = summarize(
+        salted_join(items, counted(orders, "order"), "order_id", "left", hot_orders),
+        "order_matches",
+        "product_id",
+        "seller_id",
+        items=F.count("*"),
+        revenue=F.sum("price"),
+    )
+    offers = splittable_join(offers, counted(products, "product"), "product_id")
+    offers = splittable_join(offers, counted(sellers, "seller"), "seller_id")
+    matches = [or_zero(name).alias(name) for name in ("order_matches", "product_matches", "seller_matches")]
+    return summarize(offers, *matches, items=F.sum("items"), revenue=or_zero(money_total("revenue")))
 
 
 def payment_differences(enriched_orders: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ def seller_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_dispatch_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each seller misses the shipping deadline, and the order then arrives late."""
     warehouse = Warehouse.over(spark, data_dir)
-    return sellers.dispatch_delays(warehouse.items, warehouse.orders)
+    return sellers.dispatch_delays(warehouse.items, warehouse.orders, warehouse.hot_orders)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

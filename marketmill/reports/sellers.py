@@ -8,8 +8,9 @@ from marketmill.functions.numbers import MONEY_TOTAL, money_total, or_zero, rati
 from marketmill.functions.rules import arrived_late, seller_tier
 from marketmill.operators.filters import with_values
 from marketmill.operators.grouping import summarize
-from marketmill.operators.joins import splittable_join
+from marketmill.operators.joins import salted_join
 from marketmill.operators.sequences import BlockedSequence
+from marketmill.operators.skew import HotKeys
 
 
 def concentration(dim_sellers: DataFrame) -> DataFrame:
@@ -59,13 +60,14 @@ def tier_history(fact: DataFrame) -> DataFrame:
     )
 
 
-def dispatch_delays(items: DataFrame, orders: DataFrame) -> DataFrame:
+def dispatch_delays(items: DataFrame, orders: DataFrame, hot_orders: HotKeys | None = None) -> DataFrame:
     """How often each seller reaches the carrier after the deadline, and the order then arrives late."""
-    dispatched = splittable_join(
+    dispatched = salted_join(
         with_values(items, "seller_id", "shipping_limit_date"),
         with_values(orders, "order_delivered_carrier_date"),
         "order_id",
         "inner",
+        hot_orders,
     )
     missed_deadline = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
     return summarize(

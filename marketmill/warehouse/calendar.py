@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from marketmill.functions.dates import date_key, year_month
 from marketmill.operators.grouping import named
 
-# Month and day names are padded to the width of the longest, "September" and "Wednesday".
+# Spelled out because `date_format` goes through the session's time zone, and some zones have skipped a day.
+MONTH_NAMES = "January February March April May June July August September October November December".split()
+DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+
+# Names are padded with spaces to the width of the longest.
 NAME_WIDTH = 9
 
 
@@ -51,17 +55,21 @@ def date_dimension(days: DataFrame) -> DataFrame:
             year=F.year(day),
             quarter=F.quarter(day),
             month=F.month(day),
-            month_name=F.rpad(F.date_format(day, "MMMM"), NAME_WIDTH, " "),
+            month_name=_padded_name(MONTH_NAMES, F.month(day)),
             week=F.weekofyear(day),
-            day_name=F.rpad(F.date_format(day, "EEEE"), NAME_WIDTH, " "),
+            day_name=_padded_name(DAY_NAMES, day_of_week),
             day_of_week=day_of_week,
             is_weekend=day_of_week >= 6,
-            year_quarter=F.date_format(day, "yyyy-Q"),
+            year_quarter=F.format_string("%04d-%d", F.year(day), F.quarter(day)),
             year_month=year_month(day),
         )
     )
 
 
+def _padded_name(names: list[str], number: Column) -> Column:
+    return F.element_at(F.lit([name.ljust(NAME_WIDTH) for name in names]), number)
+
+
 def within_calendar(fact: DataFrame, dates: DataFrame, *attributes: str) -> DataFrame:
     """The fact rows bought on a day of the date dimension, with some of that day's attributes."""
     return fact.join(F.broadcast(dates.select("date_key", *attributes)), "date_key")

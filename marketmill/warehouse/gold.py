@@ -12,13 +12,14 @@ from marketmill.functions.numbers import MONEY, SCORE, money_total, or_zero, rou
 from marketmill.functions.rules import customer_segment, seller_tier
 from marketmill.functions.text import surrogate_key
 from marketmill.operators.grouping import summarize
-from marketmill.operators.joins import splittable_join
+from marketmill.operators.joins import salted_join, splittable_join
+from marketmill.operators.skew import HotKeys
 from marketmill.warehouse.silver import PRODUCT_ATTRIBUTES, review_totals
 
 
-def fact_orders(items: DataFrame, enriched_orders: DataFrame) -> DataFrame:
+def fact_orders(items: DataFrame, enriched_orders: DataFrame, hot_orders: HotKeys | None = None) -> DataFrame:
     """One row per item and header of its order, in every status. Order-level values repeat on each item."""
-    return splittable_join(items, enriched_orders, "order_id", "inner").select(
+    return salted_join(items, enriched_orders, "order_id", "inner", hot_orders).select(
         surrogate_key(F.col("order_id"), F.col("order_item_id")).alias("order_item_key"),
         "order_id",
         "order_item_id",
@@ -102,10 +103,10 @@ def dim_products(translated_products: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def seller_metrics(items: DataFrame, reviews: DataFrame) -> DataFrame:
+def seller_metrics(items: DataFrame, reviews: DataFrame, hot_orders: HotKeys | None = None) -> DataFrame:
     """Sales and rating per seller. An order's score counts once for each of the seller's items in it."""
     return summarize(
-        splittable_join(items, review_totals(reviews), "order_id"),
+        salted_join(items, review_totals(reviews), "order_id", "left", hot_orders),
         "seller_id",
         total_orders=F.count_distinct("order_id"),
         total_items_sold=F.count("*"),
@@ -115,9 +116,11 @@ def seller_metrics(items: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def dim_sellers(sellers: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+def dim_sellers(
+    sellers: DataFrame, items: DataFrame, reviews: DataFrame, hot_orders: HotKeys | None = None
+) -> DataFrame:
     """Each seller with sales, rating and revenue tier, including sellers that never sold."""
-    return splittable_join(sellers, seller_metrics(items, reviews), "seller_id").select(
+    return splittable_join(sellers, seller_metrics(items, reviews, hot_orders), "seller_id").select(
         F.col("seller_id").alias("seller_key"),
         "seller_id",
         "seller_city",

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmill.operators.skew import HotKeys, hot_keys
 from marketmill.sources.partitioned import PartitionedTable
 from marketmill.sources.tables import Lake, TableFolder, TableSource
 from marketmill.warehouse import bronze, gold, silver
@@ -58,8 +59,14 @@ def customer_table(lake: Lake) -> PartitionedTable:
     return PartitionedTable.by_hash(lake.gold, "gld_dim_customers", "customer_key")
 
 
-# The gold tables that take incremental changes.
-_PARTITIONED = {FACT: fact_table, "gld_dim_customers": customer_table}
+def store_gold(lake: Lake, model: str, rows: DataFrame) -> DataFrame:
+    """Replace a gold table, partitioned if it takes incremental changes, and return it as read back."""
+    partitioned = {FACT: fact_table, "gld_dim_customers": customer_table}
+    if model not in partitioned:
+        return lake.gold.replace(model, rows)
+    table = partitioned[model](lake)
+    table.replace(rows)
+    return table.read(rows.schema)
 
 
 class Warehouse:
@@ -96,13 +103,13 @@ class Warehouse:
                 self.publish(model)
 
     def store(self, model: str, lake: Lake) -> DataFrame:
-        """Replace one of the lake's gold tables, and return it as read back."""
-        rows = self.table(model)
-        if model not in _PARTITIONED:
-            return lake.gold.replace(model, rows)
-        table = _PARTITIONED[model](lake)
-        table.replace(rows)
-        return table.read(rows.schema)
+        """Store one gold model in the lake, and return it as read back."""
+        return store_gold(lake, model, self.table(model))
+
+    @cached_property
+    def hot_orders(self) -> HotKeys:
+        """The orders with so many items that joins must salt them. Finding them scans a large table's order ids."""
+        return hot_keys(self.raw.read("raw_order_items"), "order_id")
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -142,7 +149,7 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return gold.fact_orders(self.items, self.enriched_orders)
+        return gold.fact_orders(self.items, self.enriched_orders, self.hot_orders)
 
     @cached_property
     def dim_customers(self) -> DataFrame:
@@ -154,7 +161,7 @@ class Warehouse:
 
     @cached_property
     def dim_sellers(self) -> DataFrame:
-        return gold.dim_sellers(self.sellers, self.items, self.reviews)
+        return gold.dim_sellers(self.sellers, self.items, self.reviews, self.hot_orders)
 
     @cached_property
     def dim_date(self) -> DataFrame:

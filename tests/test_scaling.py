@@ -2,17 +2,21 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.dashboard import measures
 from marketmill.dashboard.star import Star
+from marketmill.operators import skew
 from marketmill.operators.grouping import top_per_key
-from marketmill.operators.joins import splittable_join
+from marketmill.operators.joins import salted_join, splittable_join
 from marketmill.reports import queries
 from marketmill.warehouse import gold, silver
-from marketmill.warehouse.models import FACT, StoredWarehouse
+from marketmill.warehouse.models import FACT, StoredWarehouse, Warehouse
+from tests import marketplaces
+from tests.comparison import assert_as_specified, assert_same_rows
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -31,7 +35,7 @@ def whole_plans(configure):
 
 
 @pytest.fixture
-def hot_keys(spark, configure) -> DataFrame:
+def skewed(spark, configure) -> DataFrame:
     """Order ids of which one fills a third of the rows, in a session that takes kilobytes for gigabytes."""
     configure(
         {
@@ -45,24 +49,63 @@ def hot_keys(spark, configure) -> DataFrame:
     return spark.range(60_000, numPartitions=8).select(order_id.alias("order_id"), F.md5(F.hex("id")).alias("noise"))
 
 
-def test_a_hot_key_is_split_where_a_plain_join_would_not_be(hot_keys):
-    counts = hot_keys.groupBy("order_id").count()
-    assert splits_a_skewed_join(splittable_join(hot_keys, counts, "order_id"))
-    assert not splits_a_skewed_join(hot_keys.join(counts, "order_id", "left"))
+def test_a_hot_key_is_split_where_a_plain_join_would_not_be(skewed):
+    counts = skewed.groupBy("order_id").count()
+    assert splits_a_skewed_join(splittable_join(skewed, counts, "order_id"))
+    assert not splits_a_skewed_join(skewed.join(counts, "order_id", "left"))
 
 
-def test_the_fact_spreads_an_order_with_a_third_of_all_items(tidy, hot_keys):
+def test_the_fact_spreads_an_order_with_a_third_of_all_items(tidy, skewed):
     def like(model: DataFrame, rows: DataFrame) -> DataFrame:
         return model.unionByName(rows, allowMissingColumns=True)
 
-    items = like(tidy.items, hot_keys.withColumnRenamed("noise", "product_id"))
-    orders = like(tidy.orders, hot_keys.select("order_id").distinct())
+    items = like(tidy.items, skewed.withColumnRenamed("noise", "product_id"))
+    orders = like(tidy.orders, skewed.select("order_id").distinct())
     enriched = silver.orders_enriched(orders, items, tidy.payments, tidy.reviews)
     assert splits_a_skewed_join(gold.fact_orders(items, enriched))
 
 
-def test_top_rows_are_cut_before_the_shuffle(hot_keys):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(top_per_key(hot_keys, "order_id", ["noise"], 10, "place")))
+def test_hot_keys_are_found_by_row_count(skewed):
+    assert skew.hot_keys(skewed, "order_id") == {"0": 22}
+    assert skew.hot_keys(skewed, "noise") == {}
+    assert skew.hot_keys(skewed.where("noise = 'none'"), "noise") == {}
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_changes_no_result(spark, how):
+    rows = spark.range(400, numPartitions=8).selectExpr("nullif(id % 5, 4) AS key", "id % 3 AS value")
+    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (9, "d"), (None, "e")], "key bigint, name string")
+    joined = salted_join(rows, lookup, "key", how, {0: 5, 2: 3})
+    assert_same_rows(joined.collect(), rows.join(lookup, "key", how).collect())
+
+
+def test_the_fact_spreads_copies_of_one_item_that_look_small_to_spark(spark, tmp_path, configure, sample_dir):
+    data_dir = marketplaces.write(tmp_path, {}, on_top_of=sample_dir("sf0.01"))
+    items = pq.read_table(tmp_path / "raw_order_items.parquet")
+    every_third_a_copy = items.take([0 if row % 3 == 0 else row for row in range(len(items))])
+    pq.write_table(every_third_a_copy, tmp_path / "raw_order_items.parquet", row_group_size=200)
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.files.maxPartitionBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+    def largest_share(fact: DataFrame) -> float:
+        sizes = [row["count"] for row in fact.groupBy(F.spark_partition_id()).count().collect()]
+        return max(sizes) / sum(sizes)
+
+    warehouse = Warehouse.over(spark, data_dir)
+    assert largest_share(gold.fact_orders(warehouse.items, warehouse.enriched_orders)) > 0.3
+    assert largest_share(warehouse.fact) < 0.12
+    assert_as_specified(warehouse.fact, FACT, data_dir)
+    assert_as_specified(warehouse.dim_sellers, "gld_dim_sellers", data_dir)
+
+
+def test_top_rows_are_cut_before_the_shuffle(skewed):
+    assert re.search("WindowGroupLimit.*Partial", plan_of(top_per_key(skewed, "order_id", ["noise"], 10, "place")))
 
 
 @pytest.mark.parametrize(

@@ -96,6 +96,12 @@ def test_the_date_dimension(tidy, tidy_dir):
     assert lines(edges, "week", "day_of_week", "year_quarter") == ["53 5 2016-1", "52 7 2017-1", "1 1 2018-4"]
 
 
+def test_a_day_that_the_sessions_zone_skipped_keeps_its_names(tidy, configure):
+    configure({"spark.sql.session.timeZone": "Pacific/Kiritimati"})
+    one_day = Warehouse(tidy.raw, calendar=Calendar(date(1994, 12, 31), date(1994, 12, 31)))
+    assert lines(one_day.dim_date, "month_name", "day_name", "year_quarter") == ["December  Saturday  1994-4"]
+
+
 def test_the_calendar_decides_which_months_are_reported(tidy):
     spring = Warehouse(tidy.raw, calendar=Calendar(date(2018, 3, 1), date(2018, 5, 31)))
     assert lines(business.monthly_sales(spring.fact, spring.dim_date), "month") == ["3"]
