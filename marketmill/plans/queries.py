@@ -10,7 +10,7 @@ from marketmill.sources.database import DatabaseSchema, embedded_database
 from marketmill.sources.exports import open_record_table
 from marketmill.sources.schemas import GEOLOCATION
 from marketmill.sources.tables import Lake, TableFolder
-from marketmill.warehouse.models import LOOKUP, StoredWarehouse, Warehouse, customer_table, fact_table
+from marketmill.warehouse.models import LAYERS, LOOKUP, StoredWarehouse, Warehouse, customer_table, fact_table
 
 
 def load_export_to_database(spark: SparkSession, data_dir: str, *, url: str | None = None) -> DataFrame:
@@ -35,7 +35,8 @@ def geolocation_first_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish all 14 models, and return each one's row count and control total."""
-    return build.control_totals(_built(spark, data_dir))
+    raw = TableFolder(spark, data_dir)
+    return build.control_totals(build.build(raw, raw.read(LOOKUP), Lake.for_one_run(spark)))
 
 
 def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +45,11 @@ def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build gold, store the 18 dashboard datasets from it, and return their row counts."""
-    warehouse = _built(spark, data_dir)
-    return refresh.store_dashboard(Star(warehouse), warehouse.lake.dashboard)
+    """Store as much of gold as the dashboard shows, then the 18 datasets from it, and return their row counts."""
+    models, lake = Warehouse.over(spark, data_dir), Lake.for_one_run(spark)
+    unused = ("order_item_key", "primary_payment_type", "max_installments")
+    build.store_gold_layer(lake, {model: models.table(model).drop(*unused) for model in LAYERS["gold"]})
+    return refresh.store_dashboard(Star(StoredWarehouse(lake)), lake.dashboard)
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +84,3 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _newest_updates(warehouse: Warehouse) -> DataFrame:
     return checkpointed(incremental.latest_versions(warehouse.raw.read("order_updates")))
-
-
-def _built(spark: SparkSession, data_dir: str) -> StoredWarehouse:
-    raw = TableFolder(spark, data_dir)
-    return build.build(raw, raw.read(LOOKUP), Lake.for_one_run(spark))

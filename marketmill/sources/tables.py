@@ -4,8 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from marketmill.session import new_work_folder
 from marketmill.sources import files
@@ -33,6 +35,17 @@ class CatalogDatabase:
         return self.spark.table(f"{self.name}.{table}")
 
 
+def read_if_needed(source: TableSource, table: str) -> DataFrame:
+    """A table with a declared schema. If its files are absent, only a query that needs its rows fails."""
+    try:
+        return source.read(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        failure = F.raise_error(F.lit(f"This query needs {error.getMessageParameters()['path']}, which doesn't exist"))
+        return source.spark.range(1, numPartitions=1).select(F.inline(failure.cast(ArrayType(TABLE_SCHEMAS[table]))))
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[object]], columns: str) -> DataFrame:
     """A few rows of results as a DataFrame. Unlike `createDataFrame`, this starts no Python workers."""
     structs = F.array(*[F.struct(*map(F.lit, row)).cast(f"struct<{columns}>") for row in rows])

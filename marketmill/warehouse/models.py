@@ -1,12 +1,13 @@
 """The fourteen models, wired to their inputs."""
 
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.operators.skew import HotKeys, hot_keys
 from marketmill.sources.partitioned import PartitionedTable
-from marketmill.sources.tables import Lake, TableFolder, TableSource
+from marketmill.sources.tables import Lake, TableFolder, TableSource, read_if_needed
 from marketmill.warehouse import bronze, gold, silver
 from marketmill.warehouse.calendar import Calendar, date_dimension
 
@@ -48,6 +49,8 @@ LAYERS = {
 }
 _ATTRIBUTES = {model: attribute for models in LAYERS.values() for model, attribute in models.items()}
 
+_PUBLISHING = Lock()
+
 
 def fact_table(lake: Lake) -> PartitionedTable:
     """The stored fact table, partitioned by month of purchase."""
@@ -72,8 +75,8 @@ def store_gold(lake: Lake, model: str, rows: DataFrame) -> DataFrame:
 class Warehouse:
     """Every model as a lazy DataFrame over the raw tables.
 
-    Nothing is stored. A query on a model reads just the raw tables and columns that it needs. The category
-    lookup is read from `lookups`, by default from beside the raw tables.
+    Nothing is stored. A query on a model reads just the raw tables and columns that it needs, and the other
+    tables may be absent. The category lookup is read from `lookups`, by default from beside the raw tables.
     """
 
     def __init__(self, raw: TableSource, lookups: TableSource | None = None, calendar: Calendar = Calendar()):
@@ -81,9 +84,10 @@ class Warehouse:
         self.raw = raw
         self.lookups = lookups or raw
         self.calendar = calendar
+        self.published: dict[str, DataFrame] = {}
 
-    @classmethod
-    def over(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
+    @staticmethod
+    def over(spark: SparkSession, data_dir: str) -> "Warehouse":
         """The models over a folder that holds the raw tables and the category lookup."""
         return Warehouse(TableFolder(spark, data_dir))
 
@@ -91,16 +95,21 @@ class Warehouse:
         """A model by its published name, or a raw table."""
         return getattr(self, _ATTRIBUTES[name]) if name in _ATTRIBUTES else self.raw.read(name)
 
-    def publish(self, model: str) -> DataFrame:
-        """Make a model available to the session's SQL under its name, and return that view."""
-        self.table(model).createOrReplaceTempView(model)
-        return self.spark.table(model)
+    def publish(self, model: str, rows: DataFrame | None = None) -> DataFrame:
+        """Make a model, or the given rows of it, available to the session's SQL, and return that view.
+
+        `published` keeps the view as it is now, since another warehouse may take over its name.
+        """
+        rows = self.table(model) if rows is None else rows
+        with _PUBLISHING:
+            rows.createOrReplaceTempView(model)
+            self.published[model] = self.spark.table(model)
+        return self.published[model]
 
-    def publish_layers(self, *layers: str) -> None:
-        """Publish the models of these layers, or of all. This reads no rows, so any session can start with it."""
-        for layer in layers or LAYERS:
-            for model in LAYERS[layer]:
-                self.publish(model)
+    def publish_all(self) -> None:
+        """Publish every model. A built warehouse reads no rows for this, so any session can start with it."""
+        for model in _ATTRIBUTES:
+            self.publish(model)
 
     def store(self, model: str, lake: Lake) -> DataFrame:
         """Store one gold model in the lake, and return it as read back."""
@@ -109,35 +118,35 @@ class Warehouse:
     @cached_property
     def hot_orders(self) -> HotKeys:
         """The orders with so many items that joins must salt them. Finding them scans a large table's order ids."""
-        return hot_keys(self.raw.read("raw_order_items"), "order_id")
+        return hot_keys(read_if_needed(self.raw, "raw_order_items"), "order_id")
 
     @cached_property
     def orders(self) -> DataFrame:
-        return bronze.orders(self.raw.read("raw_orders"))
+        return bronze.orders(read_if_needed(self.raw, "raw_orders"))
 
     @cached_property
     def items(self) -> DataFrame:
-        return bronze.order_items(self.raw.read("raw_order_items"))
+        return bronze.order_items(read_if_needed(self.raw, "raw_order_items"))
 
     @cached_property
     def payments(self) -> DataFrame:
-        return bronze.order_payments(self.raw.read("raw_order_payments"))
+        return bronze.order_payments(read_if_needed(self.raw, "raw_order_payments"))
 
     @cached_property
     def reviews(self) -> DataFrame:
-        return bronze.order_reviews(self.raw.read("raw_order_reviews"))
+        return bronze.order_reviews(read_if_needed(self.raw, "raw_order_reviews"))
 
     @cached_property
     def customers(self) -> DataFrame:
-        return bronze.customers(self.raw.read("raw_customers"))
+        return bronze.customers(read_if_needed(self.raw, "raw_customers"))
 
     @cached_property
     def products(self) -> DataFrame:
-        return bronze.products(self.raw.read("raw_products"))
+        return bronze.products(read_if_needed(self.raw, "raw_products"))
 
     @cached_property
     def sellers(self) -> DataFrame:
-        return bronze.sellers(self.raw.read("raw_sellers"))
+        return bronze.sellers(read_if_needed(self.raw, "raw_sellers"))
 
     @cached_property
     def enriched_orders(self) -> DataFrame:
@@ -145,7 +154,7 @@ class Warehouse:
 
     @cached_property
     def translated_products(self) -> DataFrame:
-        return silver.products_translated(self.products, self.lookups.read(LOOKUP))
+        return silver.products_translated(self.products, read_if_needed(self.lookups, LOOKUP))
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -169,7 +178,10 @@ class Warehouse:
 
 
 class StoredWarehouse(Warehouse):
-    """A built warehouse: gold is read from the lake, and bronze and silver remain views of the raw tables."""
+    """A built warehouse: gold is read from the lake, and bronze and silver remain views of the raw tables.
+
+    It lists a gold table's files once. Open a new one after a build or an update.
+    """
 
     def __init__(self, lake: Lake, raw: TableSource | None = None, calendar: Calendar = Calendar()):
         super().__init__(raw or lake.raw, lake.bronze, calendar)

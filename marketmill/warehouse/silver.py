@@ -97,9 +97,12 @@ def orders_enriched(orders: DataFrame, items: DataFrame, payments: DataFrame, re
 def products_translated(products: DataFrame, translation: DataFrame) -> DataFrame:
     """The catalog under English category names, keeping the original where the lookup has none."""
     original = F.col("product_category_name")
-    return products.join(translation, "product_category_name", "left").select(
+    # The lookup is a short hand-kept list. A name entered twice in it must not double its products.
+    english = "product_category_name_english"
+    names = translation.coalesce(1).groupBy("product_category_name").agg(F.min(english).alias(english))
+    return products.join(names, "product_category_name", "left").select(
         "product_id",
         original.alias("product_category_portuguese"),
-        F.coalesce("product_category_name_english", original, F.lit(UNKNOWN_CATEGORY)).alias("product_category"),
+        F.coalesce(english, original, F.lit(UNKNOWN_CATEGORY)).alias("product_category"),
         *PRODUCT_ATTRIBUTES,
     )

@@ -1,5 +1,6 @@
 """The models and reports against figures worked out by hand."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ from marketmill.plans import build
 from marketmill.reports import business
 from marketmill.sources.database import DatabaseSchema, embedded_database
 from marketmill.sources.tables import CatalogDatabase, TableFolder
+from marketmill.warehouse import silver
 from marketmill.warehouse.calendar import Calendar
 from marketmill.warehouse.models import LAYERS, LOOKUP, RAW_TABLES, Warehouse
 from tests.comparison import assert_as_specified, assert_same_rows
@@ -115,6 +117,7 @@ def test_a_build_replaces_what_an_earlier_one_left(spark, awkward_dir, tidy, tid
     built = build.build(tidy.raw, tidy.raw.read(LOOKUP), lake)
 
     assert lake.gold.tables() == sorted(LAYERS["gold"])
+    Warehouse(earlier).publish("brz_orders")
     assert_as_specified(build.control_totals(built), "build_warehouse", tidy_dir)
     assert_same_rows(spark.table("gld_fact_orders").collect(), tidy.fact.collect())
     assert spark.sql("SELECT sum(price) FROM rebuilt.gld_fact_orders").first()[0] == Decimal("1080.01")
@@ -131,3 +134,19 @@ def test_raw_tables_may_lie_in_a_sql_database_and_the_lookup_in_the_catalog(spar
         elsewhere = Warehouse(raw, CatalogDatabase(spark, "lookups"))
         assert_same_rows(elsewhere.fact.collect(), tidy.fact.collect())
         assert_same_rows(elsewhere.dim_products.collect(), tidy.dim_products.collect())
+
+
+def test_an_absent_table_fails_only_the_queries_that_need_it(spark, tidy_dir, tmp_path):
+    for table in ("raw_orders", "raw_order_items"):
+        shutil.copy(f"{tidy_dir}/{table}.parquet", tmp_path)
+    partial = Warehouse.over(spark, str(tmp_path))
+    assert lines(business.monthly_sales(partial.fact, partial.dim_date), "total_revenue") == ["1050.01", "30.00"]
+    for needs_reviews in (business.delivery_review_buckets(partial.fact), partial.reviews.groupBy().count()):
+        with pytest.raises(Exception, match="needs .*raw_order_reviews.parquet"):
+            needs_reviews.collect()
+
+
+def test_a_name_entered_twice_in_the_lookup_adds_no_products(tidy):
+    lookup = tidy.raw.read(LOOKUP)
+    doubled = silver.products_translated(tidy.products, lookup.union(lookup))
+    assert_same_rows(doubled.collect(), tidy.translated_products.collect())
