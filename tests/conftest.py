@@ -9,6 +9,7 @@ from marketmill.session import build_session
 from marketmill.sources.tables import Lake
 from marketmill.warehouse.models import Warehouse
 from tests import marketplaces
+from tests.random_marketplace import RandomMarketplace
 
 
 @pytest.fixture(scope="session")
@@ -64,6 +65,11 @@ def awkward_dir(tmp_path_factory, sample_dir) -> str:
     return marketplaces.write(tmp_path_factory.mktemp("awkward"), marketplaces.AWKWARD, on_top_of=sample_dir("sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def random_dir(tmp_path_factory) -> str:
+    return RandomMarketplace(17).write(tmp_path_factory.mktemp("random"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return marketplaces.write(tmp_path_factory.mktemp("empty"), {})

@@ -96,7 +96,7 @@ def test_updates_apply_again_after_a_new_build_and_after_a_stop_between_tables(s
     raw = TableFolder(spark, data_dir)
     updates = raw.read("order_updates")
     incremental.apply_order_updates(build.build(raw, raw.read(LOOKUP), lake), updates)
-    rebuilt = build.build(raw, raw.read(LOOKUP), lake)
+    rebuilt = build.build(raw, lake.bronze.read(LOOKUP), lake)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(incremental, "refresh_customers", stop)

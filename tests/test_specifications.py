@@ -20,14 +20,18 @@ def verify(spark, name: str, data_dir: str) -> None:
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
-@pytest.fixture(scope="class", params=["awkward_dir", "empty_dir"])
+@pytest.fixture(scope="class", params=["awkward_dir", "empty_dir", "random_dir"])
 def verifications(request, spark) -> Iterator[dict[str, Future]]:
     """The selected queries, verified a few at a time: one alone leaves most cores idle on tables this small."""
     data_dir = request.getfixturevalue(request.param)
     selected = {item.callspec.params["name"] for item in request.session.items if item.cls is request.cls}
+    if request.param == "random_dir":
+        # Joins are then shuffled and salted, as they are for large tables.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(verify, spark, name, data_dir) for name in sorted(selected)}
     pool.shutdown(cancel_futures=True)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 class TestQuery:
