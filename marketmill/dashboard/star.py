@@ -52,6 +52,11 @@ class Star:
     warehouse: Warehouse
     slicers: Mapping[str, Sequence[object]] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        for name, values in self.slicers.items():
+            if isinstance(values, str):
+                raise TypeError(f"A slicer takes a list of values, such as {name}=[{values!r}]")
+
     def sliced(self, **slicers: Sequence[object]) -> "Star":
         """The star with more slicers, such as `sliced(year=[2018])`. Fact columns may be sliced too."""
         return Star(self.warehouse, {**self.slicers, **slicers})

@@ -13,7 +13,8 @@ from marketmill.operators.joins import splittable_join
 from marketmill.session import checkpointed
 from marketmill.sources.exports import from_record_table
 from marketmill.sources.partitioned import PartitionedTable
-from marketmill.sources.schemas import ORDER_ITEMS
+from marketmill.sources.schemas import ORDER_ITEMS, ORDERS
+from marketmill.sources.tables import TableSource
 from marketmill.streaming.support import Destination, LiveTable, distinct_stream, start_appending, start_updating
 from marketmill.warehouse import bronze
 
@@ -45,8 +46,10 @@ def seller_tiers(raw_items: DataFrame, destination: Destination, buckets: int =
     return start_updating(sellers, lambda changed, _: table.upsert(changed, "seller_id"), destination, sellers.schema)
 
 
-def daily_sales(raw_items: DataFrame, orders: DataFrame, destination: Destination) -> LiveTable:
-    """Keep each purchase day's sales current. Items are matched to the stored `orders`.
+def daily_sales(raw_items: DataFrame, raw: TableSource, destination: Destination) -> LiveTable:
+    """Keep each purchase day's sales current. Each batch is matched to the `raw` orders as then stored.
+
+    Orders must be stored before their items arrive, since an item without an order drops out.
 
     A stream can't count distinct values, but it can tell an order's first item from later ones. With that,
     the exact order count becomes a sum like the other figures, and each batch only adds to the stored days.
@@ -57,7 +60,7 @@ def daily_sales(raw_items: DataFrame, orders: DataFrame, destination: Destinatio
     table = PartitionedTable(destination.folder.spark, destination.location, "year", or_zero(F.year("order_date")))
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        _add_once(table, _sales_per_day(batch, orders), number)
+        _add_once(table, _sales_per_day(batch, bronze.orders(raw.read(ORDERS.table_name))), number)
 
     return start_updating(events, add_batch, destination, StructType.fromDDL(DAILY_SALES_COLUMNS))
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmill.sources.tables import Lake, TableFolder
 from marketmill.streaming import items, orders
 from marketmill.streaming.support import Destination
-from marketmill.warehouse.models import Warehouse
 
 
 def stream_ingest_order_items(spark: SparkSession, data_dir: str, *, into: Destination | None = None) -> DataFrame:
@@ -17,8 +16,8 @@ def stream_ingest_order_items(spark: SparkSession, data_dir: str, *, into: Desti
 def stream_daily_sales(spark: SparkSession, data_dir: str, *, into: Destination | None = None) -> DataFrame:
     """Orders, items, revenue and freight per purchase day."""
     source = TableFolder(spark, data_dir)
-    arriving, stored_orders = source.stream("raw_order_items"), Warehouse(source).orders
-    return items.daily_sales(arriving, stored_orders, into or _new_table(spark, "daily_sales")).when_finished()
+    arriving = source.stream("raw_order_items")
+    return items.daily_sales(arriving, source, into or _new_table(spark, "daily_sales")).when_finished()
 
 
 def stream_seller_tiers(spark: SparkSession, data_dir: str, *, into: Destination | None = None) -> DataFrame:

@@ -78,3 +78,21 @@ def test_a_running_stream_keeps_its_table_current(spark, tmp_path, lake):
         assert [row.seller_tier for row in live.read().collect()] == ["Silver"]
     finally:
         live.query.stop()
+
+
+def test_running_daily_sales_see_orders_stored_after_they_started(spark, tmp_path, lake):
+    def sell(number: int) -> None:
+        order, item = (f"o{number}", "c1", "created", "2018-01-01"), (f"o{number}", 1, "p1", "s1", None, 10, 1)
+        land(tmp_path, "raw_orders", number, marketplaces.arrow_table("raw_orders", [order]))
+        land(tmp_path, "raw_order_items", number, marketplaces.arrow_table("raw_order_items", [item]))
+
+    sell(1)
+    inbox = TableFolder(spark, str(tmp_path))
+    live = items.daily_sales(inbox.stream("raw_order_items"), inbox, Destination(lake.live, "days", "100 milliseconds"))
+    try:
+        live.query.processAllAvailable()
+        sell(2)
+        live.query.processAllAvailable()
+        assert [row[1:] for row in live.read().collect()] == [(2, 2, 20, 2)]
+    finally:
+        live.query.stop()
