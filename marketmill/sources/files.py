@@ -34,16 +34,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(path))
 
 
-def write_note(spark: SparkSession, location: str, text: str) -> None:
-    """Write a short text file."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file."""
     storage, path = _resolve(spark, location)
     stream = storage.create(path, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a short text file."""
+    write_bytes(spark, location, text.encode())
+
+
 def read_note(spark: SparkSession, location: str) -> str:
     """The content of a short text file; empty if it is absent."""
     storage, path = _resolve(spark, location)
