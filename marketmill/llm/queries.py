@@ -1,11 +1,14 @@
 """Each corpus operator with its production parameters, over the whole tables in a folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.llm import packing, quality, token_counts
+from marketmill.llm import html_templates, packing, pii, quality, secret_scan, spans, suffix_dedup, token_counts
 from marketmill.llm.encoders import tokenizer_file
 from marketmill.llm.runtime import whole_text
+from marketmill.operators.grouping import named
 from marketmill.sources.tables import TableFolder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -44,5 +47,54 @@ def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens_by_section(docs, sections, tokenizer_file(COUNTING_TOKENIZER), "majority")
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    articles = html_templates.extract_main_text(TableFolder(spark, data_dir).read("pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats for 400 bytes or more, with a digest of the rest."""
+    return suffix_dedup.remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        *named(
+            n_removed=F.col("n_bytes") - F.length("kept"),
+            n_spans=F.size("removed").cast("long"),
+            kept_sha256=F.sha2("kept", 256),
+        ),
+    )
+
+
+def randomness_model(docs: DataFrame) -> secret_scan.RandomnessModel:
+    """The Markov models, learned from samples that suit these documents."""
+    return secret_scan.train_randomness_model(secret_scan.labelled_samples(docs))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets, in the order of the text."""
+    docs = _documents(spark, data_dir)
+    found = secret_scan.find_secrets(docs, randomness_model(docs))
+    return _findings(found, secret_scan.RULE_KINDS, secret_scan.KINDS, order=["start", "kind"])
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data, kind by kind."""
+    docs = _documents(spark, data_dir)
+    found = pii.find_personal_data(docs, pii.train_span_classifier(docs))
+    return _findings(found, pii.RULE_KINDS, pii.KINDS, order=["kind", "start"])
+
+
+def _findings(found: DataFrame, rule_kinds: Sequence[str], kinds: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Counts and a digest of what the rules found, and a listing of that together with what the model added."""
+    by_rule = F.col("by_rule")
+    return found.select(
+        "doc_id",
+        *[spans.count_of(by_rule, kind).alias(f"n_{kind}") for kind in rule_kinds],
+        F.sha2(spans.listing(by_rule, kinds, order), 256).alias("base_sha256"),
+        spans.listing(F.concat(by_rule, "by_model"), kinds, order).alias("spans"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir).read("documents")

@@ -22,6 +22,9 @@ Batches = Iterable[pa.RecordBatch]
 # One array or list for each column of a schema, in its order.
 Columns = Sequence[Sequence]
 
+# Broadcasting this many ids is far cheaper than shuffling the texts that they select.
+MAX_BROADCAST_KEYS = 4_000_000
+
 _LIBRARY = Path(__file__).parents[1]
 _contexts_with_library = WeakSet()
 
@@ -79,6 +82,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Stored rows of a few numbers each, marked for broadcast if they are few enough; otherwise joins shuffle."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,9 +8,11 @@ import operator
 from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmill.operators.grouping import named
+
 _SPANS = "array<struct<start:int,end:int,kind:string>>"
 
 
@@ -44,8 +46,8 @@ def find(text: Column, pattern: str, kind_of: Callable[[Column], Column]) -> Col
     """The spans of a pattern's leftmost, non-overlapping matches. Those for which `kind_of` gives null are dropped."""
 
     def locate(matches: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
-        ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + match["length"]), operator.add)
+        skipped = F.slice(F.split(text, pattern), 1, F.size(matches))
+        ends = running(F.zip_with(skipped, matches, lambda gap, match: F.length(gap) + match["length"]), operator.add)
         located = F.zip_with(matches, ends, lambda match, end: span(end - match["length"], end, match["kind"]))
         kept = F.filter(located, lambda found: found["kind"].isNotNull())
         return F.when(F.exists(matches, lambda match: match["kind"].isNotNull()), kept).otherwise(no_spans())
@@ -64,22 +66,39 @@ def no_spans() -> Column:
 def not_covered(spans: Column, others: Column) -> Column:
     """The spans that lie inside none of the others, nor inside one another."""
 
-    def tag(of: Column, is_own: bool) -> Column:
-        return F.transform(
-            of,
-            lambda one: F.struct(
-                one["start"].alias("start"), (-one["end"]).alias("back"), F.lit(is_own).alias("is_own"), one.alias("span")
-            ),
-        )
+    def outermost_first(one: Column, is_own: bool) -> Column:
+        return F.struct(*named(start=one["start"], back=-one["end"], is_own=F.lit(is_own), span=one))
 
     def sift(ordered: Column) -> Column:
-        reach = running(F.transform(ordered, lambda one: -one["back"]), F.greatest)
-        return let(
-            F.array_prepend(reach, 0),
-            lambda before: F.filter(ordered, lambda one, i: one["is_own"] & (-one["back"] > F.get(before, i))),
-        )["span"]
+        def sticking_out(reach: Column) -> Column:
+            return F.filter(ordered, lambda one, i: one["is_own"] & (one["span"]["end"] > F.get(reach, i)))["span"]
+
+        return let(F.array_prepend(running(ordered["span"]["end"], F.greatest), 0), sticking_out)
+
+    own = F.transform(spans, lambda one: outermost_first(one, True))
+    return let(F.sort_array(F.concat(own, F.transform(others, lambda one: outermost_first(one, False)))), sift)
+
+
+def merged(spans: Column) -> Column:
+    """The maximal runs of spans that overlap or touch, in order, each of the kind of its first span."""
+
+    def runs(ordered: Column, reach: Column) -> Column:
+        def is_apart(before: Column) -> Column:
+            return F.coalesce(F.get(ordered, before + 1)["start"] > F.get(reach, before), F.lit(True))
 
-    return let(F.sort_array(F.concat(tag(others, False), tag(spans, True))), sift)
+        firsts, ends = F.filter(ordered, lambda _, i: is_apart(i - 1)), F.filter(reach, lambda _, i: is_apart(i))
+        return F.zip_with(firsts, ends, lambda first, end: span(first["start"], end, first["kind"]))
+
+    def merge(ordered: Column) -> Column:
+        return let(running(ordered["end"], F.greatest), lambda reach: runs(ordered, reach))
+
+    return let(F.sort_array(spans), merge)
+
+
+def gaps(runs: Column, length: Column) -> Column:
+    """What lies before each of the `merged` runs, under that run's kind, and what follows the last, under null."""
+    starts = F.array_prepend(runs["end"], 0)
+    return F.zip_with(starts, runs, lambda start, run: span(start, F.coalesce(run["start"], length), run["kind"]))
 
 
 def characters(text: Column) -> Column:
@@ -96,22 +115,27 @@ def between(wide_text: Column, start: Column, end: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, marker: Callable[[Column], Column]) -> Column:
-    """The text with each span replaced by `marker(kind)`. Spans that overlap share the marker of the first."""
+    """The text with each run of spans replaced by `marker(kind)`; null if there are no spans."""
+
+    def rewrite(runs: Column, wide: Column) -> Column:
+        def with_marker(gap: Column) -> Column:
+            kept = between(wide, gap["start"], gap["end"])
+            return F.concat_ws("", kept, F.when(gap["kind"].isNotNull(), marker(gap["kind"])))
+
+        return F.array_join(F.transform(gaps(runs, F.length(text)), with_marker), "")
 
-    def rewrite(wide: Column, ordered: Column, reach: Column) -> Column:
-        def with_text_before(one: Column, i: Column) -> Column:
-            replaced = F.concat(between(wide, F.get(reach, i), one["start"]), marker(one["kind"]))
-            return F.when(one["start"] >= F.get(reach, i), replaced)
+    def redact_runs(runs: Column) -> Column:
+        return F.when(F.size(runs) > 0, let(characters(text), lambda wide: rewrite(runs, wide)))
 
-        rest = between(wide, F.element_at(reach, -1), F.length(text))
-        return F.concat(F.array_join(F.transform(ordered, with_text_before), ""), rest)
+    return let(merged(spans), redact_runs)
 
-    def redact_ordered(ordered: Column) -> Column:
-        reach = F.array_prepend(running(ordered["end"], F.greatest), 0)
-        redacted = let(characters(text), lambda wide: let(reach, lambda before: rewrite(wide, ordered, before)))
-        return F.when(F.size(ordered) > 0, redacted).otherwise(text)
 
-    return let(F.sort_array(spans), redact_ordered)
+def with_text(docs: DataFrame, changed: Column) -> DataFrame:
+    """The documents with a new `text` where that isn't null, and with `n_chars`, if they have it, its length."""
+    docs = docs.withColumn("text", F.coalesce(changed, "text"))
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
 def count_of(spans: Column, kind: str) -> Column:
