@@ -5,7 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.llm import html_templates, packing, pii, quality, secret_scan, spans, suffix_dedup, token_counts
+from marketmill.llm import (
+    decontamination,
+    embedding_dedup,
+    html_templates,
+    near_dedup,
+    packing,
+    pii,
+    quality,
+    secret_scan,
+    spans,
+    suffix_dedup,
+    token_counts,
+)
 from marketmill.llm.encoders import tokenizer_file
 from marketmill.llm.runtime import whole_text
 from marketmill.operators.grouping import named
@@ -66,6 +78,22 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.95, and the component that they put it in."""
+    return embedding_dedup.embedding_duplicates(TableFolder(spark, data_dir).read("embeddings"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by shingles of five words and a similarity of 0.8."""
+    return near_dedup.near_duplicate_groups(_documents(spark, data_dir))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds items of the benchmark."""
+    benchmark = TableFolder(spark, data_dir).read("benchmark")
+    return decontamination.contamination_report(_documents(spark, data_dir), benchmark)
+
+
 def randomness_model(docs: DataFrame) -> secret_scan.RandomnessModel:
     """The Markov models, learned from samples that suit these documents."""
     return secret_scan.train_randomness_model(secret_scan.labelled_samples(docs))
