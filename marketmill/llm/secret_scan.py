@@ -24,6 +24,7 @@ _ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}+"
 _HEX_DIGITS = "[0-9a-f]{24,}+"
 _LONG_TOKEN = "[A-Za-z0-9+/_-]{16,}+"
+_MIN_VARIETY = 8
 _UUID = r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$"
 
 # The models' states, by class. State 0 stands for the start of a token and for any other character.
@@ -151,7 +152,9 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
         return F.when(F.length(F.regexp_extract(match, _ASSIGNMENT, 1)) >= 6, "assign")
 
     def random(token: Column) -> Column:
-        return F.when(model.is_random(token) & ~token.rlike(_UUID), "random")
+        # A ruled line or a padding is unlike any identifier too, but holds no secret.
+        is_varied = F.size(F.array_distinct(F.split(token, ""))) >= _MIN_VARIETY
+        return F.when(model.is_random(token) & is_varied & ~token.rlike(_UUID), "random")
 
     def scan(whole: Column) -> Column:
         def add_random(by_rule: Column) -> Column:
@@ -169,7 +172,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     """For each row, `doc_id` and the spans of the secrets in its whole text, `by_rule` and `by_model`.
 
     The rules find a password, secret, token or API key that is assigned 6 characters or more, a cloud access key id,
-    and 24 or more hexadecimal digits. The model adds random tokens of 16 characters or more, except UUIDs.
+    and 24 or more hexadecimal digits. The model adds random tokens of 16 characters or more, 8 of them different,
+    except UUIDs.
 
     A null text is empty and has no spans. Repeated rows and null ids are scanned like any other. Other columns are
     ignored, and an empty table gives no rows.
