@@ -8,9 +8,9 @@ Spark's built-in functions do all the work on texts. Fitting needs only the numb
 votes and traits, a table whose size doesn't depend on the corpus's. Scanning has no shuffle.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -69,14 +69,16 @@ def _evidence(wide_text: Column, candidate: Column) -> Column:
     return spans.let(F.array(spans.between(wide_text, start, end), F.lower(before), F.lower(after)), weigh)
 
 
-def _matches(text: Column, forms: Mapping[str, Form], is_kept: Callable[[str, Column], Column] | None = None) -> Column:
+def _matches(text: Column, forms: Mapping[str, Form], is_kept: Callable[[str, Column], Column]) -> Column:
     def find(kind: str) -> Column:
-        keep = is_kept or (lambda *_: F.lit(True))
-        return spans.find(text, forms[kind].pattern, lambda match: F.when(keep(kind, match), kind))
+        return spans.find(text, forms[kind].pattern, lambda match: F.when(is_kept(kind, match), kind))
 
-    by_hint = groupby(sorted(forms, key=forms.get), key=lambda kind: forms[kind].hint)
-    found = [F.when(text.rlike(hint), F.concat(*map(find, kinds))) for hint, kinds in by_hint]
-    return F.concat(*[some.otherwise(spans.no_spans()) for some in found])
+    by_hint = defaultdict(list)
+    for kind, form in forms.items():
+        by_hint[form.hint].append(find(kind))
+    return F.concat(
+        *[F.when(text.rlike(hint), F.concat(*found)).otherwise(spans.no_spans()) for hint, found in by_hint.items()]
+    )
 
 
 def _weighed_candidates(text: Column, forms: Mapping[str, Form]) -> Column:
@@ -88,7 +90,7 @@ def _weighed_candidates(text: Column, forms: Mapping[str, Form]) -> Column:
 
         return F.when(F.size(candidates) > 0, spans.let(spans.characters(text), describe))
 
-    return spans.let(_matches(text, forms), weigh)
+    return spans.let(_matches(text, forms, lambda *_: F.lit(True)), weigh)
 
 
 def train_span_classifier(docs: DataFrame) -> SpanClassifier:
@@ -146,7 +148,8 @@ def personal_spans(text: Column, classifier: SpanClassifier) -> Column:
 
     def scan(whole: Column) -> Column:
         def add_accepted(by_rule: Column) -> Column:
-            accepted = F.filter(_weighed_candidates(whole, MODEL_FORMS), lambda one: classifier.accepts(one["evidence"]))
+            candidates = _weighed_candidates(whole, MODEL_FORMS)
+            accepted = F.filter(candidates, lambda one: classifier.accepts(one["evidence"]))
             by_model = spans.not_covered(F.coalesce(accepted["span"], spans.no_spans()), by_rule)
             return F.struct(*named(by_rule=by_rule, by_model=by_model))
 

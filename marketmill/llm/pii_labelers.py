@@ -46,7 +46,7 @@ CUES = {
 TECHNICAL_CUES = "build doi invoice isbn order part ref release serial sku ticket tracking version"
 UNITS = "bytes dollars eur euros gb items kg km mb miles ms people units usd"
 
-_OPENERS = "|".join(word.capitalize() for word in f"{TITLES} ask call contact dear hello meet the".split())
+_OPENERS = "|".join(word.capitalize() for word in f"{TITLES} ask call contact dear hello mail meet the".split())
 _CAPITALIZED = r"\p{Lu}\p{Ll}{1,20}+(?:-?\p{Lu}\p{Ll}{1,20}+)?+"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 
