@@ -1,8 +1,8 @@
 """Passages as TF-IDF vectors, and their latent semantic space by a distributed randomized SVD.
 
 See Halko, Martinsson and Tropp, "Finding Structure with Randomness" (2011). The passage matrix A stays on the
-executors. Each pass multiplies a broadcast basis by AᵀA there; only matrices of `TERMS` rows, whatever the size of the
-corpus, are ever in one place.
+executors. Each pass multiplies a broadcast basis by AᵀA there; only matrices of `TERMS` rows, whatever the size of
+the corpus, are ever in one place.
 """
 
 from collections.abc import Iterator
@@ -30,7 +30,10 @@ _BANDS = 8
 
 @dataclass(frozen=True)
 class Passages:
-    """The overlapping passages of some texts: each one's `text`, its `start` in words, and its `first` stride."""
+    """The overlapping passages of some texts: each one's `text`, its `start` in words, and its `first` stride.
+
+    A term counts once in a stride, so that no word outweighs a passage by being repeated.
+    """
 
     strides: np.ndarray
     text: np.ndarray
@@ -43,8 +46,10 @@ class Passages:
         origins = running_totals(strides)
         terms = np.zeros(origins[-1] * STRIDE, np.intp)
         terms[ranges(origins[:-1] * STRIDE, words.lengths)] = np.maximum(words.values % np.uint64(TERMS), 1)
+        terms = np.sort(terms.reshape(-1, STRIDE), axis=1)
+        terms[np.diff(terms, prepend=0) == 0] = 0
         text, number = np.repeat(np.arange(len(words)), strides - 1), ranges(0, strides - 1)
-        return cls(terms.reshape(-1, STRIDE), text, number * STRIDE, origins[text] + number)
+        return cls(terms, text, number * STRIDE, origins[text] + number)
 
     def sums(self, term_vectors: np.ndarray) -> np.ndarray:
         """For each passage, the sum of its words' rows of a matrix."""
@@ -76,8 +81,8 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     def count(batches: Batches) -> Iterator[Columns]:
         holders = np.zeros(TERMS, np.int64)
         for batch in slices(batches, "text", SLICE_BYTES):
-            strides = np.sort(Passages.of(plain_words(batch["text"])).strides, axis=1)
-            holders[1:] += np.bincount(strides[np.diff(strides, prepend=0) > 0], minlength=TERMS)[1:]
+            strides = Passages.of(plain_words(batch["text"])).strides
+            holders[1:] += np.bincount(strides.ravel(), minlength=TERMS)[1:]
             holders[0] += len(strides)
         yield [np.flatnonzero(holders), holders[holders > 0]]
 
@@ -88,8 +93,14 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return idf.astype(np.float32)
 
 
-def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int, passes: int = 2, seed: int = 0) -> LatentSpace:
-    """The space of the leading singular vectors of the passages of rows of `text`, each scaled by its `weight`."""
+def fit_latent_space(
+    texts: DataFrame, idf: np.ndarray, rank: int, strongest: float = np.inf, passes: int = 2, seed: int = 0
+) -> LatentSpace:
+    """The space of the leading singular vectors of the passages of rows of `text`, each scaled by its `weight`.
+
+    A direction whose singular value exceeds `strongest` is shrunk to that. Such are the common words of a language,
+    which would otherwise make all its passages look alike.
+    """
     basis = np.random.default_rng(seed).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(passes):
         product = _gram_product(texts, idf, basis)
@@ -97,8 +108,8 @@ def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int, passes: int =
         leading = np.flatnonzero(values > 1e-6 * values[-1])[::-1]
         basis = product @ (rotation[:, leading] / np.sqrt(values[leading])).astype(np.float32)
     # The product's Gram matrix has the fourth powers of A's singular values.
-    singular_values = (values[leading[:rank]] ** 0.25).astype(np.float32)
-    return LatentSpace(idf, idf[:, None] * basis[:, :rank] / singular_values)
+    shrinkage = np.minimum(strongest / values[leading[:rank]] ** 0.25, 1).astype(np.float32)
+    return LatentSpace(idf, idf[:, None] * basis[:, :rank] * shrinkage)
 
 
 def _gram_product(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
