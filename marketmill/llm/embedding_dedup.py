@@ -45,10 +45,10 @@ class PivotIndex:
 def embedding_duplicates(vectors: DataFrame, threshold: float = 0.95, index: PivotIndex = PivotIndex()) -> DataFrame:
     """For each `vec_id`: `n_links` to other vectors, the lowest id that links lead to, and whether it is that one.
 
-    No link has a cosine below the threshold, in double precision; the index may miss a few above it. An `embedding` that
-    is null, empty or zero, or holds a null or non-finite number, links with nothing, nor do two of different lengths.
-    Rows that repeat an id count once, with the least usable vector, and rows without an id are left out. Other columns
-    are ignored, and an empty table gives no rows.
+    No link has a cosine below the threshold, in double precision; the index may miss a few above it. An `embedding`
+    that is null, empty or zero, or holds a null or non-finite number, links with nothing, nor do two of different
+    lengths. Rows that repeat an id count once, with the least usable vector, and rows without an id are left out. Other
+    columns are ignored, and an empty table gives no rows.
     """
     rows = stored(_fingerprinted(vectors), "vectors")
     usable = rows.where(F.col("embedding").isNotNull())

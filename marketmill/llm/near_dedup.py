@@ -111,7 +111,8 @@ def _duplicates(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     copies = splittable_join(sketches, firsts.drop("signature"), "fingerprint", "inner").select("doc_id", "linked")
 
     width = 2 * similarity.band_registers
-    bands = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(similarity.bands)]
+    starts = range(1, similarity.bands * width, width)
+    bands = [F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts]
     buckets = firsts.select(*named(doc_id=F.col("linked"), bucket=F.explode(F.array(*bands))))
     members = stored(_neighborhoods(buckets), "neighborhoods")
     wanted = _texts(docs).join(broadcast_if_few(members.select("doc_id").distinct()), "doc_id", "semi")
@@ -143,7 +144,7 @@ def _link_blocks(members: DataFrame, texts: DataFrame, similarity: Similarity) -
 def _link_across_blocks(texts: DataFrame, links: DataFrame, similarity: Similarity) -> DataFrame:
     so_far = connected_components(links.join(texts, "doc_id", "semi"), "doc_id", "linked")
     members = _neighborhoods(stored(_rarest_shingles(texts, similarity), "rare-shingles"))
-    members = members.join(texts.select("doc_id", "load"), "doc_id").join(so_far, F.col("doc_id") == F.col("node"), "left")
+    members = members.join(texts, "doc_id").join(so_far, F.col("doc_id") == F.col("node"), "left")
     members = stored(members.select("leader", "doc_id", "load", F.coalesce("root", "doc_id").alias("root")), "members")
 
     components = summarize(members, "leader", "root", load=F.sum("load"))
@@ -175,7 +176,8 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = map_batches(versions, shingle, "doc_id long, version int, bucket long, share double")
     shared = summarize(shingles, "bucket", holders=F.count("*")).where(F.col("holders") > 1)
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("holders"), "bucket")
-    ranked = splittable_join(shingles, shared, "bucket", "inner").withColumn("reach", F.sum("share").over(commonest_first))
+    reach = F.sum("share").over(commonest_first)
+    ranked = splittable_join(shingles, shared, "bucket", "inner").withColumn("reach", reach)
     return ranked.where(F.col("reach") >= similarity.threshold - 2 * _TOLERANCE).select("doc_id", "bucket")
 
 

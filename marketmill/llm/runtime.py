@@ -77,7 +77,7 @@ def slices(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.RecordB
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder and read them back: they outlive any executor, and Spark knows their size."""
-    location = new_work_folder(rows.sparkSession, purpose)
+    location = f"{new_work_folder(rows.sparkSession, purpose)}/rows"
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
