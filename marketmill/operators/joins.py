@@ -6,17 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 
 from marketmill.operators.skew import HotKeys, salted
-from marketmill.session import set_defaults
-
-JOIN_SETTINGS = {
-    # Split a skewed partition even where the next operator then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Skew is judged by compressed size, and rows that share a key compress well. So start splitting early.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Hash instead of sorting when every partition of one side turns out to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-}
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
@@ -31,20 +20,19 @@ def splittable_join(
     `coalesce` that merges nothing makes Spark forget the lookup's partitioning, at the price of shuffling
     that smaller side once more. Small lookups are still broadcast, and unused left joins still removed.
     """
-    set_defaults(rows.sparkSession, JOIN_SETTINGS)
     return rows.join(lookup.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: HotKeys | None) -> DataFrame:
-    """A `splittable_join`, inner or left, that spreads the known hot keys of `rows` without waiting for Spark to."""
+    """A `splittable_join`, inner, left or semi, that spreads the known hot keys of `rows` right away."""
     if not hot:
         return splittable_join(rows, lookup, key, how)
     return splittable_join(*salted(rows, lookup, key, hot, "_salt"), [key, "_salt"], how).drop("_salt")
 
 
-def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+def matching(rows: DataFrame, others: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
     """The rows whose key occurs among the others."""
-    return splittable_join(rows, others.select(key).distinct(), key, "semi").select(*rows.columns)
+    return salted_join(rows, others.select(key).distinct(), key, "semi", hot).select(*rows.columns)
 
 
 def not_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

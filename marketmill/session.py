@@ -1,7 +1,6 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -9,6 +8,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmill.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -21,11 +22,29 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+JOIN_SETTINGS = {
+    # Split a skewed partition even where the next operator then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed size, and rows that share a key compress well. So start splitting early.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Hash instead of sorting when every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without `master`, `spark-submit` decides where it runs."""
     builder = SparkSession.builder.appName("marketmill").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """The session with the settings that suit the library's jobs. Building a plan never changes a setting."""
+    # Spark sizes splits by the cores it has at the moment. A CSV file's must stay the same from one scan to the next.
+    stable_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    set_defaults(spark, JOIN_SETTINGS | stable_splits)
+    return spark
 
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
@@ -57,8 +76,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A location in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """Make a folder inside the shared one that no other run uses, and that goes when the application ends."""
+    return files.make_scratch_folder(spark, shared_folder(spark), purpose)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """File operations on any storage that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,24 @@ def make_folder(spark: SparkSession, location: str) -> None:
     storage.mkdirs(path)
 
 
+def make_scratch_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Create a folder under a new name, which is removed when the application ends."""
+    location = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    storage, path = _resolve(spark, location)
+    storage.mkdirs(path)
+    storage.deleteOnExit(path)
+    return location
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of one folder, if it exists, into another."""
+    storage, folder = _resolve(spark, source)
+    destination = _resolve(spark, target)[1]
+    for status in storage.listStatus(folder) if storage.exists(folder) else ():
+        if not storage.rename(status.getPath(), destination.suffix(f"/{status.getPath().getName()}")):
+            raise OSError(f"Could not move {status.getPath().toString()} to {target}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
     storage, path = _resolve(spark, folder)

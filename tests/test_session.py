@@ -3,7 +3,9 @@ from types import SimpleNamespace
 import pytest
 
 from marketmill import session
+from marketmill.sources.csv_files import read_records
 from marketmill.sources.database import embedded_database
+from marketmill.warehouse.models import Warehouse
 
 
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
@@ -11,10 +13,18 @@ def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
 
-def test_work_goes_to_the_folder_that_the_cluster_names():
-    spark = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+def test_work_goes_to_the_folder_that_the_cluster_names(spark):
+    assert session.shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared/"
     first, second = (session.new_work_folder(spark, "lake") for _ in range(2))
-    assert first.startswith("hdfs:///shared/lake-") and first != second
+    assert first.startswith(f"{session.shared_folder(spark)}/lake-") and first != second
+
+
+def test_building_a_plan_changes_no_setting(spark, tidy_dir, tmp_path):
+    (tmp_path / "pairs.csv").write_text("a,b")
+    callers = spark.newSession()
+    before = callers.conf.getAll
+    assert Warehouse.over(callers, tidy_dir).fact.columns and read_records(callers, str(tmp_path / "pairs.csv"))
+    assert callers.conf.getAll == before
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
