@@ -131,11 +131,12 @@ def redact(text: Column, spans: Column, marker: Callable[[Column], Column]) -> C
 
 
 def with_text(docs: DataFrame, changed: Column) -> DataFrame:
-    """The documents with a new `text` where that isn't null, and with `n_chars`, if they have it, its length."""
-    docs = docs.withColumn("text", F.coalesce(changed, "text"))
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    """The documents with a new `text`, and its length in `n_chars` if they have that, where `changed` isn't null."""
+    spare = "_" * (max(map(len, docs.columns)) + 1)
+    new = {"text": F.coalesce(spare, "text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.coalesce(F.length(spare).cast(docs.schema["n_chars"].dataType), "n_chars")
+    return docs.withColumn(spare, changed).withColumns(new).drop(spare)
 
 
 def count_of(spans: Column, kind: str) -> Column:
