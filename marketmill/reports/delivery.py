@@ -45,7 +45,9 @@ def late_review_impact(fact: DataFrame, days_late: int = 10) -> DataFrame:
 def review_correlation(fact: DataFrame) -> DataFrame:
     """Pearson's correlation of delivery days and review score over orders; null if either doesn't vary."""
     columns = ("order_id", "delivery_days", "review_score")
-    spread = F.stddev_pop("delivery_days") * F.stddev_pop("review_score")
+    # Merging partitions leaves rounding noise in the deviation of a constant, so that can't tell what varies.
+    both_vary = (F.min("delivery_days") < F.max("delivery_days")) & (F.min("review_score") < F.max("review_score"))
+    spread = F.when(both_vary, F.stddev_pop("delivery_days") * F.stddev_pop("review_score"))
     return summarize(
         with_values(fact, *columns).select(*columns).distinct(),
         observations=F.count("*"),
