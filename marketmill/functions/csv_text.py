@@ -44,3 +44,19 @@ def continues_quoted_field(line: Column) -> Column:
 def closes_quoted_field(line: Column) -> Column:
     """Whether the line can be the last of a record that began in an earlier line."""
     return line.contains('"') & line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
+
+
+def leaves_field_open(line: Column) -> Column:
+    """Whether a field of the line starts with a quote and doesn't end with one, whatever quotes lie between."""
+    return opens_quoted_field(line) | line.contains('"') & line.rlike(r'(?:\A|,)"(?:[^"]|"(?!,|\r?\z))*+\z')
+
+
+def comma_count(line: Column) -> Column:
+    """The commas of a line, in quotes or not."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+
+
+def is_whole_record(line: Column, fields: int) -> Column:
+    """Whether the line on its own is a well-quoted record with just this many fields."""
+    quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{fields - 1}}}\r?\z")
+    return F.when(line.contains('"'), quoted).otherwise(comma_count(line) == fields - 1)

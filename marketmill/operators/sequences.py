@@ -2,10 +2,10 @@
 
 A window function brings its whole partition into one task. Here the sequence is cut into consecutive
 blocks instead. The window runs inside each block, and one summary row per block carries the result across
-the cuts. Only those summaries, as many as there are partitions, meet in one task and are broadcast.
+the cuts. Only those summaries, as many as there are partitions, meet in one task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 from marketmill.functions.numbers import or_zero
 from marketmill.session import checkpointed
 
+# A block's summary is a few values, so this many make a broadcast of some megabytes.
+MAX_BROADCAST_BLOCKS = 100_000
+
+Merge = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class BlockedSequence:
-    """Rows in ascending `order`, which has no ties, cut into consecutive blocks numbered by a `block` column."""
+    """Rows in ascending `order`, which has no ties, cut into consecutive `blocks` numbered by a `block` column."""
 
     rows: DataFrame
     order: Sequence[Column]
+    blocks: int
     is_partitioned_by_block: bool = False
 
     @classmethod
@@ -29,33 +35,32 @@ class BlockedSequence:
 
         Spark places the cuts by sampling, so they are checkpointed before anything relies on them.
         """
-        return cls(checkpointed(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())), order)
+        cut = checkpointed(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+        return cls(cut, order, _shuffle_partitions(rows))
 
     def where(self, condition: Column) -> "BlockedSequence":
         """The sequence of the rows that meet the condition."""
         return replace(self, rows=self.rows.where(condition))
 
-    def with_running_total(self, name: str, value: Column) -> "BlockedSequence":
-        """Add the sum of `value` up to and including each row."""
-        inside, carried = F.sum(value).over(self._so_far()), F.sum(F.sum(value)).over(_earlier_blocks())
-        return self._combine(name, inside, carried, lambda here, before: or_zero(here) + or_zero(before))
+    def with_running_totals(self, **values: Column) -> "BlockedSequence":
+        """Add the sum of each value up to and including each row."""
+        return self._running(F.sum, values, lambda here, before: or_zero(here) + or_zero(before))
 
-    def with_running_max(self, name: str, value: Column) -> "BlockedSequence":
-        """Add the greatest `value` up to and including each row."""
-        inside, carried = F.max(value).over(self._so_far()), F.max(F.max(value)).over(_earlier_blocks())
-        return self._combine(name, inside, carried, F.greatest)
+    def with_running_maxima(self, **values: Column) -> "BlockedSequence":
+        """Add the greatest of each value up to and including each row."""
+        return self._running(F.max, values, F.greatest)
 
     def with_previous(self, name: str, *columns: str) -> "BlockedSequence":
         """Add the previous row's columns as a struct, null for the first row."""
         row = F.struct(*columns)
         carried = F.lag(F.max_by(row, F.struct(*self.order))).over(Window.orderBy("block"))
-        return self._combine(name, F.lag(row).over(self._inside()), carried, F.coalesce)
+        return self._combine({name: (F.lag(row).over(self._inside()), carried)}, F.coalesce)
 
     def with_next(self, name: str, *columns: str) -> "BlockedSequence":
         """Add the next row's columns as a struct, null for the last row."""
         row = F.struct(*columns)
         carried = F.lead(F.min_by(row, F.struct(*self.order))).over(Window.orderBy("block"))
-        return self._combine(name, F.lead(row).over(self._inside()), carried, F.coalesce)
+        return self._combine({name: (F.lead(row).over(self._inside()), carried)}, F.coalesce)
 
     def _inside(self) -> WindowSpec:
         return Window.partitionBy("block").orderBy(*self.order)
@@ -63,17 +68,31 @@ class BlockedSequence:
     def _so_far(self) -> WindowSpec:
         return self._inside().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def _combine(
-        self, name: str, inside: Column, carried: Column, merge: Callable[[Column, Column], Column]
+    def _running(
+        self, aggregate: Callable[[Column], Column], values: Mapping[str, Column], merge: Merge
     ) -> "BlockedSequence":
+        def parts(value: Column) -> tuple[Column, Column]:
+            return aggregate(value).over(self._so_far()), aggregate(aggregate(value)).over(_earlier_blocks())
+
+        return self._combine({name: parts(value) for name, value in values.items()}, merge)
+
+    def _combine(self, columns: Mapping[str, tuple[Column, Column]], merge: Merge) -> "BlockedSequence":
+        """Add columns, each merged from a window inside the block and an aggregate carried in from other blocks."""
+        carried = F.struct(*[part[1].alias(name) for name, part in columns.items()])
         summaries = self.rows.groupBy("block").agg(carried.alias("_carried"))
+        if self.blocks <= MAX_BROADCAST_BLOCKS:
+            summaries = F.broadcast(summaries)
         rows = self.rows
         if not self.is_partitioned_by_block:
             # Placing blocks by their number gives each its own task, where hashing would pile some up.
-            rows = rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
-        joined = rows.withColumn(name, inside).join(F.broadcast(summaries), "block", "left")
-        merged = joined.withColumn(name, merge(F.col(name), F.col("_carried"))).drop("_carried")
-        return BlockedSequence(merged, self.order, is_partitioned_by_block=True)
+            rows = rows.repartitionById(_shuffle_partitions(rows), "block")
+        joined = rows.withColumns({name: part[0] for name, part in columns.items()}).join(summaries, "block", "left")
+        merged = joined.withColumns({name: merge(F.col(name), F.col("_carried")[name]) for name in columns})
+        return replace(self, rows=merged.drop("_carried"), is_partitioned_by_block=True)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _earlier_blocks() -> WindowSpec:

@@ -93,8 +93,8 @@ def order_sequence(customers: DataFrame, enriched_orders: DataFrame) -> DataFram
     numbered = (
         BlockedSequence.of(orders, *map(F.col, (PERSON, "bought", "order_id")))
         .with_previous("previous", PERSON, "bought")
-        .with_running_total("position", F.lit(1))
-        .with_running_max("first_position", F.when(is_first, F.col("position")))
+        .with_running_totals(position=F.lit(1))
+        .with_running_maxima(first_position=F.when(is_first, F.col("position")))
     )
     return summarize(
         numbered.rows,

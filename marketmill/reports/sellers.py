@@ -18,7 +18,7 @@ def concentration(dim_sellers: DataFrame) -> DataFrame:
     active = dim_sellers.where(F.col("total_items_sold") > 0).select("seller_key", "total_revenue").distinct()
     ranking = BlockedSequence.of(active, -F.col("total_revenue"), F.col("seller_key"))
     deciles = summarize(
-        ranking.with_running_total("position", F.lit(1)).rows,
+        ranking.with_running_totals(position=F.lit(1)).rows,
         _tile(F.col("position"), ranking.rows.count(), tiles=10).alias("decile"),
         sellers=F.count("*"),
         total_revenue=money_total("total_revenue"),

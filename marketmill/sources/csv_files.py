@@ -2,22 +2,43 @@
 
 With `multiLine`, Spark's CSV source gives a whole file to one task. Here the file is scanned as lines, in as
 many splits as its size calls for, and only the records that span lines are put together again.
+
+Broken quoting can leave in doubt where a record ends. Each such case is settled as follows, and reported:
+
+- A record whose quoted field doesn't end properly takes with it the lines after it that are too short for a record.
+- A well-quoted record may hold lines that look like whole records.
+- But if most lines of either look like records, its quotes are taken for strays, and the lines are read on their own.
 """
 
 import csv
+import logging
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.functions.csv_text import closes_quoted_field, continues_quoted_field, opens_quoted_field
+from marketmill.functions.csv_text import (
+    closes_quoted_field,
+    comma_count,
+    continues_quoted_field,
+    is_well_quoted,
+    is_whole_record,
+    leaves_field_open,
+    opens_quoted_field,
+)
+from marketmill.functions.rules import first_match
 from marketmill.operators.grouping import named, summarize
-from marketmill.operators.sequences import BlockedSequence
+from marketmill.operators.sequences import MAX_BROADCAST_BLOCKS, BlockedSequence
 from marketmill.session import checkpointed
 
-# A split's row is a path and a few numbers, so this many make a broadcast of some 30 MB.
-MAX_BROADCAST_SPLITS = 100_000
+log = logging.getLogger(__name__)
+
+_DOUBTS = {
+    "broken": "records with broken quoting are rejected together with the short lines after them",
+    "nesting": "records have quoted lines that look like records of their own",
+    "stray": "opening quotes are taken for strays, because the lines after them look like records",
+}
 
 
 def read_records(spark: SparkSession, path: str) -> tuple[list[str] | None, DataFrame]:
@@ -39,14 +60,14 @@ def read_records(spark: SparkSession, path: str) -> tuple[list[str] | None, Data
     if len({split.first_line for split in splits if split.split == 0}) > 1:
         raise ValueError(f"The parts of {path} don't all start with the same header")
 
-    header = text.where(F.col("_metadata.file_block_start") == 0).first().value
+    first_line = text.where(F.col("_metadata.file_block_start") == 0).first().value
+    header = [name.strip() for name in next(csv.reader([first_line]))]
     numbered = _numbered(lines, splits)
-    spans_lines = any(split.leaves_quote_open for split in splits)
-    records = _joined_records(numbered) if spans_lines else numbered.where(~F.col("is_header"))
-    return (
-        [name.strip() for name in next(csv.reader([header]))],
-        records.select(*named(record_no=F.col("line_no"), record_text=_chomp(F.col("text")))),
-    )
+    if any(split.leaves_field_open for split in splits):
+        records = _joined_records(numbered, len(splits), max(len(header), 1), path)
+    else:
+        records = numbered.where(~F.col("is_header"))
+    return header, records.select(*named(record_no=F.col("line_no"), record_text=_chomp(F.col("text"))))
 
 
 def _chomp(text: Column) -> Column:
@@ -54,6 +75,10 @@ def _chomp(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
+def _is_unfinished(line: Column) -> Column:
+    return leaves_field_open(line) & ~is_well_quoted(_chomp(line))
+
+
 def _describe_splits(lines: DataFrame) -> list[Row]:
     """One row per split, in file order. Like the first pass of `zipWithIndex`, this fetches no lines."""
     splits = summarize(
@@ -63,7 +88,7 @@ def _describe_splits(lines: DataFrame) -> list[Row]:
         first_id=F.min("scan_id"),
         lines=F.count("*"),
         first_line=F.min_by(F.xxhash64(_chomp(F.col("text"))), "scan_id"),
-        leaves_quote_open=F.bool_or(opens_quoted_field(F.col("text"))),
+        leaves_field_open=F.bool_or(_is_unfinished(F.col("text"))),
     )
     return sorted(splits.collect())
 
@@ -74,7 +99,7 @@ def _numbered(lines: DataFrame, splits: list[Row]) -> DataFrame:
     columns["first_line_no"] = list(accumulate(columns["lines"][:-1], initial=1))
     columns["block"] = pa.array(range(len(splits)), pa.int32())
     offsets = lines.sparkSession.createDataFrame(pa.table(columns))
-    if len(splits) <= MAX_BROADCAST_SPLITS:
+    if len(splits) <= MAX_BROADCAST_BLOCKS:
         offsets = F.broadcast(offsets)
 
     in_split = F.col("scan_id") - F.col("first_id")
@@ -88,34 +113,77 @@ def _numbered(lines: DataFrame, splits: list[Row]) -> DataFrame:
     )
 
 
-def _joined_records(lines: DataFrame) -> DataFrame:
+def _joined_records(lines: DataFrame, splits: int, fields: int, path: str) -> DataFrame:
     """The records, each with the number of its first line."""
-    spanned = checkpointed(_spans(lines)).select("first", F.explode(F.sequence("first", "last")).alias("line_no"))
-    body = lines.where(~F.col("is_header")).select("line_no", "text")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    joined = summarize(body.join(spanned, "line_no"), "first", text=F.array_join(in_order["text"], "\n"))
-    return body.join(spanned, "line_no", "anti").unionByName(joined.withColumnRenamed("first", "line_no"))
+    lines = lines.withColumn("is_whole", F.col("is_header") | is_whole_record(F.col("text"), fields))
+    marks = checkpointed(_marks(lines, fields))
+    spans = checkpointed(_spans(BlockedSequence(marks.drop("text"), [F.col("line_no")], splits)))
+    kinds = summarize(spans, "kind", spans=F.count("*"), line_no=F.min("first")).collect()
+    for kind, count, line_no in sorted(kinds):
+        if kind in _DOUBTS:
+            log.warning("%s, from line %d: %d %s", path, line_no, count, _DOUBTS[kind])
+
+    spanned = _lines_of(spans.where(F.col("kind") != "stray"))
+    parts = marks.where(~F.col("is_whole")).select("line_no", "text")
+    whole = lines.where(F.col("is_whole") & ~F.col("is_header")).select("line_no", "text")
+    if any(row.kind == "nesting" for row in kinds):
+        nested = _lines_of(spans.where(F.col("kind") == "nesting"))
+        parts, whole = parts.union(whole.join(nested, "line_no", "semi")), whole.join(nested, "line_no", "anti")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
+    return whole.union(summarize(parts.join(spanned, "line_no", "left"), F.coalesce("first", "line_no"), text=text))
+
+
+def _marks(lines: DataFrame, fields: int) -> DataFrame:
+    """The lines that can bear on where a record ends. Only those that aren't whole records keep their text."""
+    text, is_part = F.col("text"), ~F.col("is_whole")
+    is_turn = F.col("is_header") | ~continues_quoted_field(text)
+    return lines.where(is_part | is_turn).select(
+        "block",
+        "line_no",
+        "is_whole",
+        *named(
+            text=F.when(is_part, text),
+            is_turn=is_turn,
+            opens=is_part & opens_quoted_field(text),
+            closes=is_part & closes_quoted_field(text),
+            is_unfinished=is_part & _is_unfinished(text),
+            is_short=is_part & (comma_count(text) < fields - 1),
+            has_most_fields=2 * (comma_count(text) + 1) > fields,
+        ),
+    )
 
 
-def _spans(lines: DataFrame) -> DataFrame:
-    """The `first` and `last` line of each well-quoted record that has several.
+def _spans(marks: BlockedSequence) -> DataFrame:
+    """The `first` and `last` line of each record that has several, and its `kind`: `sound`, or one of the doubts.
 
     Lines that open and close a quoted field take turns. Most lines with quotes can only do one of the two or
-    neither, and they settle whose turn it is for those that could do either. So a truncated record stays a
-    broken line on its own, and doesn't derail the rest of the file.
+    neither, and they settle whose turn it is for those that could do either. So a truncated record doesn't derail
+    the rest of the file.
     """
-    text, is_header = F.col("text"), F.col("is_header")
-    marks = lines.where(is_header | ~continues_quoted_field(text)).select(
-        "block",
-        "line_no",
-        *named(opens=~is_header & opens_quoted_field(text), closes=~is_header & closes_quoted_field(text)),
+    line_no, turn_no, part_no, opens, closes = map(F.col, ("line_no", "turn_no", "part_no", "opens", "closes"))
+    counted = marks.with_running_totals(turn_no=F.col("is_turn").cast("int"), part_no=(~F.col("is_whole")).cast("int"))
+    placed = counted.with_running_maxima(
+        certain_opening=F.when(F.col("is_turn"), F.when(~opens, turn_no + 1).when(~closes, turn_no)),
+        run_start=F.when(F.col("is_unfinished") | ~F.col("is_short"), F.struct("line_no", "part_no", "is_unfinished")),
     )
-    opens, closes, mark_no = F.col("opens"), F.col("closes"), F.col("mark_no")
-    turns = (
-        BlockedSequence(checkpointed(marks), [F.col("line_no")])
-        .with_running_total("mark_no", F.lit(1))
-        .with_running_max("certain_opening", F.when(~opens, mark_no + 1).when(~closes, mark_no))
-    )
-    opening_mark = mark_no - F.pmod(mark_no - F.col("certain_opening"), F.lit(2))
-    pairs = summarize(turns.rows.where(opens | closes), opening_mark, first=F.min("line_no"), last=F.max("line_no"))
-    return pairs.where(F.col("first") < F.col("last")).select("first", "last")
+
+    # Each line is grouped twice: with its partner in turn, and with the unfinished line that it follows without a gap.
+    pair = F.when(opens | closes, turn_no - F.pmod(turn_no - F.col("certain_opening"), F.lit(2)))
+    start = F.col("run_start")
+    run = F.when(start["is_unfinished"] & (line_no - start["line_no"] == part_no - start["part_no"]), start["line_no"])
+    grouped = placed.rows.select("*", F.stack(F.lit(2), F.lit(False), pair, F.lit(True), run).alias("is_run", "group"))
+
+    is_run, length = F.col("is_run"), F.max(line_no) - F.min(line_no) + 1
+    whole_lines = length - (F.max(part_no) - F.min(part_no) + 1)
+    like_records = F.when(is_run, F.count_if("has_most_fields") - 2).otherwise(whole_lines)
+    kind = first_match({"stray": 2 * like_records > length, "broken": is_run, "nesting": whole_lines > 0}, "sound")
+    described = {"first": F.min(line_no), "last": F.max(line_no), "kind": kind}
+    spans = summarize(grouped.where(F.col("group").isNotNull()), is_run, "group", **described)
+    spans = checkpointed(spans.where(F.col("first") < F.col("last")).select(*described, is_run))
+
+    quoted = _lines_of(spans.where(~is_run & (F.col("kind") != "stray"))).select(line_no.alias("first"))
+    return spans.where(~is_run).union(spans.where(is_run).join(quoted, "first", "anti"))
+
+
+def _lines_of(spans: DataFrame) -> DataFrame:
+    return spans.select("first", F.explode(F.sequence("first", "last")).alias("line_no"))

@@ -84,6 +84,35 @@ def test_a_broken_record_takes_no_other_with_it(opened):
     assert rejected == {**dict.fromkeys([2, 6, 7, 9, 14], "broken_quoting"), 13: "surplus_fields"}
 
 
+def test_a_broken_record_of_several_lines_is_rejected_as_one(opened, tiny_splits, caplog):
+    broken = [
+        'b,o,5,t,"first line\nslow, very slow, 1\nthe "end" of it",2018-01-01,2018-01-02',
+        'b,o,5,t,"the "first" line\n\nslow, very slow, 1\nits end",2018-01-01,2018-01-02',
+        'b,o,5,t,"first line\nthe "middle" of it\nslow, very slow, 1\nits end",2018-01-01,2018-01-02',
+        'b,o,5,t,"first line\nslow, very slow, 1',
+    ]
+    records = [f'{broken[i % 4]}\nwhole{i},o,4,,"ok",,\nlong{i},o,4,,"two\nlines",,\nshort{i},o,3' for i in range(24)]
+    file = opened(schemas.ORDER_REVIEWS, header(schemas.ORDER_REVIEWS), *records)
+    loaded = sorted(row.review_id for row in clean_file(file).collect())
+    assert loaded == sorted(f"{kind}{i}" for kind in ("whole", "long", "short") for i in range(24))
+    assert rejected_records([file]).count() == 24 and "from line 2: 24 records with broken quoting" in caplog.text
+
+
+def test_stray_quotes_swallow_no_records_and_quoted_lines_become_none(opened, configure, lake, caplog):
+    configure({"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "0"})
+    good = [f"s{i},1,town,aa" for i in range(5_000)]
+    nesting = 'nest,1,"a town\ninner,1,town,aa\nby the sea",aa'
+    file = opened(schemas.SELLERS, header(schemas.SELLERS), 'first,1,"cut off', *good, 'last,1,town 5",aa', nesting)
+    assert ingest.load_file(file, lake.raw) == ingest.TableLoad("raw_sellers", 5_003, 2, 0, 5_001, 4)
+    assert lake.raw.read("raw_sellers").where("seller_id = 'nest'").first().seller_city == nesting.split('"')[1]
+    assert "from line 2: 1 opening quotes" in caplog.text and "from line 5004: 1 records have quoted" in caplog.text
+
+
+def test_a_truncated_record_does_not_swallow_a_file_of_short_ones(opened):
+    short = [f"s{i},1,town" for i in range(50)]
+    assert clean_file(opened(schemas.SELLERS, header(schemas.SELLERS), 'first,1,"cut off', *short)).count() == 50
+
+
 def test_the_first_reading_is_found_across_parts_and_splits(spark, tmp_path, tiny_splits):
     for part in range(3):
         readings = [f"{(part * 100 + line) // 7},{part * 100 + line},0,town,aa" for line in range(100)]

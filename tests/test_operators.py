@@ -41,7 +41,7 @@ def test_running_values_carry_across_blocks(spark, chance):
     values = [chance.randint(-50, 50) for _ in range(200)]
     sequence = BlockedSequence.of(spark.createDataFrame(enumerate(values), "i int, v int"), F.col("i"))
     assert sequence.rows.select("block").distinct().count() > 4
-    rows = sequence.with_running_total("total", F.col("v")).with_running_max("most", F.col("v")).rows
+    rows = sequence.with_running_totals(total=F.col("v")).with_running_maxima(most=F.col("v")).rows
     expected = zip(range(200), accumulate(values), accumulate(values, max))
     assert_same_rows(rows.select("i", "total", "most").collect(), expected)
 
