@@ -1,15 +1,13 @@
 """What poor reviews complain about, in whatever language they are written."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.functions.numbers import mean, ratio
 from marketmill.functions.rules import arrived_late, is_poor_review
+from marketmill.learning.topics import fit_topics, term_of
 from marketmill.operators.filters import with_values
-from marketmill.operators.grouping import summarize
+from marketmill.operators.grouping import summarize, top_per_key
 from marketmill.operators.joins import splittable_join
 from marketmill.session import checkpointed
 
@@ -17,15 +15,14 @@ from marketmill.session import checkpointed
 MIN_REVIEWS_PER_WORD = 3
 MIN_WORD_LIFT = 2
 
-# The number of words in the topic model, which every task holds in memory.
-VOCABULARY_SIZE = 20_000
-
 WORDS_SHOWN = 8
 
 
-def complaint_topics(reviews: DataFrame, orders: DataFrame, topics: int = 5, seed: int = 7) -> DataFrame:
+def complaint_topics(reviews: DataFrame, orders: DataFrame, topics: int = 5) -> DataFrame:
     """One row per topic of the poor reviews that have text, and a null topic for those without a complaint word.
 
+    There are at most `topics`, and no two are nearly the same.
+
     `late_share` is the share of a topic's reviews whose order came late, of those whose outcome is known.
     `late_lift` compares it with that of all these reviews: well above 1, the topic is about late delivery.
     """
@@ -36,8 +33,9 @@ def complaint_topics(reviews: DataFrame, orders: DataFrame, topics: int = 5, see
         .select("review_id", "order_id", "review_score", words.alias("words"))
         .where(F.size("words") > 0)
         .distinct()
+        .withColumn("review", F.monotonically_increasing_id())
     )
-    labeled = _with_topic(written.where(is_poor_review()), _complaint_words(written), topics, seed)
+    labeled = _with_topic(written.where(is_poor_review()), _complaint_words(written), topics)
     outcomes = summarize(orders, "order_id", was_late=F.bool_or(arrived_late()))
 
     late, known, all_topics = F.count_if("was_late"), F.count("was_late"), Window.partitionBy()
@@ -55,30 +53,25 @@ def complaint_topics(reviews: DataFrame, orders: DataFrame, topics: int = 5, see
     )
 
 
-def _complaint_words(written: DataFrame) -> list[str]:
-    """The words typical of poor reviews. Contrasting them with other reviews needs no list of stop words."""
+def _complaint_words(written: DataFrame) -> DataFrame:
+    """Each `word` typical of poor reviews. Contrasting them with other reviews needs no list of stop words."""
     counts = {"poor": F.count_if(is_poor_review()), "other": F.count_if(~is_poor_review())}
     reviews = summarize(written, **counts).first()
     words = summarize(written.withColumn("word", F.explode("words")), "word", **counts)
     typical = F.col("poor") * float(reviews.other) >= F.col("other") * float(reviews.poor * MIN_WORD_LIFT)
-    chosen = words.where(typical & (F.col("poor") >= MIN_REVIEWS_PER_WORD)).orderBy(F.desc("poor"), "word")
-    return [row.word for row in chosen.take(VOCABULARY_SIZE)]
+    return words.where(typical & (F.col("poor") >= MIN_REVIEWS_PER_WORD)).select("word")
 
 
-def _with_topic(poor: DataFrame, vocabulary: list[str], topics: int, seed: int) -> DataFrame:
-    """Fit latent Dirichlet allocation, and give each review its main `topic` and that topic's `top_words`."""
-    if not vocabulary:
-        return poor.withColumns({"topic": F.lit(None).cast("int"), "top_words": F.lit(None).cast("string")})
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(poor)
-    model = LDA(k=topics, seed=seed, maxIter=15, subsamplingRate=1.0, learningOffset=1.0).fit(vectors)
-    descriptions = [
-        " ".join(vocabulary[index] for index in row.termIndices)
-        for row in sorted(model.describeTopics(WORDS_SHOWN).collect())
-    ]
-    weights, strongest = F.col("weights"), F.array_max("weights")
-    return (
-        model.transform(vectors)
-        .withColumn("weights", vector_to_array(F.col("topicDistribution")))
-        .withColumn("topic", F.when(strongest > 0, F.array_position(weights, strongest) - 1).cast("int"))
-        .withColumn("top_words", F.get(F.lit(descriptions), "topic"))
+def _with_topic(poor: DataFrame, vocabulary: DataFrame, topics: int) -> DataFrame:
+    """Give each review that has a word of the vocabulary its `topic`, and that topic's `top_words`."""
+    used = splittable_join(poor.select("review", F.explode("words").alias("word")), vocabulary, "word", "semi")
+    complaints = checkpointed(
+        summarize(used, "review", words=F.collect_list("word"), terms=F.collect_set(term_of(F.col("word"))))
     )
+    assigned = complaints.withColumn("topic", fit_topics(complaints, topics))
+
+    counts = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    shown = top_per_key(counts, "topic", [F.desc("count"), "word"], WORDS_SHOWN, "position")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))
+    names = summarize(shown, "topic", top_words=F.array_join(in_order["word"], " "))
+    return poor.join(assigned.select("review", "topic").join(F.broadcast(names), "topic"), "review", "left")

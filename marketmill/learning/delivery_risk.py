@@ -14,14 +14,11 @@ from marketmill.operators.grouping import summarize
 from marketmill.operators.joins import splittable_join
 from marketmill.session import checkpointed
 
-FEATURES = ("promised_days", "log_items", "log_freight", "out_of_state", "seller_risk", "state_risk", "month_risk")
+FEATURES = ("log_promised_days", "log_items", "log_freight", "out_of_state", "seller_risk", "state_risk", "month_risk")
 
 # A seller's, state's or month's own late rate counts as much as the overall rate once it has this many orders.
 PRIOR_ORDERS = 10
 
-# A promise further out than this is a typing error, and mustn't set the scale of the feature.
-LONGEST_PROMISE_DAYS = 120
-
 
 def late_delivery_risk(
     orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame, cutoff: date
@@ -61,7 +58,8 @@ def _orders_around(orders: DataFrame, customers: DataFrame, cutoff: date) -> Dat
         label=F.when(~F.bool_or(scored), F.bool_or(arrived_late()).cast("int")),
         customer_id=header["customer_id"],
         month=F.month(header["bought"]),
-        promised_days=F.when(promised_days.between(0, LONGEST_PROMISE_DAYS), promised_days),
+        # On this scale, a promise that was mistyped by years neither is lost nor drowns out the others.
+        log_promised_days=F.signum(promised_days) * F.log1p(F.abs(promised_days)),
     )
     return splittable_join(outcomes, summarize(customers, "customer_id", state=F.min("customer_state")), "customer_id")
 

@@ -21,8 +21,8 @@ from marketmill.session import checkpointed
 # A category's drift is taken at half its measured size once it has sold this many items.
 DRIFT_PRIOR_ITEMS = 5_000
 
-# The most that a season may multiply or divide a month's revenue by.
-STRONGEST_SEASON = 3.0
+# A season is figured as if this share of an average month's revenue had also been seen, and exactly on the trend.
+SEASON_PRIOR_MONTHS = 0.25
 
 
 def category_revenue_forecast(star: Star, first_month: date, months: int = 3) -> DataFrame:
@@ -69,7 +69,7 @@ def _market_forecast(market: Mapping[int, float], horizon: Sequence[int]) -> lis
 
     def season(month: int) -> float:
         alike = months % 12 == month % 12
-        expected = trend(months[alike]).sum()
-        return np.clip(totals[alike].sum() / expected, 1 / STRONGEST_SEASON, STRONGEST_SEASON) if expected > 0 else 1
+        expected, prior = trend(months[alike]).clip(0).sum(), SEASON_PRIOR_MONTHS * totals.mean()
+        return (totals[alike].sum() + prior) / (expected + prior)
 
     return [max(float(trend(month) * season(month)), 0.0) for month in horizon]

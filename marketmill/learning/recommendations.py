@@ -19,10 +19,6 @@ from marketmill.session import checkpointed
 # A rule's confidence is figured as if this many more buyers of its product had bought nothing else.
 PRIOR_BUYERS = 5
 
-# Below this confidence, a rule says no more than popularity does. A product's confidences add up to at
-# most 2, so none has more than 200 rules.
-MIN_CONFIDENCE = 0.01
-
 # What a product's share of all purchases weighs against the confidence of a rule.
 POPULARITY_WEIGHT = 30
 
@@ -32,28 +28,28 @@ _RANKS_PER_ROW = 1_000
 def product_recommendations(fact: DataFrame, cutoff: date, length: int = 10) -> DataFrame:
     """For each customer who bought before `cutoff`, the `length` best products that they hadn't bought by then.
 
-    A product scores its popularity plus the confidence of each rule that leads to it from one of the
-    customer's purchases.
+    A product scores its popularity plus the confidence of the strongest rule that leads to it from one of the
+    customer's purchases; ties go to the lower key. Each purchase thus ranks products, and so does popularity alone.
+    What comes after `length` new products in a ranking can't make the list through it, so only the top of each is read.
     """
     history = _first_purchases(fact, cutoff)
     owned = history.rows.select("customer_key", "product_key")
-    products = BlockedSequence.of(
-        summarize(owned, "product_key", buyers=F.count("*")), -F.col("buyers"), F.col("product_key")
-    )
-    suggested = splittable_join(owned.toDF("customer_key", "bought"), _rules(history, products.rows), "bought", "inner")
-    evidence = (
-        suggested.drop("bought")
-        .unionByName(_best_sellers(owned, products, length), allowMissingColumns=True)
-        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-    )
-    popularity = F.max("buyers") * (POPULARITY_WEIGHT / max(owned.count(), 1))
-    candidates = summarize(
-        evidence,
-        "customer_key",
-        "product_key",
-        score=or_zero(F.sum("confidence")) + popularity,
-        is_new=F.count("is_owned") == 0,
-    )
+    popularity = F.count("*") * (POPULARITY_WEIGHT / max(owned.count(), 1))
+    products = checkpointed(summarize(owned, "product_key", buyers=F.count("*"), popularity=popularity))
+
+    # The rankings lie end to end. That by popularity alone belongs to no bought product, and comes first.
+    entries = _rules(history, products).union(products.select(F.lit(None), "product_key", "popularity"))
+    in_order = BlockedSequence.of(entries, F.col("bought"), -F.col("score"), F.col("product_key"))
+    rankings = checkpointed(in_order.with_running_totals(rank=F.lit(1)).rows.drop("block"))
+    extents = summarize(with_values(rankings, "bought"), "bought", first=F.min("rank"), last=F.max("rank"))
+    by_purchase = splittable_join(owned.toDF("customer_key", "bought"), extents, "bought", "inner").drop("bought")
+
+    depths = summarize(owned, "customer_key", depth=F.count("*") + length)
+    by_popularity = depths.withColumns({"first": F.lit(1), "last": F.lit(products.count())})
+    stretches = splittable_join(by_purchase, depths, "customer_key", "inner").unionByName(by_popularity)
+    suggested = splittable_join(_top_ranks(stretches), rankings, "rank", "inner")
+    evidence = suggested.unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+    candidates = summarize(evidence, *owned.columns, score=F.max("score"), is_new=F.count("is_owned") == 0)
     best = top_per_key(candidates.where("is_new"), "customer_key", [F.desc("score"), "product_key"], length, "position")
     return best.select("customer_key", F.col("position").alias("list_position"), "product_key")
 
@@ -67,7 +63,7 @@ def _first_purchases(fact: DataFrame, cutoff: date) -> BlockedSequence:
 
 
 def _rules(history: BlockedSequence, products: DataFrame) -> DataFrame:
-    """The `confidence` that who `bought` a product buys `product_key`, which has `buyers`, just before or after."""
+    """For who `bought` a product, the `score` of each `product_key` that some bought just before or after it."""
     this, last = F.col("product_key"), F.col("previous.product_key")
     steps = (
         history.with_previous("previous", "customer_key", "product_key")
@@ -75,23 +71,19 @@ def _rules(history: BlockedSequence, products: DataFrame) -> DataFrame:
         .select(F.stack(F.lit(2), last, this, this, last).alias("bought", "product_key"))
     )
     links = summarize(steps, "bought", "product_key", steps=F.count("*"))
-    sources = products.select(F.col("product_key").alias("bought"), "buyers")
-    # As a decimal, its sums don't depend on the order of the rows.
-    confidence = (F.col("steps") / (F.col("buyers") + PRIOR_BUYERS)).cast("decimal(7,6)")
-    rules = splittable_join(links, sources, "bought", "inner").where(confidence >= MIN_CONFIDENCE)
-    rules = rules.select("bought", "product_key", confidence.alias("confidence"))
-    return checkpointed(splittable_join(rules, products.select("product_key", "buyers"), "product_key", "inner"))
+    links = splittable_join(links, products.select(this.alias("bought"), "buyers"), "bought", "inner")
+    links = splittable_join(links, products.select("product_key", "popularity"), "product_key", "inner")
+    confidence = F.col("steps") / (F.col("buyers") + PRIOR_BUYERS)
+    return links.select("bought", "product_key", (confidence + F.col("popularity")).alias("score"))
 
 
-def _best_sellers(owned: DataFrame, products: BlockedSequence, length: int) -> DataFrame:
-    """For each customer, so many of the products with the most `buyers` that `length` must be new to them."""
+def _top_ranks(stretches: DataFrame) -> DataFrame:
+    """For each customer's stretch of ranks from `first` to `last`, the `depth` best."""
     # Ranks are listed in runs, so that a customer who bought much of the catalog is spread over many tasks.
     runs = (
-        summarize(owned, "customer_key", depth=F.count("*") + length)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
+        stretches.withColumn("last", F.least("last", F.col("first") + F.col("depth") - 1))
+        .withColumn("start", F.explode(F.sequence("first", "last", F.lit(_RANKS_PER_ROW))))
         .repartition("customer_key", "start")
     )
-    run = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, "depth"))
-    ranks = runs.select("customer_key", F.explode(run).alias("rank"))
-    ranking = products.with_running_total("rank", F.lit(1)).rows
-    return splittable_join(ranks, ranking, "rank", "inner").select("customer_key", "product_key", "buyers")
+    run = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, "last"))
+    return runs.select("customer_key", F.explode(run).alias("rank"))

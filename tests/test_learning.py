@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
-from itertools import islice
+from itertools import combinations, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -199,6 +199,26 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, large_dir):
     assert hits > 1.3 * baseline_hits
 
 
+def test_reading_only_the_top_of_each_ranking_changes_no_recommendation(spark):
+    chance = random.Random(6)
+    baskets = {f"c{i}": list(dict.fromkeys(f"p{int(60 ** chance.random())}" for _ in range(i % 7))) for i in range(400)}
+    buyers = Counter(product for basket in baskets.values() for product in basket)
+    steps = Counter(step for basket in baskets.values() for way in (basket, basket[::-1]) for step in pairwise(way))
+
+    def score(basket: list[str], product: str) -> float:
+        rule = max(steps[bought, product] / (buyers[bought] + recommendations.PRIOR_BUYERS) for bought in basket)
+        return rule + buyers[product] * (recommendations.POPULARITY_WEIGHT / buyers.total())
+
+    expected, purchases = [], []
+    for customer, basket in baskets.items():
+        ranked = sorted(buyers.keys() - set(basket) if basket else [], key=lambda p: (-score(basket, p), p))
+        expected += [(customer, position, product) for position, product in enumerate(ranked[:10], 1)]
+        purchases += [(customer, product, datetime(2018, 1, 1), item) for item, product in enumerate(basket)]
+    columns = "customer_key string, product_key string, order_purchase_timestamp timestamp_ntz, order_item_id long"
+    lists = recommendations.product_recommendations(spark.createDataFrame(purchases, columns), CUTOFF.date())
+    assert sorted(lists.collect()) == sorted(expected)
+
+
 def test_two_customers_who_share_a_whole_catalog_cost_no_more_than_their_purchases(spark):
     fact = spark.range(60_001).selectExpr(
         "string(id div 30000) AS customer_key",
@@ -232,3 +252,23 @@ def test_planted_complaints_are_found_and_tied_to_late_delivery(spark, tmp_path)
     assert (late.reviews, late.late_share, late.late_lift, punctual.reviews, punctual.late_share) == (60, 1, 2, 60, 0)
     assert set(late.top_words.split()[:4]) == set(kinds[0][2])
     assert set(punctual.top_words.split()[:4]) == set(kinds[1][2])
+
+
+def test_every_review_with_one_of_very_many_complaint_words_gets_a_topic(spark, tidy):
+    reviews = spark.range(76_000).selectExpr(
+        "string(id) AS review_id",
+        "'o1' AS order_id",
+        "if(id < 75000, 1, 5) AS review_score",
+        "'produto' AS review_comment_title",
+        "translate(string(id div 3), '0123456789', 'abcdefghij') AS review_comment_message",
+    )
+    found = complaints.complaint_topics(reviews, tidy.orders).collect()
+    assert sum(row.reviews for row in found if row.topic is not None) == 75_000
+
+
+def test_topics_differ_from_each_other_and_not_with_the_partitioning(spark, large_dir, configure):
+    found = sorted(queries.review_complaint_topics(spark, large_dir).collect(), key=str)
+    names = [set(row.top_words.split()) for row in found if row.top_words]
+    assert len(names) > 1 and all(2 * len(one & other) < len(one) for one, other in combinations(names, 2))
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert sorted(queries.review_complaint_topics(spark, large_dir).collect(), key=str) == found
