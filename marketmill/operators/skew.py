@@ -11,38 +11,28 @@ from marketmill.operators.filters import with_values
 # For each hot key, the number of tasks to spread its rows over.
 HotKeys = Mapping[object, int]
 
-# Shares are estimated from about this many bytes of keys. A key must be seen this often to count as hot.
-ESTIMATE_BYTES = 2 * 2**20
+# Shares are estimated from about this many keys for each shuffle partition. A key must be seen this often to be hot.
+SIGHTINGS_A_PARTITION = 2_000
 MIN_SIGHTINGS = 20
 
-# Keys past the hottest hundred hold under 1% each, and are left to adaptive execution.
-MAX_HOT_KEYS = 100
-
-# Spark takes a table without statistics, such as one in a SQL database, to be larger than this.
-_UNKNOWN_SIZE = 2**55
-
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """The keys that alone have more rows than an average shuffle partition.
+    """The keys that alone have more rows than an average shuffle partition; so they are fewer than the partitions.
 
     Adaptive execution judges skew by compressed size, and so can overlook a great many copies of one row. This
     counts rows instead, in one scan of the key column. The estimate only steers where rows go, never a result.
-    A table is scanned only if its size is known and too large to broadcast.
+    A table that is known to be small enough to broadcast isn't scanned.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    keys = with_values(rows, key).select(key)
-    size = int(keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if not max(settings.autoBroadcastJoinThreshold(), 0) < size < _UNKNOWN_SIZE:
+    keys, partitions = with_values(rows, key).select(key), settings.numShufflePartitions()
+    if int(keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= settings.autoBroadcastJoinThreshold():
         return {}
 
-    seen = keys.sample(min(ESTIMATE_BYTES / size, 1.0), seed=0).rollup(key).count()
-    sightings = dict(seen.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    per_partition = sightings.pop(None, 0) / settings.numShufflePartitions()
-    return {
-        value: 2 * math.ceil(count / per_partition)
-        for value, count in sightings.items()
-        if count > max(per_partition, MIN_SIGHTINGS)
-    }
+    per_partition = max(rows.count() / partitions, 1)
+    sightings = min(per_partition, SIGHTINGS_A_PARTITION)
+    seen = keys.sample(sightings / per_partition, seed=0).groupBy(key).count()
+    hot = seen.where(F.col("count") > max(sightings, MIN_SIGHTINGS)).collect()
+    return {value: 2 * math.ceil(count / sightings) for value, count in hot}
 
 
 def salted(rows: DataFrame, lookup: DataFrame, key: str, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from marketmill.functions.rules import customer_segment, seller_tier
 from marketmill.functions.text import surrogate_key
 from marketmill.operators.grouping import summarize
 from marketmill.operators.joins import salted_join, splittable_join
-from marketmill.operators.skew import HotKeys
+from marketmill.operators.skew import HotKeys, salted
 from marketmill.warehouse.silver import PRODUCT_ATTRIBUTES, review_totals
 
 
@@ -105,8 +105,12 @@ def dim_products(translated_products: DataFrame, items: DataFrame) -> DataFrame:
 
 def seller_metrics(items: DataFrame, reviews: DataFrame, hot_orders: HotKeys | None = None) -> DataFrame:
     """Sales and rating per seller. An order's score counts once for each of the seller's items in it."""
+    # Salted before they are totalled, the reviews have one row per join key, so Spark drops the join where unused.
+    salt = ["_salt"] if hot_orders else []
+    if hot_orders:
+        items, reviews = salted(items, reviews, "order_id", hot_orders, *salt)
     return summarize(
-        salted_join(items, review_totals(reviews), "order_id", "left", hot_orders),
+        splittable_join(items, review_totals(reviews, *salt), ["order_id", *salt]),
         "seller_id",
         total_orders=F.count_distinct("order_id"),
         total_items_sold=F.count("*"),

@@ -75,10 +75,10 @@ def _type_of_largest_payment() -> Column:
     return F.min_by(kind, F.struct(-value, position.isNull(), position, kind.isNull(), kind))
 
 
-def review_totals(reviews: DataFrame) -> DataFrame:
+def review_totals(reviews: DataFrame, *also_by: str) -> DataFrame:
     """Per order: its mean score, and its number of reviews with or without a score."""
     return summarize(
-        reviews, "order_id", avg_review_score=rounded_mean("review_score", SCORE), review_count=F.count("*")
+        reviews, "order_id", *also_by, avg_review_score=rounded_mean("review_score", SCORE), review_count=F.count("*")
     )
 
 
@@ -99,7 +99,7 @@ def products_translated(products: DataFrame, translation: DataFrame) -> DataFram
     original = F.col("product_category_name")
     # The lookup is a short hand-kept list. A name entered twice in it must not double its products.
     english = "product_category_name_english"
-    names = translation.coalesce(1).groupBy("product_category_name").agg(F.min(english).alias(english))
+    names = translation.groupBy("product_category_name").agg(F.min(english).alias(english))
     return products.join(names, "product_category_name", "left").select(
         "product_id",
         original.alias("product_category_portuguese"),

@@ -1,4 +1,7 @@
-"""Every query that SQL can state returns what its statement does in DuckDB: same columns, types and rows."""
+"""Every query that SQL can state returns what its statement does in DuckDB: same columns, types and rows.
+
+Each is given only the tables that it may need, also where a hot order makes its joins shuffled and salted.
+"""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -9,19 +12,29 @@ import pytest
 from marketmill import specifications
 from marketmill.cli import QUERIES
 from tests.comparison import STATEMENTS, assert_as_specified, assert_same_rows
+from tests.needed_tables import NEEDED_TABLES
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def verify(spark, name: str, data_dir: str) -> None:
-    result = QUERIES[name](spark, data_dir)
+def with_needed_tables_only(name: str, data_dir: str, folder: Path) -> str:
+    if name not in NEEDED_TABLES:
+        return data_dir
+    for table in Path(data_dir).iterdir():
+        if table.stem.removeprefix("raw_") in NEEDED_TABLES[name]:
+            (folder / table.name).symlink_to(table)
+    return str(folder)
+
+
+def verify(spark, name: str, data_dir: str, scratch: Path) -> None:
+    result = QUERIES[name](spark, with_needed_tables_only(name, data_dir, scratch))
     assert_as_specified(result, name, data_dir)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
 @pytest.fixture(scope="class", params=["awkward_dir", "empty_dir", "random_dir"])
-def verifications(request, spark) -> Iterator[dict[str, Future]]:
+def verifications(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
     """The selected queries, verified a few at a time: one alone leaves most cores idle on tables this small."""
     data_dir = request.getfixturevalue(request.param)
     selected = {item.callspec.params["name"] for item in request.session.items if item.cls is request.cls}
@@ -29,7 +42,7 @@ def verifications(request, spark) -> Iterator[dict[str, Future]]:
         # Joins are then shuffled and salted, as they are for large tables.
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(verify, spark, name, data_dir) for name in sorted(selected)}
+    yield {name: pool.submit(verify, spark, name, data_dir, tmp_path_factory.mktemp(name)) for name in sorted(selected)}
     pool.shutdown(cancel_futures=True)
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
