@@ -1,5 +1,6 @@
 """A partitioned Parquet table that takes keyed changes by rewriting only the partitions they touch."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +10,14 @@ from pyspark.sql.types import StructType
 from marketmill.functions.dates import month_key
 from marketmill.functions.numbers import or_zero
 from marketmill.operators.joins import splittable_join
+from marketmill.session import concurrently
 from marketmill.sources import files
 from marketmill.sources.tables import TableFolder
 
+# A table by hash has at least this many buckets, and more only where each gets this many rows.
+MIN_BUCKETS = 8
+MIN_BUCKET_ROWS = 2_000
+
 _END_OF_NOTE = "end"
 
 
@@ -20,14 +26,15 @@ class PartitionedTable:
     """A table with one writer at a time, partitioned by a non-null integer derived from each row.
 
     Overwriting partitions in place could lose their unchanged rows if the job stopped halfway. So a change
-    is first written beside the table, with a note of the partitions it replaces. Whoever writes next
-    finishes a change that is still noted.
+    is written beside the table, with a note of the partitions it replaces, and its files are then moved in.
+    Whoever writes next finishes a change that is still noted.
     """
 
     spark: SparkSession
     path: str
     partition: str
     partition_of_row: Column
+    hashed_key: str | None = None
 
     @classmethod
     def by_purchase_month(cls, folder: TableFolder, table: str) -> "PartitionedTable":
@@ -36,9 +43,9 @@ class PartitionedTable:
         return cls(folder.spark, folder.location(table), "purchase_month", month)
 
     @classmethod
-    def by_hash(cls, folder: TableFolder, table: str, key: str, buckets: int = 8) -> "PartitionedTable":
-        """A table whose changes have no place in time. More buckets make a small change cheaper."""
-        return cls(folder.spark, folder.location(table), "bucket", F.pmod(F.hash(key), F.lit(buckets)))
+    def by_hash(cls, folder: TableFolder, table: str, key: str) -> "PartitionedTable":
+        """A table whose changes have no place in time. Each `replace` sizes its buckets and notes their number."""
+        return cls(folder.spark, folder.location(table), "bucket", F.hash(key), key)
 
     def exists(self) -> bool:
         """Whether anything is stored."""
@@ -48,33 +55,42 @@ class PartitionedTable:
         """Whether the last `replace` ran to its end."""
         return files.exists(self.spark, self._pending_note)
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The stored rows, without the partition column. A known schema saves looking it up."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path).drop(self.partition)
+    def read(self, schema: StructType | None = None, between: tuple[int, int] | None = None) -> DataFrame:
+        """The rows of all partitions or a range of them, without that column. A known schema saves looking it up."""
+        rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path)
+        return (rows.where(F.col(self.partition).between(*between)) if between else rows).drop(self.partition)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table in full."""
-        self._write_all(rows.withColumn(self.partition, self.partition_of_row), self.path)
+        buckets = _buckets_for(rows.count()) if self.hashed_key else 0
+        if buckets:
+            files.write_note(self.spark, self._buckets_note, str(buckets))
+        self._write_all(self._placed(rows, buckets), self.path)
         files.write_note(self.spark, self._pending_note, "")
 
-    def upsert(self, rows: DataFrame, key: str, keys: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, key: str, keys: DataFrame | None = None, homes: DataFrame | None = None) -> None:
         """Put `rows` in place of the stored rows with their keys. Null is a key like any other.
 
-        If given, `keys` lists all keys whose stored rows go, so it can also name keys without new rows.
+        If given, `keys` lists all keys whose stored rows go, so it can also name keys without new rows. The stored
+        keys are scanned for the partitions that those lie in, unless `homes` lists them or the key's hash tells.
         The arguments are evaluated more than once. Repeating a call changes nothing.
         """
         self.finish_pending()
         if not self.exists():
             self.replace(rows)
             return
-        changed = (rows if keys is None else keys).select(F.col(key).alias("changed_key")).distinct()
+        keys = (rows if keys is None else keys).select(key)
+        changed = keys.toDF("changed_key").distinct()
         same_key = F.col(key).eqNullSafe(F.col("changed_key"))
         stored = self.spark.read.parquet(self.path)
-        incoming = rows.withColumn(self.partition, self.partition_of_row)
-
-        outgoing = splittable_join(stored, changed, same_key, "semi")
-        partitions = outgoing.select(self.partition).union(incoming.select(self.partition)).distinct()
+        buckets = int(files.read_note(self.spark, self._buckets_note) or MIN_BUCKETS) if self.hashed_key else 0
+        incoming = self._placed(rows, buckets)
+
+        if key == self.hashed_key:
+            homes = self._placed(keys, buckets)
+        elif homes is None:
+            homes = splittable_join(stored, changed, same_key, "semi")
+        partitions = homes.select(self.partition).union(incoming.select(self.partition)).distinct()
         touched = sorted(row[0] for row in partitions.collect())
         if not touched:
             return
@@ -85,14 +101,17 @@ class PartitionedTable:
 
     def finish_pending(self) -> None:
         """Apply the noted change, if there is one. Call this before deriving a change from stored rows."""
-        note = files.read_note(self.spark, self._pending_note).split()
-        if note[-1:] != [_END_OF_NOTE]:
+        *values, last = files.read_note(self.spark, self._pending_note).split(" ")
+        if last != _END_OF_NOTE:
             return
-        pending = self.spark.read.parquet(self._pending_rows)
-        self._write(pending, self.path, overwrite="dynamic")
-        # A dynamic overwrite skips the partitions that lost their last row.
-        for emptied in set(note[:-1]) - self._partitions_at(self._pending_rows):
-            self._write_empty_partition(pending, self.path, emptied)
+        # Once files are being moved in, clearing their partitions again would lose them.
+        cleared = f"{self._pending_rows}/_cleared"
+        if not files.exists(self.spark, cleared):
+            like = self.spark.read.parquet(self._pending_rows)
+            concurrently(self.spark, lambda value: self._write_empty_partition(like, self.path, value), values)
+            files.write_note(self.spark, cleared, "")
+        for folder in (f"{self.partition}={value}" for value in values):
+            files.move_files(self.spark, f"{self._pending_rows}/{folder}", f"{self.path}/{folder}")
         files.write_note(self.spark, self._pending_note, "")
 
     @property
@@ -103,20 +122,30 @@ class PartitionedTable:
     def _pending_note(self) -> str:
         return f"{self.path}/_pending/partitions.txt"
 
+    @property
+    def _buckets_note(self) -> str:
+        return f"{self.path}.buckets"
+
+    def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        number = F.pmod(self.partition_of_row, F.lit(buckets)) if buckets else self.partition_of_row
+        return rows.withColumn(self.partition, number)
+
     def _partitions_at(self, path: str) -> set[str]:
         prefix = f"{self.partition}="
         return {name.removeprefix(prefix) for name in files.list_names(self.spark, path) if name.startswith(prefix)}
 
     def _write_all(self, rows: DataFrame, path: str) -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        self._write(rows.hint("rebalance", self.partition), path, overwrite="static")
+        writer = rows.hint("rebalance", self.partition).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").partitionBy(self.partition).parquet(path)
         if not self._partitions_at(path):
             self._write_empty_partition(rows, path, "0")
 
-    def _write(self, rows: DataFrame, path: str, overwrite: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        writer.partitionBy(self.partition).parquet(path)
-
     def _write_empty_partition(self, like: DataFrame, path: str, value: str) -> None:
         """Leave a file that has the table's schema and no rows."""
         like.drop(self.partition).limit(0).write.mode("overwrite").parquet(f"{path}/{self.partition}={value}")
+
+
+def _buckets_for(rows: int) -> int:
+    """Both the number of buckets and their size grow with the root of the table."""
+    return max(min(rows // MIN_BUCKET_ROWS, math.isqrt(rows) // 2), MIN_BUCKETS)

@@ -15,6 +15,11 @@ from marketmill.sources.schemas import TABLE_SCHEMAS
 
 _SUFFIX = ".parquet"
 
+# Streams look up single orders, whose random ids no minimum and maximum can rule out.
+_WRITE_OPTIONS = {
+    "raw_orders": {"parquet.bloom.filter.enabled#order_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+}
+
 
 class TableSource(Protocol):
     """Anything that gives tables by name: a `TableFolder`, a `CatalogDatabase` or a SQL `DatabaseSchema`."""
@@ -89,7 +94,7 @@ class TableFolder:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full, and return it as read back from storage."""
-        rows.write.mode("overwrite").parquet(self.location(table))
+        rows.write.mode("overwrite").options(**_WRITE_OPTIONS.get(table, {})).parquet(self.location(table))
         return self.spark.read.schema(rows.schema).parquet(self.location(table))
 
 
@@ -103,6 +108,8 @@ class Lake:
         self.bronze = self._layer("bronze")
         self.silver = self._layer("silver")
         self.gold = self._layer("gold")
+        self.checked = self._layer("checked")
+        self.quarantine = self._layer("quarantine")
         self.reports = self._layer("reports")
         self.dashboard = self._layer("dashboard")
         self.live = self._layer("live")

@@ -23,6 +23,9 @@ DAILY_SALES_COLUMNS = (
     "total_revenue decimal(20,2), total_freight decimal(20,2)"
 )
 
+# A batch with at most this many orders names them to the scan, whose Bloom filters then skip most row groups.
+MAX_NAMED_ORDERS = 500
+
 
 def ingest_order_items(export_records: DataFrame, destination: Destination) -> LiveTable:
     """Append arriving item records to a bronze table, by the same cleaning rules as the batch ingest."""
@@ -31,7 +34,7 @@ def ingest_order_items(export_records: DataFrame, destination: Destination) -> L
     return start_appending(bronze.order_items(first_arrivals), destination)
 
 
-def seller_tiers(raw_items: DataFrame, destination: Destination, buckets: int = 8) -> LiveTable:
+def seller_tiers(raw_items: DataFrame, destination: Destination) -> LiveTable:
     """Keep each seller's revenue and tier current. A batch rewrites only the buckets of sellers that sold."""
     revenue = or_zero(money_total("price"))
     sellers = summarize(
@@ -42,7 +45,7 @@ def seller_tiers(raw_items: DataFrame, destination: Destination, buckets: int =
         avg_item_price=or_zero(rounded_mean("price", MONEY), MONEY),
         seller_tier=seller_tier(revenue),
     )
-    table = PartitionedTable.by_hash(destination.folder, destination.table, "seller_id", buckets)
+    table = PartitionedTable.by_hash(destination.folder, destination.table, "seller_id")
     return start_updating(sellers, lambda changed, _: table.upsert(changed, "seller_id"), destination, sellers.schema)
 
 
@@ -75,6 +78,9 @@ def _sales_per_day(events: DataFrame, orders: DataFrame) -> DataFrame:
         revenue=F.sum("price"),
         freight=F.sum("freight_value"),
     )
+    ids = [row.order_id for row in sold.select("order_id").take(MAX_NAMED_ORDERS + 1)]
+    if len(ids) <= MAX_NAMED_ORDERS:
+        orders = orders.where(F.col("order_id").isin(ids))
     return summarize(
         splittable_join(orders, sold, "order_id", "inner"),
         F.to_date("order_purchase_timestamp").alias("order_date"),

@@ -19,11 +19,19 @@ REVIEW_SALTS = 8
 
 
 def order_tracker(updates: DataFrame, destination: Destination) -> LiveTable:
-    """Keep each order's newest status and delivery outcome. An older version that comes later is ignored."""
-    newest = latest_versions(with_delivery_metrics(updates).select(*TRACKED, "order_purchase_timestamp"))
+    """Keep each order's newest status and delivery outcome. An older version that comes later is ignored.
+
+    The stream's state remembers the months that an order has been filed under, so a batch reads no others.
+    """
     table = PartitionedTable.by_purchase_month(destination.folder, destination.table)
-    schema = newest.select(*TRACKED).schema
-    return start_updating(newest, lambda changed, _: table.upsert(changed, "order_id"), destination, schema)
+    tracked = with_delivery_metrics(updates).select(*TRACKED, "order_purchase_timestamp")
+    newest = latest_versions(tracked, months=F.collect_set(table.partition_of_row))
+
+    def upsert(changed: DataFrame, _: int) -> None:
+        homes = changed.select(F.explode("months").alias(table.partition))
+        table.upsert(changed.drop("months"), "order_id", homes=homes)
+
+    return start_updating(newest, upsert, destination, newest.select(*TRACKED).schema)
 
 
 def late_review_alerts(raw_orders: DataFrame, raw_reviews: DataFrame, destination: Destination) -> LiveTable:

@@ -1,12 +1,15 @@
 """The fourteen models, wired to their inputs."""
 
+from datetime import date, timedelta
 from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketmill.operators.skew import HotKeys, hot_keys
 from marketmill.sources.partitioned import PartitionedTable
+from marketmill.sources.schemas import ORDERS, TIME
 from marketmill.sources.tables import Lake, TableFolder, TableSource, read_if_needed
 from marketmill.warehouse import bronze, gold, silver
 from marketmill.warehouse.calendar import Calendar, date_dimension
@@ -62,6 +65,11 @@ def customer_table(lake: Lake) -> PartitionedTable:
     return PartitionedTable.by_hash(lake.gold, "gld_dim_customers", "customer_key")
 
 
+def orders_table(lake: Lake) -> PartitionedTable:
+    """The stored order headers that updates are merged into."""
+    return PartitionedTable.by_purchase_month(lake.silver, "current_orders")
+
+
 def store_gold(lake: Lake, model: str, rows: DataFrame) -> DataFrame:
     """Replace a gold table, partitioned if it takes incremental changes, and return it as read back."""
     partitioned = {FACT: fact_table, "gld_dim_customers": customer_table}
@@ -115,6 +123,11 @@ class Warehouse:
         """Store one gold model in the lake, and return it as read back."""
         return store_gold(lake, model, self.table(model))
 
+    def fact_between(self, first_day: date, last_day: date) -> DataFrame:
+        """The fact rows bought on these days and those between, selected so that the scans skip the others."""
+        bought, end = F.col("order_purchase_timestamp"), last_day + timedelta(days=1)
+        return self.fact.where((bought >= F.lit(first_day).cast(TIME)) & (bought < F.lit(end).cast(TIME)))
+
     @cached_property
     def hot_orders(self) -> HotKeys:
         """The orders with so many items that joins must salt them. Finding them scans a large table's order ids."""
@@ -180,13 +193,24 @@ class Warehouse:
 class StoredWarehouse(Warehouse):
     """A built warehouse: gold is read from the lake, and bronze and silver remain views of the raw tables.
 
-    It lists a gold table's files once. Open a new one after a build or an update.
+    Once updates have been applied, the orders are those that they were merged into, so all layers agree. A table's
+    files are listed once. Open a new warehouse after a build or an update.
     """
 
     def __init__(self, lake: Lake, raw: TableSource | None = None, calendar: Calendar = Calendar()):
         super().__init__(raw or lake.raw, lake.bronze, calendar)
         self.lake = lake
 
+    def fact_between(self, first_day: date, last_day: date) -> DataFrame:
+        first, last = (day.year * 10_000 + day.month * 100 + day.day for day in (first_day, last_day))
+        months = fact_table(self.lake).read(between=(first // 100, last // 100))
+        return months.where(F.col("date_key").between(first, last))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        merged = orders_table(self.lake)
+        return bronze.orders(merged.read() if merged.is_complete() else read_if_needed(self.raw, ORDERS.table_name))
+
     @cached_property
     def fact(self) -> DataFrame:
         return fact_table(self.lake).read()

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from marketmill.plans import build, incremental
 from marketmill.sources import files
 from marketmill.sources.partitioned import PartitionedTable
 from marketmill.sources.tables import TableFolder, literal_table
-from marketmill.warehouse.models import LOOKUP, customer_table, fact_table
+from marketmill.warehouse.models import LOOKUP, StoredWarehouse, customer_table, fact_table
 from tests import marketplaces
 from tests.comparison import assert_as_specified, assert_same_rows
 
@@ -59,24 +60,34 @@ def test_a_stop_before_the_change_is_noted_leaves_the_table_as_it_was(spark, tab
     assert_same_rows(table.read().collect(), START)
 
 
-def test_a_stop_halfway_through_the_overwrite_loses_no_unchanged_row(spark, table, monkeypatch):
-    write = PartitionedTable._write
-
-    def clear_a_partition_and_stop(self, rows, path, overwrite):
-        if path != self.path:
-            return write(self, rows, path, overwrite)
-        self._write_empty_partition(rows, path, "2")
-        raise Stopped
-
+@pytest.mark.parametrize("moved", [0, 3])
+def test_a_stop_halfway_through_the_overwrite_loses_no_unchanged_row(spark, table, monkeypatch, moved):
+    steps = iter([files.move_files] * moved + [stop])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(PartitionedTable, "_write", clear_a_partition_and_stop)
+        patch.setattr(files, "move_files", lambda *arguments: next(steps)(*arguments))
         table.upsert(rows_of(spark, CHANGE), "key")
-    assert table.read().where("key = 'b'").isEmpty()
+    assert table.read().where("key = 'b'").count() == (moved > 0) and table.read().where("key = 'a'").isEmpty()
 
     table.upsert(rows_of(spark, CHANGE), "key")
     assert_same_rows(table.read().collect(), MERGED)
 
 
+def test_a_few_changed_keys_rewrite_a_small_share_of_a_large_table_once(spark, lake):
+    table = PartitionedTable.by_hash(lake.gold, "accounts", "id")
+    table.replace(spark.range(500_000).withColumn("value", F.lit(0)))
+    before = set(Path(table.path).rglob("*.parquet"))
+    table.upsert(spark.range(30).withColumn("value", F.lit(1)), "id")
+    written = sum(pq.read_metadata(file).num_rows for file in set(Path(table.path).rglob("*.parquet")) - before)
+    assert written < 0.13 * 500_000 and table.read().agg(F.count("*"), F.sum("value")).first() == (500_000, 30)
+
+
+def test_known_homes_spare_the_other_partitions_a_scan(spark, table):
+    # A deliberately unreadable file, which any scan of its partition would fail on.
+    Path(table.path, "part=3", "unreadable.parquet").write_text("not Parquet")
+    table.upsert(rows_of(spark, [("b", 5, "new")]), "key", homes=literal_table(spark, [(2,)], "part int"))
+    assert table.read(between=(2, 2)).collect() == [("a", 2, "old")] and table.read(between=(5, 5)).count() == 1
+
+
 def test_updates_may_come_newest_first_and_again(spark, tmp_path, lake):
     data_dir = marketplaces.write(tmp_path / "tables", marketplaces.AWKWARD)
     raw = TableFolder(spark, data_dir)
@@ -104,3 +115,5 @@ def test_updates_apply_again_after_a_new_build_and_after_a_stop_between_tables(s
     incremental.apply_order_updates(rebuilt, updates)
     assert_as_specified(fact_table(lake).read(), "incremental_fact_refresh", data_dir)
     assert_as_specified(customer_table(lake).read(), "incremental_customer_refresh", data_dir)
+    silver = StoredWarehouse(lake, raw).enriched_orders.where("order_id = 'o2'")
+    assert silver.select("customer_id", "order_status").collect() == [("c4", "canceled")]
