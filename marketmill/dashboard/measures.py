@@ -1,96 +1,113 @@
 """Measures: aggregate columns over fact rows, for any grouping.
 
-They take in every order status and are unrounded. Means are over item rows, so larger orders weigh more.
+They take in every order status and are unrounded. Means are over item rows, so larger orders weigh more. Each is
+written in terms of `Totals`, so the same definition serves one grouping and a roll-up to many.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from marketmill.functions.numbers import mean, money_total, or_zero, ratio
+from marketmill.dashboard.totals import Grains, RolledUpTotals, Totals
+from marketmill.functions.numbers import MONEY_TOTAL, or_zero, ratio
 
-Measure = Callable[[], Column]
+Measure = Callable[[Totals], Column]
 
 
 def evaluate(facts: DataFrame, measures: Sequence[Measure], by: Sequence[str | Column] = ()) -> DataFrame:
     """One row per group of fact rows, with a column named after each measure."""
-    return facts.groupBy(*by).agg(*[measure().alias(measure.__name__) for measure in measures])
+    return facts.groupBy(*by).agg(*_columns(measures, Totals(facts)))
 
 
-def total_revenue() -> Column:
+def evaluate_at(facts: DataFrame, measures: Sequence[Measure], grains: Grains) -> DataFrame:
+    """The measures for each group of each named `grain`, with null in the columns that this grain doesn't use."""
+    totals = RolledUpTotals(facts, grains)
+    columns = _columns(measures, totals)
+    return totals.partial_rows().groupBy("grain", *totals.columns).agg(*columns)
+
+
+def _columns(measures: Sequence[Measure], totals: Totals) -> list[Column]:
+    return [measure(totals).alias(measure.__name__) for measure in measures]
+
+
+def total_revenue(totals: Totals) -> Column:
     """The sum of item prices."""
-    return money_total("price")
+    return totals.sum("price").cast(MONEY_TOTAL)
 
 
-def total_freight() -> Column:
+def total_freight(totals: Totals) -> Column:
     """The sum of freight charges."""
-    return money_total("freight_value")
+    return totals.sum("freight_value").cast(MONEY_TOTAL)
 
 
-def total_order_value() -> Column:
+def total_order_value(totals: Totals) -> Column:
     """Price plus freight, over the items that have both."""
-    return money_total("total_item_value")
+    return totals.sum("total_item_value").cast(MONEY_TOTAL)
 
 
-def average_order_value() -> Column:
+def average_order_value(totals: Totals) -> Column:
     """Revenue per order, without freight; 0 if there is none."""
-    return or_zero(ratio(total_revenue(), total_orders()))
+    return or_zero(ratio(total_revenue(totals), total_orders(totals)))
 
 
-def total_orders() -> Column:
+def total_orders(totals: Totals) -> Column:
     """The orders that have an item."""
-    return F.count_distinct("order_id")
+    return totals.distinct("order_id")
 
 
-def total_items_sold() -> Column:
+def total_items_sold(totals: Totals) -> Column:
     """The fact rows."""
-    return F.count("*")
+    return or_zero(totals.sum("1"))
 
 
-def total_customers() -> Column:
+def total_customers(totals: Totals) -> Column:
     """The accounts that bought an item."""
-    return F.count_distinct("customer_key")
+    return totals.distinct("customer_key")
 
 
-def average_delivery_days() -> Column:
+def average_delivery_days(totals: Totals) -> Column:
     """The mean number of days from purchase to delivery."""
-    return mean("delivery_days")
+    return totals.mean("delivery_days")
 
 
-def on_time_orders() -> Column:
+def on_time_orders(totals: Totals) -> Column:
     """The orders that arrived as promised."""
-    return _orders_where("is_delivered_on_time")
+    return totals.distinct("order_id", "is_delivered_on_time")
 
 
-def late_orders() -> Column:
+def late_orders(totals: Totals) -> Column:
     """The orders that arrived late or not at all."""
-    return _orders_where("NOT is_delivered_on_time")
+    return totals.distinct("order_id", "NOT is_delivered_on_time")
 
 
-def on_time_delivery_rate() -> Column:
+def on_time_delivery_rate(totals: Totals) -> Column:
     """The share of all orders that arrived as promised, from 0 to 1."""
-    return or_zero(ratio(on_time_orders(), total_orders()))
+    return or_zero(ratio(on_time_orders(totals), total_orders(totals)))
 
 
-def average_review_score() -> Column:
+def average_review_score(totals: Totals) -> Column:
     """The mean review score."""
-    return mean("review_score")
+    return totals.mean("review_score")
 
 
-def late_delivery_avg_review() -> Column:
+def late_delivery_avg_review(totals: Totals) -> Column:
     """The mean review score of what arrived late or not at all."""
-    return mean(F.when(~F.col("is_delivered_on_time"), F.col("review_score")))
+    return totals.mean("if(NOT is_delivered_on_time, review_score, NULL)")
 
 
-def on_time_delivery_avg_review() -> Column:
+def on_time_delivery_avg_review(totals: Totals) -> Column:
     """The mean review score of what arrived as promised."""
-    return mean(F.when(F.col("is_delivered_on_time"), F.col("review_score")))
+    return totals.mean("if(is_delivered_on_time, review_score, NULL)")
 
 
-def _orders_where(condition: str) -> Column:
-    # With FILTER, all order counts share one set of distinct ids. Each `when` would shuffle a set of its own.
-    return F.expr(f"count(DISTINCT order_id) FILTER (WHERE {condition})")
+def previous_revenue(totals: Totals) -> Column:
+    """The revenue of the same days a calendar month earlier, whether or not the date slicers show those."""
+    return totals.sum("price", months_ago=1).cast(MONEY_TOTAL)
+
+
+def revenue_mom(totals: Totals) -> Column:
+    """The change of revenue from a month earlier, as a fraction; 0 if there was none then."""
+    return or_zero(ratio(or_zero(total_revenue(totals)) - previous_revenue(totals), previous_revenue(totals)))
 
 
 STANDARD_MEASURES = (
@@ -108,4 +125,7 @@ STANDARD_MEASURES = (
     on_time_delivery_avg_review,
 )
 
-BY_NAME = {measure.__name__: measure for measure in (*STANDARD_MEASURES, on_time_orders, late_orders)}
+# The measures that need the facts of the month before as well.
+LOOKING_BACK = (previous_revenue, revenue_mom)
+
+BY_NAME = {measure.__name__: measure for measure in (*STANDARD_MEASURES, on_time_orders, late_orders, *LOOKING_BACK)}

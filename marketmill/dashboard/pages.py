@@ -1,9 +1,6 @@
-"""Page-level tables that hold the answer for every slicer setting, so a viewer only has to pick a row.
+"""Page-level tables that hold the answer for every slicer setting, so a viewer only has to pick a row."""
 
-Distinct counts don't add up across groups. Each grain is therefore counted afresh, all in one pass.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,27 +8,37 @@ from pyspark.sql import functions as F
 from marketmill.dashboard import measures as m
 from marketmill.dashboard import visuals
 from marketmill.dashboard.star import CUSTOMERS, DATES, SELLERS, Star
+from marketmill.dashboard.totals import Grains, columns_of
 from marketmill.functions.dates import year_month
 from marketmill.functions.numbers import money_total, or_zero, ratio
-from marketmill.operators.grouping import at_grains, summarize
+from marketmill.operators.grouping import at_grains, named, summarize
 from marketmill.operators.sequences import BlockedSequence
 from marketmill.session import checkpointed
 
 # The attributes that the dashboard's pages offer as slicers.
 SLICERS = ("year", "quarter", "year_month", "product_category", "customer_segment", "seller_tier", "seller_state")
 
-Grains = Mapping[str, Sequence[str]]
+# The date attribute that names the periods of each length.
+PERIODS = {"year": "year", "quarter": "year_quarter", "month": "year_month", "day": "order_date"}
 
 
 def measures_by_slicer(
     star: Star, measures: Sequence[m.Measure] = m.STANDARD_MEASURES, slicers: Sequence[str] = SLICERS
 ) -> DataFrame:
     """The measures overall, as slicer `all`, and for each value of each slicer."""
-    settings = [F.lit("all"), F.lit("all")]
-    for name in slicers:
-        settings += [F.lit(name), F.col(name).cast("string")]
-    each_setting = F.stack(F.lit(len(slicers) + 1), *settings).alias("slicer", "slicer_value")
-    return m.evaluate(star.facts(*slicers).select("*", each_setting), measures, ["slicer", "slicer_value"])
+    grains = {"all": [], **{name: [name] for name in slicers}}
+    value = F.coalesce(*[F.col(name).cast("string") for name in slicers], F.when(F.col("grain") == "all", "all"))
+    setting = named(slicer=F.col("grain"), slicer_value=value)
+    return star.measure_at(measures, grains).select(*setting, *[measure.__name__ for measure in measures])
+
+
+def measures_by_period(
+    star: Star, measures: Sequence[m.Measure], grains: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """The measures for each `period` of each of the `PERIODS` named as a `grain`, and by any other attributes."""
+    measured = star.measure_at(measures, {grain: [PERIODS[grain], *by] for grain in grains})
+    period = F.coalesce(*[F.when(F.col("grain") == grain, F.col(PERIODS[grain]).cast("string")) for grain in grains])
+    return measured.select("grain", period.alias("period"), *by, *[measure.__name__ for measure in measures])
 
 
 def revenue_month_over_month(star: Star, scopes: Grains) -> DataFrame:
@@ -40,7 +47,7 @@ def revenue_month_over_month(star: Star, scopes: Grains) -> DataFrame:
     A month without sales after one with sales shows as -1, which `lag` would skip. Date slicers choose the
     months shown, but don't hide the month before from them.
     """
-    series = _columns_of(scopes)
+    series = columns_of(scopes)
     monthly = star.unsliced(DATES).measure([m.total_revenue], [*series, "year_month"])
     next_month = year_month(F.add_months(F.to_date("year_month", "yyyy-MM"), 1))
     # Each month's revenue goes to its own row and, as the previous revenue, to the next month's.
@@ -66,7 +73,7 @@ def revenue_month_over_month(star: Star, scopes: Grains) -> DataFrame:
 def executive_kpis_by_period(star: Star) -> DataFrame:
     """The key figures overall, per year, per quarter of the year, and per quarter of each year."""
     grains = {"all": [], "year": ["year"], "quarter": ["quarter"], "year_quarter": ["year", "quarter"]}
-    return _measure_at(star, visuals.EXECUTIVE_CARDS, grains)
+    return star.measure_at(visuals.EXECUTIVE_CARDS, grains)
 
 
 def category_performance(star: Star) -> DataFrame:
@@ -75,7 +82,7 @@ def category_performance(star: Star) -> DataFrame:
     details = visuals.category_details(star)
     ranking = BlockedSequence.of(details, revenue.isNull(), -revenue, category.isNull(), category)
     position = F.col("position").cast("int")
-    return ranking.with_running_total("position", F.lit(1)).rows.select(
+    return ranking.with_running_totals(position=F.lit(1)).rows.select(
         *details.columns, position.alias("revenue_position"), (position <= visuals.TOP_CATEGORIES).alias("in_top_ten")
     )
 
@@ -102,7 +109,7 @@ def geography_summary(star: Star) -> DataFrame:
 def delivery_kpis_by_month(star: Star) -> DataFrame:
     """On-time and late orders and the delivery cards for each month, and overall as month `all`."""
     measures = [m.on_time_orders, m.late_orders, *visuals.DELIVERY_CARDS]
-    months = _measure_at(star, measures, {"all": [], "month": ["year_month"]})
+    months = star.measure_at(measures, {"all": [], "month": ["year_month"]})
     label = F.when(F.col("grain") == "all", "all").otherwise(F.col("year_month"))
     return months.withColumn("year_month", label).drop("grain")
 
@@ -121,17 +128,8 @@ def sellers_by_tier_and_state(star: Star) -> DataFrame:
     return _count_at(star.rows_of(SELLERS), grains, "sellers")
 
 
-def _columns_of(grains: Grains) -> list[str]:
-    return list(dict.fromkeys(column for columns in grains.values() for column in columns))
-
-
-def _measure_at(star: Star, measures: Sequence[m.Measure], grains: Grains) -> DataFrame:
-    columns = _columns_of(grains)
-    return m.evaluate(at_grains(star.facts(*columns), grains), measures, ["grain", *columns])
-
-
 def _count_at(rows: DataFrame, grains: Grains, name: str) -> DataFrame:
     """Row counts do add up, so the grains are rolled up from the finest one."""
-    columns = _columns_of(grains)
+    columns = columns_of(grains)
     finest = rows.groupBy(*columns).count()
     return at_grains(finest, grains).groupBy("grain", *columns).agg(F.sum("count").alias(name))

@@ -6,7 +6,7 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.dashboard import pages, rollup, visuals
-from marketmill.dashboard.measures import STANDARD_MEASURES, Measure
+from marketmill.dashboard.measures import LOOKING_BACK, STANDARD_MEASURES, Measure, total_orders, total_revenue
 from marketmill.dashboard.star import Star
 from marketmill.sources.tables import Lake
 from marketmill.warehouse.models import Warehouse
@@ -36,6 +36,22 @@ def revenue_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.revenue_month_over_month(_star(spark, data_dir), {"all": [], "category": ["product_category"]})
 
 
+def month_over_month_measure(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    measures: Sequence[Measure] = (total_orders,),
+    grains: Sequence[str] = ("year", "quarter", "month"),
+    by: Sequence[str] = ("customer_state",),
+    slicers: Mapping[str, Sequence[object]] = ESTABLISHED_SELLERS_IN_2018,
+) -> DataFrame:
+    """Revenue against that of the same period a month earlier, beside any other measures, wherever either exists."""
+    star = _star(spark, data_dir).sliced(**slicers)
+    periods = pages.measures_by_period(star, list(dict.fromkeys([*measures, total_revenue, *LOOKING_BACK])), grains, by)
+    compared = periods.withColumnRenamed("total_revenue", "revenue")
+    return compared.dropna(how="all", subset=["revenue", "previous_revenue"])
+
+
 def executive_kpis_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four key figures for each setting of the year and quarter slicers."""
     return pages.executive_kpis_by_period(_star(spark, data_dir))

@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.dashboard.measures import Measure, evaluate
+from marketmill.dashboard.measures import LOOKING_BACK, Measure, evaluate, evaluate_at
+from marketmill.dashboard.totals import Grains, columns_of
+from marketmill.functions.dates import date_key
 from marketmill.operators.joins import splittable_join
 from marketmill.warehouse.models import Warehouse
 
@@ -68,32 +71,48 @@ class Star:
 
     def measure(self, measures: Sequence[Measure], by: Sequence[str] = ()) -> DataFrame:
         """Evaluate measures by any dimension attributes or fact columns."""
-        return evaluate(self.facts(*by), measures, by)
+        return evaluate(self._facts_for(measures, by), measures, by)
+
+    def measure_at(self, measures: Sequence[Measure], grains: Grains) -> DataFrame:
+        """Evaluate measures at several named grains, each with its own attributes or fact columns."""
+        return evaluate_at(self._facts_for(measures, columns_of(grains)), measures, grains)
 
     def rows_of(self, dimension: Dimension) -> DataFrame:
         """A dimension's own rows under its slicers."""
         return self._filter(self.warehouse.table(dimension.table), self._slicers_of(dimension))
 
-    def facts(self, *attributes: str) -> DataFrame:
+    def facts(self, *attributes: str, looking_back: bool = False) -> DataFrame:
         """Each fact row that passes the slicers, once, with the attributes; null where its key is unlisted.
 
         Only the dimensions that are asked for or sliced are joined, sliced ones first so that rows drop early.
+        When looking back, a row comes once more under the date a month later, with 1 in `months_ago`.
         """
         in_dimensions = {name for dimension in DIMENSIONS for name in dimension.attributes}
         fact_slicers = [name for name in self.slicers if name not in in_dimensions]
-        rows = self._filter(self._fact_in_sliced_dates(), fact_slicers)
+        rows = self._filter(self._fact_in_sliced_dates(looking_back), fact_slicers)
         for dimension in sorted(DIMENSIONS, key=lambda dimension: not self._slicers_of(dimension)):
             wanted = [name for name in dimension.attributes if name in attributes or name in self.slicers]
             if wanted:
                 rows = self._join(rows, dimension, wanted)
         return rows
 
-    def _fact_in_sliced_dates(self) -> DataFrame:
-        """The fact, with date slicers restated as a key range that lets the scan skip other months' files."""
-        if not self._slicers_of(DATES):
+    def _facts_for(self, measures: Sequence[Measure], attributes: Sequence[str]) -> DataFrame:
+        return self.facts(*attributes, looking_back=any(measure in LOOKING_BACK for measure in measures))
+
+    def _fact_in_sliced_dates(self, looking_back: bool) -> DataFrame:
+        """The fact, with date slicers restated as a range of days that lets the scans skip other months."""
+        if not self._slicers_of(DATES) and not looking_back:
             return self.warehouse.fact
-        first, last = self.rows_of(DATES).agg(F.min(DATES.key), F.max(DATES.key)).first()
-        return self.warehouse.fact.where(F.col(DATES.key).between(F.lit(first), F.lit(last)))
+        first, last = self.rows_of(DATES).agg(F.min("order_date"), F.max("order_date")).first()
+        if first and self._slicers_of(DATES):
+            fact = self.warehouse.fact_between(first - timedelta(days=31 * looking_back), last)
+        else:
+            fact = self.warehouse.fact
+        if not looking_back:
+            return fact
+        day = F.add_months(F.col("order_purchase_timestamp").cast("date"), F.col("months_ago"))
+        twice = fact.withColumn("months_ago", F.explode(F.lit([0, 1]))).withColumn(DATES.key, date_key(day))
+        return twice.where((F.col("months_ago") == 0) | day.between(F.lit(first), F.lit(last)))
 
     def _join(self, rows: DataFrame, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
         slicers = self._slicers_of(dimension)

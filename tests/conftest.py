@@ -51,6 +51,8 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 @pytest.fixture(scope="session")
 def sample_dir() -> Callable[[str], str]:
     """The folder of generated tables at a scale, such as `sample_dir("sf0.01")`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of generated tables")
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
