@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import ModuleType
@@ -14,11 +15,11 @@ from marketmill.dashboard import measures
 from marketmill.dashboard import queries as dashboard_queries
 from marketmill.dashboard.star import Star
 from marketmill.learning import queries as learning_queries
-from marketmill.plans import build, incremental, ingest, refresh
+from marketmill.plans import build, catalog, checked_star, incremental, ingest, refresh
 from marketmill.plans import queries as plan_queries
 from marketmill.quality import queries as quality_queries
 from marketmill.reports import queries as report_queries
-from marketmill.session import build_session
+from marketmill.session import build_session, tuned
 from marketmill.sources.database import DatabaseSchema
 from marketmill.sources.exports import ExportFile, open_csv_folder, open_record_table
 from marketmill.sources.schemas import TABLE_SCHEMAS
@@ -31,8 +32,9 @@ from marketmill.warehouse.models import StoredWarehouse
 
 Arguments = argparse.Namespace
 
-# The exit status when the job ran through but an assertion about the data failed.
+# The exit statuses when the job ran through, but an assertion about the data failed or a raw table was missing.
 CHECKS_FAILED = 3
+TABLES_MISSING = 4
 
 
 def _functions_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -55,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketmill").setLevel(logging.INFO)
-    return arguments.run(SparkSession.getActiveSession() or build_session(arguments.master), arguments) or 0
+    return arguments.run(tuned(SparkSession.getActiveSession() or build_session(arguments.master)), arguments) or 0
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
@@ -69,11 +71,31 @@ def _load_database(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _build(spark: SparkSession, arguments: Arguments) -> None:
-    """Build the warehouse from the raw tables."""
+    """Build the warehouse from the raw tables, and publish its layers in the catalog."""
     lake = Lake(spark, arguments.lake)
     raw = TableFolder(spark, arguments.raw) if arguments.raw else lake.raw
-    lookup = ingest.read_lookup(spark, arguments.lookup)
-    _print(build.control_totals(build.build(raw, lookup, lake, _calendar(arguments))))
+    warehouse = build.build(raw, _lookup(spark, arguments), lake, _calendar(arguments))
+    catalog.publish_layers(warehouse, arguments.prefix)
+    _print(build.control_totals(warehouse))
+
+
+def _build_in_database(spark: SparkSession, arguments: Arguments) -> None:
+    """Build the warehouse from the raw schema of a SQL database, and replace the tables of its gold schema."""
+    raw, lake = _database(spark, arguments, "raw"), Lake(spark, arguments.lake)
+    gold = replace(raw, name=arguments.gold_schema)
+    _print(build.build_in_database(raw, gold, _lookup(spark, arguments), lake, _calendar(arguments)))
+
+
+def _publish(spark: SparkSession, arguments: Arguments) -> None:
+    """Publish a built warehouse's layers in the catalog, and list their data dictionary."""
+    catalog.publish_layers(_warehouse(spark, arguments), arguments.prefix)
+    _deliver(catalog.data_dictionary(spark, arguments.prefix), arguments)
+
+
+def _publish_checked(spark: SparkSession, arguments: Arguments) -> None:
+    """Store a copy of gold that passes all its assertions, and quarantine the other rows."""
+    warehouse = _warehouse(spark, arguments)
+    _print(checked_star.publish_checked_star(warehouse, warehouse.lake).orderBy("table_name", "outcome"))
 
 
 def _check(spark: SparkSession, arguments: Arguments) -> int:
@@ -102,11 +124,14 @@ def _copy_gold(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _refresh(spark: SparkSession, arguments: Arguments) -> int:
-    """Ingest, build, check and report in one run. Exits with status 3 if an assertion fails."""
-    lookup = ingest.read_lookup(spark, arguments.lookup)
-    outcome = refresh.refresh(_export(spark, arguments), lookup, Lake(spark, arguments.lake), _calendar(arguments))
+    """Ingest, build, check and report. Exits with status 4 if a table was never loaded, or 3 if an assertion fails."""
+    lake = Lake(spark, arguments.lake)
+    outcome = refresh.refresh(_export(spark, arguments), _lookup(spark, arguments), lake, _calendar(arguments))
+    catalog.publish_layers(StoredWarehouse(lake), arguments.prefix)
     _print(outcome.loads)
     _print(outcome.reports["category_revenue"])
+    if outcome.never_loaded:
+        return TABLES_MISSING
     return CHECKS_FAILED if outcome.quality.failed else 0
 
 
@@ -114,6 +139,7 @@ def _update(spark: SparkSession, arguments: Arguments) -> None:
     """Merge order updates into the stored orders, and recompute the fact rows and customers that they affect."""
     updates = spark.read.schema(TABLE_SCHEMAS["order_updates"]).parquet(arguments.updates)
     incremental.apply_order_updates(_warehouse(spark, arguments), updates)
+    catalog.publish_layers(_warehouse(spark, arguments), arguments.prefix)
 
 
 def _measure(spark: SparkSession, arguments: Arguments) -> None:
@@ -123,10 +149,10 @@ def _measure(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
-    """Run Spark SQL on a built warehouse. Models go by their names, and gold also by gold.<name>."""
+    """Run Spark SQL on a built warehouse. Models go by their names, with or without their layer."""
     warehouse = _warehouse(spark, arguments)
     warehouse.publish_all()
-    build.register_gold(warehouse, arguments.database)
+    catalog.publish_layers(warehouse, arguments.prefix)
     _deliver(spark.sql(arguments.statement), arguments)
 
 
@@ -153,6 +179,10 @@ def _database(spark: SparkSession, arguments: Arguments, layer: str) -> Database
     return DatabaseSchema(spark, arguments.url, arguments.schema or layer, properties, arguments.connections)
 
 
+def _lookup(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
+    return ingest.read_lookup(spark, arguments.lookup) if arguments.lookup else None
+
+
 def _calendar(arguments: Arguments) -> Calendar:
     return Calendar(arguments.first_day, arguments.last_day)
 
@@ -194,17 +224,18 @@ _OPTIONS = {
     "statement": {"help": "a Spark SQL query"},
     "--file": {**_REPEATABLE, "metavar": "LAYOUT=FILE", "help": "a file that isn't called <layout>.csv"},
     "--records": {"action": "store_true", "help": "read the folder's export_records table instead of CSV files"},
-    "--lookup": {"required": True, "help": "the English category names, as CSV or Parquet"},
+    "--lookup": {"help": "the English category names, as CSV or Parquet, if not those loaded with the export"},
     "--raw": {"help": "the folder of raw tables, if not the lake's own"},
     "--first-day": {"type": date.fromisoformat, "default": Calendar.first_day, "help": "the calendar's first day"},
     "--last-day": {"type": date.fromisoformat, "default": Calendar.last_day, "help": "the calendar's last day"},
-    "--schema": {"help": "the database schema to write, if it isn't named after the layer"},
+    "--schema": {"help": "the database schema, if it isn't named after the layer"},
+    "--gold-schema": {"default": "gold", "help": "the database schema for the gold tables"},
     "--properties": {"type": Path, "help": "a local file of NAME=VALUE lines, such as user and password"},
     "--connections": {"type": int, "default": 8, "help": "the connections to use per table"},
     "--slice": {**_REPEATABLE, "metavar": "ATTRIBUTE=A,B", "help": "keep only these values of an attribute"},
     "--measures": {"nargs": "+", "default": [], "choices": measures.BY_NAME, "metavar": "NAME", "help": "%(choices)s"},
     "--by": {"nargs": "+", "default": [], "metavar": "ATTRIBUTE", "help": "the attributes to group by"},
-    "--database": {"default": "gold", "help": "the catalog database in which to create views of the gold tables"},
+    "--prefix": {"default": "", "help": "what to put before raw, bronze, silver and gold in the catalog"},
     "--output": {"help": "write the whole result here as Parquet instead of printing its first rows"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of ending once caught up"},
 }
@@ -212,15 +243,21 @@ _OPTIONS = {
 _COMMANDS = {
     "ingest": (_ingest, "export lake --file --records"),
     "load-database": (_load_database, "export url --file --records --schema --properties --connections"),
-    "build": (_build, "lake --lookup --raw --first-day --last-day"),
+    "build": (_build, "lake --lookup --raw --first-day --last-day --prefix"),
+    "build-in-database": (
+        _build_in_database,
+        "url lake --lookup --schema --gold-schema --properties --connections --first-day --last-day",
+    ),
+    "publish": (_publish, "lake --raw --prefix --output"),
+    "publish-checked": (_publish_checked, "lake --raw"),
     "check": (_check, "lake --raw"),
     "reports": (_reports, "lake --raw"),
     "dashboard": (_dashboard, "lake --raw --slice"),
     "copy-gold": (_copy_gold, "lake url --schema --properties --connections"),
-    "refresh": (_refresh, "export lake --lookup --file --records --first-day --last-day"),
-    "update": (_update, "updates lake --raw"),
+    "refresh": (_refresh, "export lake --lookup --file --records --first-day --last-day --prefix"),
+    "update": (_update, "updates lake --raw --prefix"),
     "measure": (_measure, "lake --raw --measures --by --slice --output"),
-    "sql": (_sql, "lake statement --raw --database --output"),
+    "sql": (_sql, "lake statement --raw --prefix --output"),
     "query": (_query, "tables --output"),
     "stream": (_stream, "tables lake --every"),
 }

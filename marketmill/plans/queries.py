@@ -1,16 +1,18 @@
 """Each batch job, run from the tables in `data_dir` into a new lake, returning the job's result."""
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.dashboard.star import Star
 from marketmill.operators.cleaning import first_reading_per_zip
-from marketmill.plans import build, incremental, ingest, refresh
+from marketmill.plans import build, catalog, checked_star, incremental, ingest, refresh
 from marketmill.session import checkpointed
 from marketmill.sources.database import DatabaseSchema, embedded_database
 from marketmill.sources.exports import open_record_table
 from marketmill.sources.schemas import GEOLOCATION
 from marketmill.sources.tables import Lake, TableFolder
-from marketmill.warehouse.models import LAYERS, LOOKUP, StoredWarehouse, Warehouse, customer_table, fact_table
+from marketmill.warehouse.models import LOOKUP, StoredWarehouse, Warehouse, customer_table, fact_table
 
 
 def load_export_to_database(spark: SparkSession, data_dir: str, *, url: str | None = None) -> DataFrame:
@@ -19,12 +21,20 @@ def load_export_to_database(spark: SparkSession, data_dir: str, *, url: str | No
     The database is `url`, or else the session's `spark.marketmill.database.url`. A local session that names
     neither gets an embedded one.
     """
-    export = open_record_table(TableFolder(spark, data_dir))
-    url = url or spark.conf.get("spark.marketmill.database.url", None)
-    if url:
-        return ingest.load_database(export, DatabaseSchema(spark, url))
-    with embedded_database(spark) as embedded_url:
-        return checkpointed(ingest.load_database(export, DatabaseSchema(spark, embedded_url)))
+    with _database_url(spark, url) as url:
+        export = open_record_table(TableFolder(spark, data_dir))
+        return checkpointed(ingest.load_database(export, DatabaseSchema(spark, url)))
+
+
+def build_from_database(spark: SparkSession, data_dir: str, *, url: str | None = None) -> DataFrame:
+    """Load the export into a SQL database, build from its tables alone, store gold there, and measure every model.
+
+    The database is chosen as in `load_export_to_database`, and the export's own translations are the lookup.
+    """
+    with _database_url(spark, url) as url:
+        raw, gold = (DatabaseSchema(spark, url, layer) for layer in ("raw", "gold"))
+        ingest.load_database(open_record_table(TableFolder(spark, data_dir)), raw)
+        return checkpointed(build.build_in_database(raw, gold, None, Lake.for_one_run(spark)))
 
 
 def geolocation_first_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +49,18 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.control_totals(build.build(raw, raw.read(LOOKUP), Lake.for_one_run(spark)))
 
 
+def publish_warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, publish its four layers in the catalog, and describe every column that others find there."""
+    raw = TableFolder(spark, data_dir)
+    catalog.publish_layers(build.build(raw, raw.read(LOOKUP), Lake.for_one_run(spark)))
+    return catalog.data_dictionary(spark)
+
+
+def publish_checked_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a star that passes all gold assertions beside its quarantined rows, and count the rows of each outcome."""
+    return checked_star.publish_checked_star(Warehouse.over(spark, data_dir), Lake.for_one_run(spark))
+
+
 def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all 51 assertions, and return each one's failures."""
     return refresh.run_quality_suite(Warehouse.over(spark, data_dir), Lake.for_one_run(spark).reports).report
@@ -48,7 +70,7 @@ def refresh_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store as much of gold as the dashboard shows, then the 18 datasets from it, and return their row counts."""
     models, lake = Warehouse.over(spark, data_dir), Lake.for_one_run(spark)
     unused = ("order_item_key", "primary_payment_type", "max_installments")
-    build.store_gold_layer(lake, {model: models.table(model).drop(*unused) for model in LAYERS["gold"]})
+    build.store_gold_layer(lake, lambda model: models.table(model).drop(*unused))
     return refresh.store_dashboard(Star(StoredWarehouse(lake)), lake.dashboard)
 
 
@@ -82,5 +104,10 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake.for_one_run(spark).silver.replace("order_status_history", history)
 
 
+def _database_url(spark: SparkSession, url: str | None) -> AbstractContextManager[str]:
+    url = url or spark.conf.get("spark.marketmill.database.url", None)
+    return nullcontext(url) if url else embedded_database(spark)
+
+
 def _newest_updates(warehouse: Warehouse) -> DataFrame:
     return checkpointed(incremental.latest_versions(warehouse.raw.read("order_updates")))

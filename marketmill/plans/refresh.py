@@ -17,8 +17,8 @@ from marketmill.quality import checks
 from marketmill.quality.suite import SUITE
 from marketmill.reports.business import standard_reports
 from marketmill.session import concurrently
+from marketmill.sources import files
 from marketmill.sources.exports import ExportFile
-from marketmill.sources.schemas import TABLE_SCHEMAS
 from marketmill.sources.tables import Lake, TableFolder
 from marketmill.warehouse.calendar import Calendar
 from marketmill.warehouse.models import RAW_TABLES, Warehouse
@@ -36,15 +36,16 @@ class QualityOutcome:
 
 @dataclass(frozen=True)
 class RefreshOutcome:
-    """What a full refresh produced."""
+    """What a full refresh produced. The results are incomplete if any raw table was `never_loaded`."""
 
     loads: DataFrame
     quality: QualityOutcome
     reports: dict[str, DataFrame]
+    never_loaded: list[str]
 
 
 def refresh(
-    export: Sequence[ExportFile], translation: DataFrame, lake: Lake, calendar: Calendar = Calendar()
+    export: Sequence[ExportFile], translation: DataFrame | None, lake: Lake, calendar: Calendar = Calendar()
 ) -> RefreshOutcome:
     """Run everything from the export to the business reports.
 
@@ -52,13 +53,14 @@ def refresh(
     can be started again. Failing assertions are reported, and neither remove rows nor stop the run.
     """
     loads = load_export(export, lake.raw)
-    for table in sorted(set(RAW_TABLES) - set(lake.raw.tables())):
+    never_loaded = [table for table in RAW_TABLES if not files.list_names(lake.spark, lake.raw.location(table))]
+    for table in never_loaded:
         log.warning("%s has never been loaded; building on an empty table", table)
-        lake.raw.replace(table, lake.spark.createDataFrame([], TABLE_SCHEMAS[table]))
+        files.make_folder(lake.spark, lake.raw.location(table))
     warehouse = build(lake.raw, translation, lake, calendar)
     readers_of_gold = (run_quality_suite, store_reports)
     quality, reports = concurrently(lake.spark, lambda job: job(warehouse, lake.reports), readers_of_gold)
-    return RefreshOutcome(loads, quality, reports)
+    return RefreshOutcome(loads, quality, reports, never_loaded)
 
 
 def run_quality_suite(warehouse: Warehouse, target: TableFolder) -> QualityOutcome:

@@ -32,7 +32,7 @@ def refreshed(spark, tmp_path_factory) -> Lake:
     """A lake refreshed from the tidy marketplace's export, which lacks its payments file."""
     export, lake = tmp_path_factory.mktemp("export"), tmp_path_factory.mktemp("lake")
     write_export(export, {table: rows for table, rows in marketplaces.TIDY.items() if table != "raw_order_payments"})
-    assert run("refresh", export, lake, "--lookup", export / "category_translation.csv") == 0
+    assert run("refresh", export, lake, "--lookup", export / "category_translation.csv") == cli.TABLES_MISSING
     return Lake(spark, str(lake))
 
 
@@ -74,6 +74,7 @@ def test_check_signals_a_defect_that_an_update_brought_in(spark, tidy_dir, tmp_p
     update = (1, "2018-04-01", "o3", "unlisted", "shipped", "2018-03-05")
     pq.write_table(marketplaces.arrow_table("order_updates", [update]), tmp_path / "updates.parquet")
     assert run("update", tmp_path / "updates.parquet", *built_from) == 0
+    assert spark.newSession().table("silver.slv_orders_enriched").where("customer_id = 'unlisted'").count() == 1
     assert run("check", *built_from) == cli.CHECKS_FAILED
     failed = lake.reports.read("quality_report").where("NOT passed")
     assert failed.select("column_name").collect() == [("customer_key",)]

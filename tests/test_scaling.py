@@ -1,20 +1,22 @@
 """Properties of the physical plans that decide whether a query survives a large, skewed input."""
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.dashboard import measures
+from marketmill.dashboard import measures, pages
 from marketmill.dashboard.star import Star
 from marketmill.operators import skew
 from marketmill.operators.grouping import top_per_key
 from marketmill.operators.joins import salted_join, splittable_join
+from marketmill.plans import build, incremental
 from marketmill.reports import queries
 from marketmill.warehouse import gold, silver
-from marketmill.warehouse.models import FACT, StoredWarehouse, Warehouse
+from marketmill.warehouse.models import FACT, LOOKUP, StoredWarehouse, Warehouse
 from tests import marketplaces
 from tests.comparison import assert_as_specified, assert_same_rows
 
@@ -100,6 +102,8 @@ def test_the_fact_spreads_copies_of_one_item_that_look_small_to_spark(spark, tmp
     warehouse = Warehouse.over(spark, data_dir)
     assert largest_share(gold.fact_orders(warehouse.items, warehouse.enriched_orders)) > 0.3
     assert largest_share(warehouse.fact) < 0.12
+    assert largest_share(incremental.changed_fact(warehouse.orders, warehouse)) < 0.12
+    assert "raw_order_reviews" not in plan_of(warehouse.dim_sellers.drop("avg_review_score"))
     assert_as_specified(warehouse.fact, FACT, data_dir)
     assert_as_specified(warehouse.dim_sellers, "gld_dim_sellers", data_dir)
 
@@ -132,3 +136,25 @@ def test_a_date_slicer_reaches_the_scan_of_the_stored_fact(tidy, lake):
         tidy.store(model, lake)
     revenue = Star(StoredWarehouse(lake)).sliced(year=[2018], quarter=[1]).measure([measures.total_revenue])
     assert "GreaterThanOrEqual(date_key,20180101), LessThanOrEqual(date_key,20180331)" in plan_of(revenue)
+    assert re.search(r"PartitionFilters: \[[^]]*purchase_month#\d+ >= 201801[^]]*<= 201803", plan_of(revenue))
+
+
+def test_a_date_slicer_reaches_the_scan_of_the_raw_orders(tidy):
+    revenue = Star(tidy).sliced(year_month=["2018-03"]).measure([measures.total_revenue], ["customer_segment"])
+    pushed = "OrEqual(order_purchase_timestamp,2018-03-01T00:00), LessThan(order_purchase_timestamp,2018-04-01T00:00)"
+    assert plan_of(revenue).count(pushed) == 1 and plan_of(revenue).count("raw_orders.parquet") == 2
+
+
+def test_measures_at_many_grains_never_multiply_the_fact(tidy):
+    plan = plan_of(pages.measures_by_slicer(Star(tidy)))
+    above_each_scan = [re.findall("Generate|Aggregate", part)[-1] for part in plan.split("Scan ExistingRDD")[:-1]]
+    assert "Expand" not in plan and above_each_scan == ["Aggregate"] * 3
+
+
+def test_a_build_scans_each_raw_table_only_for_the_models_that_need_it(tidy, lake, monkeypatch):
+    plans, checkpointed, store_gold = [], build.checkpointed, build.store_gold
+    monkeypatch.setattr(build, "checkpointed", lambda rows: plans.append(plan_of(rows)) or checkpointed(rows))
+    monkeypatch.setattr(build, "store_gold", lambda *given: plans.append(plan_of(given[-1])) or store_gold(*given))
+    build.build(tidy.raw, tidy.raw.read(LOOKUP), lake)
+    scans = Counter(re.findall(r"raw_(\w+)\.parquet", "".join(plans)))
+    assert {table: count for table, count in scans.items() if count > 1} == {"order_items": 4, "order_reviews": 2}

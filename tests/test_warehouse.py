@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrame
 
-from marketmill.plans import build
+from marketmill.plans import build, catalog
 from marketmill.reports import business
 from marketmill.sources.database import DatabaseSchema, embedded_database
 from marketmill.sources.tables import CatalogDatabase, TableFolder
@@ -113,14 +113,14 @@ def test_the_calendar_decides_which_months_are_reported(tidy):
 
 def test_a_build_replaces_what_an_earlier_one_left(spark, awkward_dir, tidy, tidy_dir, lake):
     earlier = TableFolder(spark, awkward_dir)
-    build.register_gold(build.build(earlier, earlier.read(LOOKUP), lake), "rebuilt")
+    catalog.publish_layers(build.build(earlier, earlier.read(LOOKUP), lake), "rebuilt_")
     built = build.build(tidy.raw, tidy.raw.read(LOOKUP), lake)
 
     assert lake.gold.tables() == sorted(LAYERS["gold"])
     Warehouse(earlier).publish("brz_orders")
     assert_as_specified(build.control_totals(built), "build_warehouse", tidy_dir)
     assert_same_rows(spark.table("gld_fact_orders").collect(), tidy.fact.collect())
-    assert spark.sql("SELECT sum(price) FROM rebuilt.gld_fact_orders").first()[0] == Decimal("1080.01")
+    assert spark.sql("SELECT sum(price) FROM rebuilt_gold.gld_fact_orders").first()[0] == Decimal("1080.01")
 
 
 def test_raw_tables_may_lie_in_a_sql_database_and_the_lookup_in_the_catalog(spark, tidy):
