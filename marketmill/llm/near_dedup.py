@@ -30,6 +30,7 @@ from marketmill.llm.runtime import (
     whole_text,
 )
 from marketmill.llm.tiles import TILE, into_tiles
+from marketmill.llm.words import running_totals
 from marketmill.operators.components import connected_components
 from marketmill.operators.grouping import named, summarize
 from marketmill.operators.joins import splittable_join
@@ -163,22 +164,26 @@ def _link_across_blocks(texts: DataFrame, links: DataFrame, similarity: Similari
 def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's rarest shingles as buckets, until they weigh more than a near duplicate can lack.
 
-    The rarest shingle that two near duplicates have in common is therefore a bucket of both.
+    The rarest shingle that two near duplicates have in common is therefore a bucket of both. A shingle is counted and
+    joined as one row for each batch of texts, however many of them hold it.
     """
 
-    def shingle(batches: Batches) -> Iterator[Columns]:
+    def invert(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, "text", _SLICE_BYTES):
             bags = Bags.of(batch["text"], similarity.shingle_words)
-            owners = batch.select(["doc_id", "version"]).take(bags.shingles.rows)
-            yield [*owners.columns, bags.shingles.values.view(np.int64), bags.shares.values]
+            order = np.argsort(bags.shingles.values)
+            shingles, holders = np.unique(bags.shingles.values, return_counts=True)
+            uses = batch.select(["doc_id", "version"]).take(bags.shingles.rows[order])
+            uses = uses.append_column("share", pa.array(bags.shares.values[order])).to_struct_array()
+            yield [shingles.view(np.int64), pa.ListArray.from_arrays(running_totals(holders), uses)]
 
     versions = texts.select("doc_id", F.hash("text").alias("version"), "text")
-    shingles = map_batches(versions, shingle, "doc_id long, version int, bucket long, share double")
-    shared = summarize(shingles, "bucket", holders=F.count("*")).where(F.col("holders") > 1)
-    commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("holders"), "bucket")
-    reach = F.sum("share").over(commonest_first)
-    ranked = splittable_join(shingles, shared, "bucket", "inner").withColumn("reach", reach)
-    return ranked.where(F.col("reach") >= similarity.threshold - 2 * _TOLERANCE).select("doc_id", "bucket")
+    inverted = map_batches(versions, invert, "bucket long, uses array<struct<doc_id long, version int, share double>>")
+    shared = summarize(inverted, "bucket", holders=F.sum(F.size("uses"))).where(F.col("holders") > 1)
+    shingles = splittable_join(inverted, shared, "bucket", "inner").select("bucket", "holders", F.inline("uses"))
+    reach = F.sum("share").over(Window.partitionBy("doc_id", "version").orderBy(F.desc("holders"), "bucket"))
+    rarest = shingles.withColumn("reach", reach).where(F.col("reach") >= similarity.threshold - 2 * _TOLERANCE)
+    return rarest.select("doc_id", "bucket")
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> Columns:
