@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.functions.numbers import or_zero
 from marketmill.operators.filters import with_values
 from marketmill.operators.grouping import summarize, top_per_key
 from marketmill.operators.joins import splittable_join

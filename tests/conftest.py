@@ -1,4 +1,5 @@
 import os
+import threading
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -48,6 +49,28 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def failing_executor(spark, configure) -> Iterator[None]:
+    """Make Spark forget all shuffle output again and again, as it does for a lost executor.
+
+    The pauses grow, so that even a slow machine gets through in the end.
+    """
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "4k"})
+    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose_output() -> None:
+        pause = 0.2
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.2
+
+    saboteur = threading.Thread(target=lose_output)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> Callable[[str], str]:
     """The folder of generated tables at a scale, such as `sample_dir("sf0.01")`."""
