@@ -22,7 +22,7 @@ def publish_layers(warehouse: StoredWarehouse, prefix: str = "") -> None:
     """Create or replace all `RELATIONS`, in a namespace for each layer whose name starts with `prefix`.
 
     Raw, the lookup and gold are external tables over the stored files. Bronze and silver are views, so they follow the
-    raw tables. Spark keeps a table's list of files for each session, until `REFRESH TABLE`.
+    raw tables. A session that has read a table sees another's changes to it after `REFRESH TABLE`.
     """
     spark, lake, raw = warehouse.spark, warehouse.lake, warehouse.raw
     if not isinstance(raw, TableFolder):
@@ -44,6 +44,7 @@ def publish_layers(warehouse: StoredWarehouse, prefix: str = "") -> None:
     for layer, views in ("bronze", bronze_views(names["raw"], orders)), ("silver", silver_views(names["bronze"])):
         for model, statement in views.items():
             spark.sql(f"CREATE OR REPLACE VIEW {names[layer]}.{model} AS {statement}")
+    files.forget_listings(spark)
 
 
 def data_dictionary(spark: SparkSession, prefix: str = "") -> DataFrame:

@@ -54,6 +54,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(path))
 
 
+def forget_listings(spark: SparkSession) -> None:
+    """Make the session list the files of its catalog tables anew. A write by path doesn't tell it that they changed."""
+    spark._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a small file."""
     storage, path = _resolve(spark, location)

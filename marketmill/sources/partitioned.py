@@ -66,7 +66,7 @@ class PartitionedTable:
         if buckets:
             files.write_note(self.spark, self._buckets_note, str(buckets))
         self._write_all(self._placed(rows, buckets), self.path)
-        files.write_note(self.spark, self._pending_note, "")
+        self._mark_complete()
 
     def upsert(self, rows: DataFrame, key: str, keys: DataFrame | None = None, homes: DataFrame | None = None) -> None:
         """Put `rows` in place of the stored rows with their keys. Null is a key like any other.
@@ -112,7 +112,7 @@ class PartitionedTable:
             files.write_note(self.spark, cleared, "")
         for folder in (f"{self.partition}={value}" for value in values):
             files.move_files(self.spark, f"{self._pending_rows}/{folder}", f"{self.path}/{folder}")
-        files.write_note(self.spark, self._pending_note, "")
+        self._mark_complete()
 
     @property
     def _pending_rows(self) -> str:
@@ -126,6 +126,10 @@ class PartitionedTable:
     def _buckets_note(self) -> str:
         return f"{self.path}.buckets"
 
+    def _mark_complete(self) -> None:
+        files.write_note(self.spark, self._pending_note, "")
+        files.forget_listings(self.spark)
+
     def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
         number = F.pmod(self.partition_of_row, F.lit(buckets)) if buckets else self.partition_of_row
         return rows.withColumn(self.partition, number)

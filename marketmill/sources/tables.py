@@ -95,6 +95,7 @@ class TableFolder:
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full, and return it as read back from storage."""
         rows.write.mode("overwrite").options(**_WRITE_OPTIONS.get(table, {})).parquet(self.location(table))
+        files.forget_listings(self.spark)
         return self.spark.read.schema(rows.schema).parquet(self.location(table))
 
 
