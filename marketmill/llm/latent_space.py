@@ -22,7 +22,7 @@ TERMS = 2**15
 # A passage is two strides of words, and one begins at every stride.
 STRIDE = 12
 
-SLICE_BYTES = 2**20
+SLICE_BYTES = 2**21
 
 _OVERSAMPLING = 16
 _BANDS = 8
@@ -51,6 +51,10 @@ class Passages:
         text, number = np.repeat(np.arange(len(words)), strides - 1), ranges(0, strides - 1)
         return cls(terms, text, number * STRIDE, origins[text] + number)
 
+    def terms(self, passages: np.ndarray) -> np.ndarray:
+        """A row of terms for each of some passages."""
+        return self.strides[self.first[passages, None] + [0, 1]].reshape(-1, 2 * STRIDE)
+
     def sums(self, term_vectors: np.ndarray) -> np.ndarray:
         """For each passage, the sum of its words' rows of a matrix."""
         by_stride = np.empty((len(self.strides), term_vectors.shape[1]), np.float32)
