@@ -108,6 +108,8 @@ class Page:
             self._end(block)
         if tag == "a":
             self._end(tag)
+            if "href" not in attributes.lower():
+                return
         label, is_furniture = _describe(tag, "" if tag == "a" else attributes, self._open["article"] > 0)
         self.nodes.append(Node(tag, label, self._innermost, len(self.nodes), is_furniture))
         if tag not in _VOID and (tag in BLOCKS or tag == "a" or not attributes.endswith("/")):

@@ -76,6 +76,7 @@ def test_broken_and_awkward_markup(spark):
         ],
         "<ARTICLE><P title='a>b'>1 < 2</p>loose</span> <a href=x>link</a><hr>end": ["1 < 2", "loose link", "end"],
         "<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><script>never closed": ["a", "b", "c", "d"],
+        "<a name=top><p>After an anchor that is never closed": ["After an anchor that is never closed"],
         "<form><div><h1>Head</h1><p>Body text</p></div></form>": ["Head", "Body text"],
         "<nav>Menu</nav><article></article><footer>End</footer>": [],
         "just text &#" + "9" * 5000 + ";": ["just text \ufffd"],
