@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -26,6 +27,7 @@ Columns = Sequence[Sequence]
 MAX_BROADCAST_KEYS = 4_000_000
 
 _LIBRARY = Path(__file__).parents[1]
+_SHIPPING = Lock()
 _contexts_with_library = WeakSet()
 
 
@@ -114,13 +116,17 @@ def _table_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Tab
 
 def _ship_library(spark: SparkSession) -> None:
     """Let Python workers import the library where it isn't installed."""
-    if spark.sparkContext in _contexts_with_library or not _LIBRARY.is_dir():
-        return
+    with _SHIPPING:
+        if spark.sparkContext not in _contexts_with_library and _LIBRARY.is_dir():
+            location = files.absolute(spark, f"{new_work_folder(spark, 'code')}/{_LIBRARY.name}.zip")
+            files.write_bytes(spark, location, _zipped_library())
+            spark.sparkContext.addPyFile(location)
+            _contexts_with_library.add(spark.sparkContext)
+
+
+def _zipped_library() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in _LIBRARY.rglob("*.py"):
             archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
-    location = files.absolute(spark, f"{new_work_folder(spark, 'code')}/{_LIBRARY.name}.zip")
-    files.write_bytes(spark, location, content.getvalue())
-    spark.sparkContext.addPyFile(location)
-    _contexts_with_library.add(spark.sparkContext)
+    return content.getvalue()
