@@ -8,6 +8,7 @@ Broken quoting can leave in doubt where a record ends. Each such case is settled
 - A record whose quoted field doesn't end properly takes with it the lines after it that are too short for a record.
 - A well-quoted record may hold lines that look like whole records.
 - But if most lines of either look like records, its quotes are taken for strays, and the lines are read on their own.
+- The two halves of a record with a line break outside quotes can't be told from two short records, and count as such.
 """
 
 import csv
@@ -28,6 +29,7 @@ from marketmill.functions.csv_text import (
     opens_quoted_field,
 )
 from marketmill.functions.rules import first_match
+from marketmill.functions.text import is_blank
 from marketmill.operators.grouping import named, summarize
 from marketmill.operators.sequences import MAX_BROADCAST_BLOCKS, BlockedSequence
 from marketmill.session import checkpointed
@@ -54,19 +56,22 @@ def read_records(spark: SparkSession, path: str) -> tuple[list[str] | None, Data
         "monotonically_increasing_id() AS scan_id",
         "value AS text",
     )
-    splits = _describe_splits(lines)
-    if not splits:
+    first_line = text.where(F.col("_metadata.file_block_start") == 0).first()
+    if not first_line:
         return None, lines.selectExpr("scan_id AS record_no", "text AS record_text")
+    header = [name.strip() for name in next(csv.reader([first_line.value]))]
+    fields = max(len(header), 1)
+    splits = _describe_splits(lines, fields)
     if len({split.first_line for split in splits if split.split == 0}) > 1:
         raise ValueError(f"The parts of {path} don't all start with the same header")
 
-    first_line = text.where(F.col("_metadata.file_block_start") == 0).first().value
-    header = [name.strip() for name in next(csv.reader([first_line]))]
     numbered = _numbered(lines, splits)
     if any(split.leaves_field_open for split in splits):
-        records = _joined_records(numbered, len(splits), max(len(header), 1), path)
+        records, short = _joined_records(numbered, len(splits), fields, path)
     else:
-        records = numbered.where(~F.col("is_header"))
+        records, short = numbered.where(~F.col("is_header")), sum(split.short_lines for split in splits)
+    if short:
+        log.warning("%s: %d records lack fields; a line break outside quotes may have cut some in two", path, short)
     return header, records.select(*named(record_no=F.col("line_no"), record_text=_chomp(F.col("text"))))
 
 
@@ -79,7 +84,11 @@ def _is_unfinished(line: Column) -> Column:
     return leaves_field_open(line) & ~is_well_quoted(_chomp(line))
 
 
-def _describe_splits(lines: DataFrame) -> list[Row]:
+def _lacks_fields(line: Column, fields: int) -> Column:
+    return (comma_count(line) < fields - 1) & ~is_blank(line)
+
+
+def _describe_splits(lines: DataFrame, fields: int) -> list[Row]:
     """One row per split, in file order. Like the first pass of `zipWithIndex`, this fetches no lines."""
     splits = summarize(
         lines,
@@ -88,6 +97,7 @@ def _describe_splits(lines: DataFrame) -> list[Row]:
         first_id=F.min("scan_id"),
         lines=F.count("*"),
         first_line=F.min_by(F.xxhash64(_chomp(F.col("text"))), "scan_id"),
+        short_lines=F.count_if(_lacks_fields(F.col("text"), fields)),
         leaves_field_open=F.bool_or(_is_unfinished(F.col("text"))),
     )
     return sorted(splits.collect())
@@ -113,24 +123,29 @@ def _numbered(lines: DataFrame, splits: list[Row]) -> DataFrame:
     )
 
 
-def _joined_records(lines: DataFrame, splits: int, fields: int, path: str) -> DataFrame:
-    """The records, each with the number of its first line."""
+def _joined_records(lines: DataFrame, splits: int, fields: int, path: str) -> tuple[DataFrame, int]:
+    """The records, each with the number of its first line, and how many are single lines that lack fields."""
     lines = lines.withColumn("is_whole", F.col("is_header") | is_whole_record(F.col("text"), fields))
     marks = checkpointed(_marks(lines, fields))
     spans = checkpointed(_spans(BlockedSequence(marks.drop("text"), [F.col("line_no")], splits)))
-    kinds = summarize(spans, "kind", spans=F.count("*"), line_no=F.min("first")).collect()
-    for kind, count, line_no in sorted(kinds):
+    spanned = _lines_of(spans.where(F.col("kind") != "stray"))
+    parts = marks.where(~F.col("is_whole")).select("line_no", "text")
+
+    short = parts.where(_lacks_fields(F.col("text"), fields)).join(spanned, "line_no", "anti")
+    cases = spans.select("kind", "first").union(short.select(F.lit("short"), "line_no"))
+    counts = {}
+    for kind, count, line_no in sorted(summarize(cases, "kind", count=F.count("*"), line_no=F.min("first")).collect()):
+        counts[kind] = count
         if kind in _DOUBTS:
             log.warning("%s, from line %d: %d %s", path, line_no, count, _DOUBTS[kind])
 
-    spanned = _lines_of(spans.where(F.col("kind") != "stray"))
-    parts = marks.where(~F.col("is_whole")).select("line_no", "text")
     whole = lines.where(F.col("is_whole") & ~F.col("is_header")).select("line_no", "text")
-    if any(row.kind == "nesting" for row in kinds):
+    if "nesting" in counts:
         nested = _lines_of(spans.where(F.col("kind") == "nesting"))
         parts, whole = parts.union(whole.join(nested, "line_no", "semi")), whole.join(nested, "line_no", "anti")
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
-    return whole.union(summarize(parts.join(spanned, "line_no", "left"), F.coalesce("first", "line_no"), text=text))
+    joined = summarize(parts.join(spanned, "line_no", "left"), F.coalesce("first", "line_no"), text=text)
+    return whole.union(joined), counts.get("short", 0)
 
 
 def _marks(lines: DataFrame, fields: int) -> DataFrame:

@@ -113,6 +113,12 @@ def test_a_truncated_record_does_not_swallow_a_file_of_short_ones(opened):
     assert clean_file(opened(schemas.SELLERS, header(schemas.SELLERS), 'first,1,"cut off', *short)).count() == 50
 
 
+@pytest.mark.parametrize("other", ["plain", '"two\nlines"'])
+def test_a_line_break_outside_quotes_does_not_pass_silently(opened, caplog, other):
+    opened(schemas.SELLERS, header(schemas.SELLERS), "s1,1,cut\nin two,aa", "", f"s2,1,{other},aa")
+    assert ": 2 records lack fields" in caplog.text
+
+
 def test_the_first_reading_is_found_across_parts_and_splits(spark, tmp_path, tiny_splits):
     for part in range(3):
         readings = [f"{(part * 100 + line) // 7},{part * 100 + line},0,town,aa" for line in range(100)]
