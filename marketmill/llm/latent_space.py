@@ -26,6 +26,7 @@ SLICE_BYTES = 2**21
 
 _OVERSAMPLING = 16
 _BANDS = 8
+_PASSAGES_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,13 @@ class Passages:
         text, number = np.repeat(np.arange(len(words)), strides - 1), ranges(0, strides - 1)
         return cls(terms, text, number * STRIDE, origins[text] + number)
 
+    def parts(self) -> Iterator["Passages"]:
+        """The passages some thousands at a time, so that a very long text never has all its vectors in memory."""
+        for start in range(0, len(self.first), _PASSAGES_AT_ONCE):
+            part = slice(start, start + _PASSAGES_AT_ONCE)
+            first = self.first[part]
+            yield Passages(self.strides[first[0] : first[-1] + 2], self.text[part], self.start[part], first - first[0])
+
     def terms(self, passages: np.ndarray) -> np.ndarray:
         """A row of terms for each of some passages."""
         return self.strides[self.first[passages, None] + [0, 1]].reshape(-1, 2 * STRIDE)
@@ -62,6 +70,13 @@ class Passages:
             term_vectors.take(self.strides[start : start + 64].T, axis=0).sum(axis=0, out=by_stride[start : start + 64])
         return by_stride[self.first] + by_stride[self.first + 1]
 
+    def sums_by_term(self, passage_vectors: np.ndarray) -> np.ndarray:
+        """The transpose of `sums`: for each term, the sum of its passages' rows of a matrix."""
+        by_stride = np.zeros((len(self.strides), passage_vectors.shape[1]))
+        by_stride[self.first] += passage_vectors
+        by_stride[self.first + 1] += passage_vectors
+        return np.float32([np.bincount(self.strides.ravel(), column.repeat(STRIDE), TERMS) for column in by_stride.T]).T
+
 
 @dataclass(frozen=True)
 class LatentSpace:
@@ -122,14 +137,11 @@ def _gram_product(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.nd
     def multiply(batches: Batches) -> Iterator[Columns]:
         total = 0
         for batch in slices(batches, "text", SLICE_BYTES):
-            passages = Passages.of(plain_words(batch["text"]))
-            projected = passages.sums(weighted.value).T * batch["weight"].to_numpy()[passages.text] ** 2
-            by_stride = np.zeros((len(projected), len(passages.strides)))
-            by_stride[:, passages.first] += projected
-            by_stride[:, passages.first + 1] += projected
-            total += np.float32([np.bincount(passages.strides.ravel(), row.repeat(STRIDE), TERMS) for row in by_stride])
+            for passages in Passages.of(plain_words(batch["text"])).parts():
+                weights = batch["weight"].to_numpy()[passages.text, None]
+                total += passages.sums_by_term(passages.sums(weighted.value) * weights**2)
         if np.any(total):
-            yield [list(range(_BANDS)), [band.tobytes() for band in np.split(total.T, _BANDS)]]
+            yield [list(range(_BANDS)), [band.tobytes() for band in np.split(total, _BANDS)]]
 
     def add(band: pa.Table) -> Columns:
         total = sum(np.frombuffer(part, np.float32).astype(float) for part in band["values"].to_pylist())
