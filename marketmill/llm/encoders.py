@@ -46,11 +46,12 @@ def _load(kind: Callable[[bytes], Encoder], content: bytes) -> Encoder:
 class IdEncoder:
     """Token ids by a `tokenizers` JSON file, without added special tokens.
 
-    A tokenizer that marks word ends and drops white space gives a word the same ids wherever it stands. For such a
-    one, each distinct word is encoded once and remembered, which is several times faster and gives the same ids.
+    A tokenizer that marks word ends and drops white space gives a word the same ids wherever it stands, also before a
+    full stop or comma. For such a one, each distinct word is encoded once and remembered, which is several times
+    faster and gives the same ids.
     """
 
-    REMEMBERED_WORDS = 600_000
+    REMEMBERED_WORDS = 1_000_000
     _WORDS_A_CALL = 500
 
     def __init__(self, definition: bytes):
@@ -58,22 +59,28 @@ class IdEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
-        probe = " It's 42,\tor\n\nso  they\r\nsay\v\f. "
-        by_word = [token for word in probe.split() for token in self._ids(word)]
-        self._by_word = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None)) and by_word == self._ids(probe)
+        probe = " It's 42,\tor\n\nso,  they\r\nsay.\v\f. "
+        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
+        self._by_word = marks_word_ends and self._encode_words(pa.array([probe]))[0].tolist() == self._ids(probe)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The unsigned 32-bit ids of each text."""
-        if not self._by_word:
-            return _unpack([np.array(self._ids(text), np.uint32).tobytes() for text in texts.to_pylist()])
+        if self._by_word:
+            return self._encode_words(texts)
+        return _unpack([np.array(self._ids(text), np.uint32).tobytes() for text in texts.to_pylist()])
+
+    def _encode_words(self, texts: pa.Array) -> Ragged:
         vocabulary, words = index_words(pc.ascii_split_whitespace(texts))
-        distinct = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > self.REMEMBERED_WORDS:
-            self._known.clear()
+        unpunctuated = pc.replace_substring_regex(vocabulary, "([a-z])([.,])$", r"\1 \2")
+        distinct, parts = index_words(pc.ascii_split_whitespace(unpunctuated))
+        distinct = distinct.to_numpy(zero_copy_only=False).tolist()
+        # The words that turned up last are the likeliest to be rare.
+        while len(self._known) > self.REMEMBERED_WORDS:
+            self._known.popitem()
         new = [word for word in distinct if word not in self._known]
         for start in range(0, len(new), self._WORDS_A_CALL):
             self._remember(new[start : start + self._WORDS_A_CALL])
-        return words.expand(_unpack(list(map(self._known.__getitem__, distinct))))
+        return words.expand(parts.expand(_unpack(list(map(self._known.__getitem__, distinct)))))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids

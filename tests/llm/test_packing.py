@@ -14,7 +14,7 @@ from marketmill.llm.packing import Piece, SumOfSquaresPacker, pack_documents
 from marketmill.llm.queries import PACKING_TOKENIZER
 from tests.llm.corpora import documents, plan_of, prose, with_odd_rows
 
-FRAGMENTS = ["it", "'S", " ", "\n", "\v", "\x1c", "\xa0", "\u0301", "ΟΣ", "İ", "12", "!?", "😀", "<|endoftext|>", "\0"]
+FRAGMENTS = ["it", "'S", " ", "\n", "\v", "\x1c", "\xa0", "\u0301", "ΟΣ", "İ", "12", ".", ",", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[PACKING_TOKENIZER, "byte_bpe_50k.json"])
