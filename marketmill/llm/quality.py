@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.llm.runtime import Columns, map_groups, sample_of, slices, text_function, whole_text
+from marketmill.llm.runtime import Columns, map_groups, sample_of, slices, stored, text_function, whole_text
 from marketmill.llm.words import Ragged, hash_strings, index_words, ranges, scramble
 
 THRESHOLD = 0.7
@@ -124,15 +124,16 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
     label. Without any example, the model scores every text 0.5. The result doesn't depend on the partitioning.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    known = known.join(docs.select("doc_id"), "doc_id", "semi")
+    known = stored(known.distinct().join(docs.select("doc_id"), "doc_id"), "labelled")
     in_sample, examples = sample_of(known, "doc_id", training.max_documents)
     shards = math.ceil(examples / training.shard_documents)
     if not shards:
         return QualityModel(training, 0, np.zeros((training.rows, 0)), np.zeros((0, 2)), np.zeros(2))
 
     drawn = known.where(in_sample).groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
-    texts = docs.where(in_sample).groupBy("doc_id").agg(F.min(whole_text()).alias("text"))
-    dealt = texts.join(drawn, "doc_id").withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
+    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    once = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    dealt = once.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards))).repartitionById(shards, "shard")
     schema = "shard int, embeddings binary, output binary, bias binary"
     fitted = sorted(map_groups(dealt, ["shard"], lambda shard: _fit_shard(shard, training), schema).collect())
 
