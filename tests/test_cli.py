@@ -53,6 +53,29 @@ def test_measure_takes_slicers_as_text(refreshed, capsys):
     assert "50.01" in printed and "30.00" in printed and "cat_b" not in printed
 
 
+def test_measure_gives_the_change_from_a_month_that_the_slicer_hides(refreshed, tmp_path):
+    asked = ("--measures", "previous_revenue", "revenue_mom", "--slice", "year_month=2018-02")
+    assert run("measure", refreshed.root, *asked, "--output", tmp_path / "out") == 0
+    assert pq.read_table(tmp_path / "out").to_pylist() == [{"previous_revenue": Decimal("1050.01"), "revenue_mom": -1}]
+
+
+def test_publishing(refreshed, tmp_path):
+    assert run("publish", refreshed.root, "--prefix", "shown_", "--output", tmp_path / "dictionary") == 0
+    assert len(pq.read_table(tmp_path / "dictionary")["table_name"].unique()) == 22
+    assert run("publish-checked", refreshed.root) == 0
+    assert refreshed.checked.read("gld_fact_orders").count() == 4
+
+
+def test_a_loaded_database_is_built_without_a_lookup(spark, tmp_path, lake, tidy):
+    write_export(tmp_path, marketplaces.TIDY)
+    translations = "product_category_translation=category_translation.csv"
+    with embedded_database(spark) as url:
+        assert run("load-database", tmp_path, url, "--file", translations) == 0
+        assert run("build-in-database", url, lake.root) == 0
+        for model in ("gld_fact_orders", "gld_dim_products"):
+            assert_same_rows(DatabaseSchema(spark, url, "gold").read(model).collect(), tidy.table(model).collect())
+
+
 def test_sql_sees_views_and_the_gold_database(refreshed, tmp_path):
     statement = "SELECT sum(price)::NUMERIC(12,2) AS n FROM gold.gld_fact_orders JOIN brz_orders USING (order_id)"
     assert run("sql", refreshed.root, statement, "--output", tmp_path / "result") == 0

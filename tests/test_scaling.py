@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from marketmill.operators.grouping import top_per_key
 from marketmill.operators.joins import salted_join, splittable_join
 from marketmill.plans import build, incremental
 from marketmill.reports import queries
+from marketmill.streaming.items import _sales_per_day
 from marketmill.warehouse import gold, silver
 from marketmill.warehouse.models import FACT, LOOKUP, StoredWarehouse, Warehouse
 from tests import marketplaces
@@ -158,3 +160,11 @@ def test_a_build_scans_each_raw_table_only_for_the_models_that_need_it(tidy, lak
     build.build(tidy.raw, tidy.raw.read(LOOKUP), lake)
     scans = Counter(re.findall(r"raw_(\w+)\.parquet", "".join(plans)))
     assert {table: count for table, count in scans.items() if count > 1} == {"order_items": 4, "order_reviews": 2}
+
+
+def test_a_small_batch_of_sales_names_its_orders_to_a_scan_that_can_skip_the_others(tidy, lake):
+    orders = lake.raw.replace("raw_orders", tidy.raw.read("raw_orders"))
+    batch = tidy.items.where("order_id < 'o3'").withColumn("is_item", F.lit(True))
+    assert re.search(r"PushedFilters: \[In\(order_id, \[o[12],o[12]\]", plan_of(_sales_per_day(batch, orders)))
+    probe = f"parquet_bloom_probe('{lake.raw.location('raw_orders')}/*.parquet', 'order_id', 'o25')"
+    assert duckdb.sql(f"SELECT bool_and(bloom_filter_excludes) FROM {probe}").fetchall() == [(True,)]
