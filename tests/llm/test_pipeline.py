@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from marketmill.llm import queries
 from marketmill.llm.encoders import tokenizer_file
-from tests.llm import test_pii, test_secret_scan, test_suffix_dedup
+from tests.llm import test_near_dedup, test_pii, test_secret_scan, test_suffix_dedup
 from tests.llm.corpora import counted, documents, edited, prose, table
 from tests.llm.test_quality import JUNK
 
@@ -113,3 +113,19 @@ def test_repeated_substrings(spark, data_dir):
     brute_force = test_suffix_dedup.by_brute_force(read(data_dir, "documents", "doc_id", "text"), 400)
     expected = [(i, n, n - len(kept), runs, hashlib.sha256(kept).hexdigest()) for i, n, runs, kept in brute_force]
     assert counted(queries.repeated_substrings(spark, data_dir).collect()) == counted(expected)
+
+
+def test_near_duplicate_groups(spark, data_dir):
+    group = test_near_dedup.groups_by_brute_force(read(data_dir, "documents", "doc_id", "text"))
+    assert {row.doc_id: row.group_id for row in queries.near_duplicate_groups(spark, data_dir).collect()} == group
+
+
+def test_benchmark_contamination(spark, sample_dir):
+    def runs_of_words(text):
+        words = re.findall(r"\w+", text.lower())
+        return {tuple(words[i : i + 13]) for i in range(len(words) - 12)}
+
+    docs = read(sample_dir("sf0.01"), "documents", "doc_id", "text")
+    leaked = set().union(*[runs_of_words(text) for (text,) in read(sample_dir("sf0.01"), "benchmark", "text")])
+    report = queries.benchmark_contamination(spark, sample_dir("sf0.01")).select("doc_id", "contaminated")
+    assert dict(report.collect()) == {doc_id: not leaked.isdisjoint(runs_of_words(text)) for doc_id, text in docs}

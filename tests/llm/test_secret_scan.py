@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketmill.llm.secret_scan import find_secrets, labelled_samples, redact_secrets, train_randomness_model
 from tests.llm.corpora import documents, plan_of, prose, with_odd_rows
 
-FRAGMENTS = ["PassWord", "token", "api_key", "APIKEY", "=", ":", " ", '"', "'", "AKIA", "Q7" * 4, "abcdef012345", "é😀"]
+FRAGMENTS = ["PassWord", "token", "api_key", "APIKEY", "=", ":", " ", '"', "'", "AKIA", "Q7" * 4, "af05" * 3, "é😀"]
 
 IDENTIFIERS = (
     "AbstractSingletonProxyFactoryBean getElementsByTagName max_connection_pool_size DEFAULT_RETRY_BACKOFF_MILLIS "

@@ -37,7 +37,7 @@ def count(docs, sections, rule="majority"):
 def test_rules_on_sections_that_overlap_leave_gaps_and_cut_tokens(spark, token_characters, rule):
     draw, rows, expected = random.Random(5), [], []
     for doc_id in range(60):
-        text = f"{prose(draw.randrange(9), doc_id)} 😀漢  internationalization's\n\n<|endoftext|> "[: draw.randrange(130)]
+        text = f"{prose(draw.randrange(9), doc_id)} 😀漢  international's\n\n<|endoftext|> "[: draw.randrange(130)]
         bounds = sorted((start, start + draw.randrange(-1, 14)) for start in draw.choices(range(-3, 99), k=doc_id % 14))
         rows.append((doc_id, text, [(None, 3, "open"), *[(*bound, "part") for bound in reversed(bounds)]]))
 
