@@ -4,9 +4,10 @@ import base64
 import os
 import re
 from collections.abc import Callable
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
-from typing import TypeVar
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +35,20 @@ def tokenizer_file(name: str) -> str:
 def shared_encoder(spark: SparkSession, kind: Callable[[bytes], Encoder], path: str) -> Callable[[], Encoder]:
     """A function that gives the encoder inside a task. Only the machine that submits the job needs the file."""
     with open(path, "rb") as file:
-        content = spark.sparkContext.broadcast(file.read())
-    return lambda: _load(kind, content.value)
+        shared = spark.sparkContext.broadcast(_EncoderFile(kind, file.read()))
+    return lambda: shared.value.encoder
 
 
-@lru_cache(maxsize=1)
-def _load(kind: Callable[[bytes], Encoder], content: bytes) -> Encoder:
-    return kind(content)
+@dataclass
+class _EncoderFile(Generic[Encoder]):
+    """Keeps its encoder for as long as a worker keeps the broadcast, which is until it turns to another job."""
+
+    kind: Callable[[bytes], Encoder]
+    content: bytes
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return self.kind(self.content)
 
 
 class IdEncoder:
@@ -51,14 +59,14 @@ class IdEncoder:
     faster and gives the same ids.
     """
 
-    REMEMBERED_WORDS = 1_000_000
+    REMEMBERED_WORDS = 500_000
     _WORDS_A_CALL = 500
 
     def __init__(self, definition: bytes):
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), Ragged.of(np.uint32([]), [])
         probe = " It's 42,\tor\n\nso,  they\r\nsay.\v\f. "
         marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         self._by_word = marks_word_ends and self._encode_words(pa.array([probe]))[0].tolist() == self._ids(probe)
@@ -67,33 +75,31 @@ class IdEncoder:
         """The unsigned 32-bit ids of each text."""
         if self._by_word:
             return self._encode_words(texts)
-        return _unpack([np.array(self._ids(text), np.uint32).tobytes() for text in texts.to_pylist()])
+        return Ragged.joined([Ragged.of(np.uint32(ids), [len(ids)]) for ids in map(self._ids, texts.to_pylist())])
 
     def _encode_words(self, texts: pa.Array) -> Ragged:
         vocabulary, words = index_words(pc.ascii_split_whitespace(texts))
         unpunctuated = pc.replace_substring_regex(vocabulary, "([a-z])([.,])$", r"\1 \2")
         distinct, parts = index_words(pc.ascii_split_whitespace(unpunctuated))
-        distinct = distinct.to_numpy(zero_copy_only=False).tolist()
-        # The words that turned up last are the likeliest to be rare.
-        while len(self._known) > self.REMEMBERED_WORDS:
-            self._known.popitem()
-        new = [word for word in distinct if word not in self._known]
-        for start in range(0, len(new), self._WORDS_A_CALL):
-            self._remember(new[start : start + self._WORDS_A_CALL])
-        return words.expand(parts.expand(_unpack(list(map(self._known.__getitem__, distinct)))))
+        places = pc.index_in(distinct, self._known_words).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0).cast(pa.large_string())
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        calls = (new[start : start + self._WORDS_A_CALL] for start in range(0, len(new), self._WORDS_A_CALL))
+        ids = Ragged.joined([self._known_ids, *map(self._ids_of_words, calls)])
+
+        # The words that turned up first are the likeliest to be frequent.
+        self._known_words = pa.concat_arrays([self._known_words, new])[: self.REMEMBERED_WORDS]
+        offsets = ids.offsets[: self.REMEMBERED_WORDS + 1]
+        self._known_ids = Ragged(ids.values[: offsets[-1]], offsets)
+        return words.expand(parts.lookup(places).expand(ids))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _remember(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32).tobytes()
-        bounds = 4 * np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
-        self._known.update(zip(words, [ids[start:end] for start, end in pairwise(bounds.tolist())]))
-
-
-def _unpack(rows: list[bytes]) -> Ragged:
-    return Ragged.of(np.frombuffer(b"".join(rows), np.uint32), np.fromiter(map(len, rows), np.int64, len(rows)) // 4)
+    def _ids_of_words(self, words: pa.Array) -> Ragged:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        return Ragged.of(np.uint32(encoding.ids), np.bincount(np.int64(encoding.word_ids), minlength=len(words)))
 
 
 class OffsetEncoder:

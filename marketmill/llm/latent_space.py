@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.llm.runtime import Batches, Columns, map_batches, map_groups, slices
+from marketmill.llm.runtime import Batches, Columns, map_batches, map_groups, release_memory, slices
 from marketmill.llm.words import Ragged, plain_words, ranges, running_totals
 
 # Words are hashed to this many terms. Term 0 pads a text's end and weighs nothing.
@@ -122,17 +122,20 @@ def fit_latent_space(
     """
     basis = np.random.default_rng(seed).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(passes):
-        product = _gram_product(texts, idf, basis)
-        values, rotation = np.linalg.eigh((product.T @ product).astype(float))
+        _multiply_by_gram_matrix(basis, texts, idf)
+        values, rotation = np.linalg.eigh((basis.T @ basis).astype(float))
         leading = np.flatnonzero(values > 1e-6 * values[-1])[::-1]
-        basis = product @ (rotation[:, leading] / np.sqrt(values[leading])).astype(np.float32)
+        basis = basis @ (rotation[:, leading] / np.sqrt(values[leading])).astype(np.float32)
+        release_memory()
     # The product's Gram matrix has the fourth powers of A's singular values.
     shrinkage = np.minimum(strongest / values[leading[:rank]] ** 0.25, 1).astype(np.float32)
     return LatentSpace(idf, idf[:, None] * basis[:, :rank] * shrinkage)
 
 
-def _gram_product(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    weighted = texts.sparkSession.sparkContext.broadcast(idf[:, None] * basis)
+def _multiply_by_gram_matrix(basis: np.ndarray, texts: DataFrame, idf: np.ndarray) -> None:
+    """Replace the basis, in place, by its product with AᵀA."""
+    basis *= idf[:, None]
+    weighted = texts.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches: Batches) -> Iterator[Columns]:
         total = 0
@@ -148,6 +151,8 @@ def _gram_product(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.nd
         return [[band["band"][0].as_py()], [total.astype(np.float32).tobytes()]]
 
     schema = "band int, values binary"
-    bands = map_groups(map_batches(texts, multiply, schema), ["band"], add, schema).toArrow().sort_by("band")
+    bands = map_groups(map_batches(texts, multiply, schema), ["band"], add, schema).collect()
     weighted.unpersist()
-    return idf[:, None] * np.frombuffer(b"".join(bands["values"].to_pylist()), np.float32).reshape(TERMS, -1)
+    for band, values in bands:
+        np.split(basis, _BANDS)[band][:] = np.frombuffer(values, np.float32).reshape(TERMS // _BANDS, -1)
+    basis *= idf[:, None]

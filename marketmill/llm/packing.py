@@ -21,7 +21,7 @@ PIECES = (
     "padded_length long, ids binary"
 )
 
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**21
 _SEQUENCES_A_BATCH = 512
 
 

@@ -15,7 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.llm.runtime import Columns, map_groups, sample_of, slices, stored, text_function, whole_text
+from marketmill.llm.runtime import (
+    Columns,
+    map_groups,
+    release_memory,
+    sample_of,
+    slices,
+    stored,
+    text_function,
+    whole_text,
+)
 from marketmill.llm.words import Ragged, hash_strings, index_words, ranges, scramble
 
 THRESHOLD = 0.7
@@ -148,6 +157,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
 
 def _fit_shard(shard: pa.Table, training: Training) -> Columns:
     """Stochastic gradient descent on the cross-entropy, one document at a time, at a rate that falls to zero."""
+    release_memory()
     shard = shard.sort_by("doc_id")
     labels = shard["label"].to_numpy()
     parts = slices(shard.to_batches(), "text", _SLICE_BYTES)

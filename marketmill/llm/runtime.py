@@ -1,8 +1,10 @@
 """Running numpy code inside Spark tasks, keeping what it computes, and drawing the samples that models learn from."""
 
+import ctypes
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -41,8 +43,10 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]
     to_table = _table_maker(rows.sparkSession, schema)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for columns in function(batches):
             yield from to_table(columns).to_batches()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -60,6 +64,7 @@ def text_function(
     _ship_library(spark)
 
     def run(texts: pa.Array) -> pa.Array:
+        release_memory()
         parts = slices([pa.record_batch({"text": texts})], "text", max_bytes)
         return pa.array(np.concatenate([function(part["text"]) for part in parts]))
 
@@ -74,12 +79,22 @@ def slices(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.RecordB
         while start < len(ends):
             stop = max(start + 1, np.searchsorted(ends, max_bytes + (ends[start - 1] if start else 0), "right"))
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
             start = stop
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python processes outlive their tasks, and would keep their peak size."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function, and needs it.
+    with suppress(OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder and read them back: they outlive any executor, and Spark knows their size."""
     location = f"{new_work_folder(rows.sparkSession, purpose)}/rows"
+    release_memory()
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 

@@ -19,6 +19,11 @@ class Ragged:
     def of(cls, values: np.ndarray, lengths: np.ndarray) -> "Ragged":
         return cls(values, running_totals(lengths))
 
+    @classmethod
+    def joined(cls, parts: list["Ragged"]) -> "Ragged":
+        """The rows of all parts."""
+        return cls.of(np.concatenate([part.values for part in parts]), np.concatenate([part.lengths for part in parts]))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
