@@ -5,8 +5,9 @@ See Amato and Savino, "Approximate Similarity Search in Metric Spaces Using Inve
 same order. Each vector is described by its nearest pivots and posted in the inverted lists of the very nearest. Two
 vectors in one list are candidates if their descriptions share enough pivots, and their cosine decides.
 
-Equal vectors are indexed once. A long list is cut into tiles, and a tile returns a count and one link for each vector
-instead of its pairs.
+Equal vectors are indexed once. Those within half a link's angle of a pivot form a *clique*: by the triangle inequality
+they all link, so a mass of near copies is counted without being compared. A long list is cut into tiles, and a tile
+returns a count and one link for each vector instead of its pairs.
 """
 
 import math
@@ -25,7 +26,7 @@ from marketmill.operators.components import connected_components
 from marketmill.operators.grouping import named, summarize
 from marketmill.operators.joins import splittable_join
 
-_SCORES_AT_ONCE = 2**22
+_SCORES_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,8 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.95, index: Piv
     rows = stored(_fingerprinted(vectors), "vectors")
     usable = rows.where(F.col("embedding").isNotNull())
     equal = summarize(usable, "fingerprint", node=F.min("vec_id"), copies=F.count("*"), embedding=F.first("embedding"))
-    described = stored(_describe(equal, _choose_pivots(usable, threshold, index), index), "permutations")
-    found = stored(_search(described, threshold, index), "links")
+    described = stored(_describe(equal, _choose_pivots(usable, threshold, index), threshold, index), "permutations")
+    found = stored(_search(described, threshold, index).union(_links_in_cliques(described)), "links")
 
     totals = summarize(found, "node", links=F.sum("links"))
     nodes = described.select("fingerprint", "node", "copies").join(totals, "node", "left")
@@ -86,7 +87,10 @@ def _unit_rows(embeddings: pa.Array, width: int | None = None) -> np.ndarray:
 
 
 def _choose_pivots(usable: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
-    """Sampled vectors, at least twice a link's angle apart: among closer pivots, noise would decide the order."""
+    """Sampled vectors, at least twice a link's angle apart: among closer pivots, noise would decide the order.
+
+    Each is then moved to the middle of the sampled vectors that link with it.
+    """
     count, width = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     wanted = min(index.posted * math.isqrt(count), index.max_pivot_values // (width or 1))
     in_sample, _ = sample_of(usable, "vec_id", max(wanted, 1))
@@ -94,37 +98,61 @@ def _choose_pivots(usable: DataFrame, threshold: float, index: PivotIndex) -> np
     drawn = _unit_rows(sample["embedding"].combine_chunks()).astype(np.float32)
 
     closest, pivots = 2 * threshold**2 - 1, drawn[:0]
-    for start in range(0, len(drawn), 256):
-        block = drawn[start : start + 256]
+    blocks = [drawn[start : start + 256] for start in range(0, len(drawn), 256)]
+    for block in blocks:
         block = block[(block @ pivots.T).max(axis=1, initial=-2) < closest]
         too_close, is_kept = block @ block.T >= closest, np.zeros(len(block), bool)
         for i in range(len(block)):
             is_kept[i] = not too_close[i, is_kept].any()
         pivots = np.vstack([pivots, block[is_kept]])
-    return pivots
+    middles = pivots.astype(float)
+    for block in blocks:
+        pivot, vector = np.nonzero(pivots @ block.T >= threshold)
+        np.add.at(middles, pivot, block[vector])
+    return middles / np.linalg.norm(middles, axis=1, keepdims=True)
 
 
-def _describe(vectors: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
+def _describe(vectors: DataFrame, pivots: np.ndarray, threshold: float, index: PivotIndex) -> DataFrame:
+    """Add each vector's `nearest` pivots in order, and the pivot of its `clique`, or -1."""
     shared, kept = vectors.sparkSession.sparkContext.broadcast(pivots), min(index.described, len(pivots))
-    at_once = max(_SCORES_AT_ONCE // max(len(pivots), 1), 1)
+    at_once, width = max(_SCORES_AT_ONCE // max(len(pivots), 1), 1), pivots.shape[1]
+    half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
 
     def describe(batches: Batches) -> Iterator[Columns]:
         for part in (batch.slice(start, at_once) for batch in batches for start in range(0, len(batch), at_once)):
-            distances = -_unit_rows(part["embedding"], shared.value.shape[1]).astype(np.float32) @ shared.value.T
-            nearest = np.argpartition(distances, kept - 1, axis=1)[:, :kept]
-            order = np.take_along_axis(distances, nearest, axis=1).argsort(axis=1, kind="stable")
-            yield [*part.columns, list(np.take_along_axis(nearest, order, axis=1).astype(np.int32))]
+            cosines = _unit_rows(part["embedding"], width) @ shared.value.T
+            nearest = np.argpartition(cosines, -kept, axis=1)[:, -kept:].astype(np.int32)
+            nearest = np.take_along_axis(nearest, np.argsort(-np.take_along_axis(cosines, nearest, 1), axis=1), 1)
+            in_clique = (cosines.max(axis=1) >= half_angle) & (part["embedding"].value_lengths().to_numpy() == width)
+            yield [*part.columns, list(nearest), np.where(in_clique, nearest[:, 0], -1)]
 
     columns = ", ".join(f"{name} {kind}" for name, kind in vectors.dtypes)
-    return map_batches(vectors, describe, f"{columns}, nearest array<int>")
+    return map_batches(vectors, describe, f"{columns}, nearest array<int>, clique int")
+
+
+def _links_in_cliques(described: DataFrame) -> DataFrame:
+    members = described.where(F.col("clique") >= 0)
+    # This table, like that of the lists below, has one row for each pivot at most.
+    cliques = F.broadcast(summarize(members, "clique", size=F.sum("copies"), linked=F.min("node")))
+    return members.join(cliques, "clique").select("node", (F.col("size") - F.col("copies")).alias("links"), "linked")
 
 
 def _search(described: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """The links between vectors that share no clique. The blocks of a list's largest clique needn't meet."""
     postings = described.drop("fingerprint").withColumn("pivot", F.explode(F.slice("nearest", 1, index.posted)))
-    # One row for each pivot at most.
-    lists = summarize(postings, "pivot", blocks=F.ceil(F.count("*") / index.block_vectors))
-    placed = postings.join(F.broadcast(lists), "pivot").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    tiles = into_tiles(placed, F.col("blocks"), F.col("blocks"))
+    clique_size = F.when(F.col("clique") >= 0, F.col("count")).otherwise(0)
+    largest = F.max(F.struct(*named(size=clique_size, id=F.col("clique"))))
+    lists = summarize(
+        postings.groupBy("pivot", "clique").count(),
+        "pivot",
+        closed_clique=F.when(largest["size"] > 0, largest["id"]),
+        closed=F.ceil(largest["size"] / index.block_vectors),
+        open=F.ceil((F.sum("count") - largest["size"]) / index.block_vectors),
+    )
+    is_closed, spread = F.col("clique") == F.col("closed_clique"), F.xxhash64("node")
+    block = F.when(is_closed, F.col("open") + F.pmod(spread, "closed")).otherwise(F.pmod(spread, "open"))
+    placed = postings.join(F.broadcast(lists.where(F.col("open") > 0)), "pivot").withColumn("block", block)
+    tiles = into_tiles(placed, F.col("open") + F.col("closed"), F.col("open"))
     schema = "node long, links long, linked long"
     return map_groups(tiles, ["pivot", *TILE], lambda tile: _link_tile(tile, threshold, index), schema)
 
@@ -136,6 +164,8 @@ def _link_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> Columns:
     # A pair that meets in several lists belongs to the one with the lowest number.
     posted = nearest[:, : index.posted]
     is_candidate &= _shared_pivots(np.where(posted < tile["pivot"][0].as_py(), posted, -1)[left], posted[right]) == 0
+    clique = tile["clique"].to_numpy()
+    is_candidate &= (clique[left, None] != clique[right]) | (clique[right] < 0)
     one, other = np.nonzero(np.triu(is_candidate, 1) if np.array_equal(left, right) else is_candidate)
     if not len(one):
         return []

@@ -37,7 +37,7 @@ def test_links_of_copies_chains_and_a_crowd_in_tiles_are_each_counted_once(spark
     chain = [base[:1]]
     for _ in range(9):
         chain.append(at_cosine(chain[-1], 0.965, draw))
-    crowd = at_cosine(base[[1] * 120], 0.975, draw)
+    crowd = np.vstack([at_cosine(base[[1] * 100], cosine, draw) for cosine in (0.999, 0.989, 0.975, 0.955)])
     points = np.vstack([base, *chain, crowd, crowd[[0] * 90]])
     is_link = (points @ points.T >= 0.95) & ~np.eye(len(points), dtype=bool)
     component = lowest_linked(range(len(points)), np.argwhere(is_link).tolist())
@@ -47,6 +47,13 @@ def test_links_of_copies_chains_and_a_crowd_in_tiles_are_each_counted_once(spark
     assert sorted(map(tuple, result.collect())) == expected
 
 
+def test_a_mass_of_near_copies_is_linked_without_comparing_its_pairs(spark):
+    draw = np.random.default_rng(3)
+    points = at_cosine(random_units(1, draw)[[0] * 60_000], 0.995, draw)
+    rows = spark.createDataFrame(pa.table({"vec_id": range(len(points)), "embedding": list(points.astype("f4"))}))
+    assert embedding_duplicates(rows).groupBy("n_links", "component_id").count().collect() == [(59_999, 0, 60_000)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [3.0, 4.0]), (20, [3.0, 4.0]), (21, [3e300, 4e300]), (22, [3.0, 4.0, 0.0]), (None, [3.0, 4.0])]
