@@ -35,7 +35,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0
 
     A token belongs to a template if it stands on `min_pages` pages and on `min_share` of its host's. A page without a
     template, as one with a null `url`, is judged by its own prose. Parts that call themselves menu, advert, comment and
-    the like are never the article. Broken markup is read much as a browser reads it.
+    the like are never the article, nor is a block that holds only the template's text. Broken markup is read much as a
+    browser reads it.
 
     Null or empty html gives an empty text. Every row is returned, also a repeated one or one with a null `page_id`, and
     a host that only repeats one article keeps it. Other columns are ignored, and an empty table gives no rows.
@@ -166,22 +167,37 @@ def _load(template: str) -> Template:
 
 def _main_text(page: Page, template: Template) -> str:
     slots = template.slots_on(page)
-    fixed = sum(node.prose for node in page.nodes if not node.tag and node.token in slots)
-    # Where the host's pages are mostly one text, they are copies of an article, not a template around several.
-    if fixed > slots.get(page.root.token, 0):
+    if _is_copy(page, slots):
         slots = {}
     parts = _article(page, slots)
     is_declared = any(part.tag == "article" for part in parts)
+    # Beside the page's own prose, words that every page has are part of a sentence.
+    own_blocks = _blocks_with_own_prose(page, slots)
 
     def is_left_out(node: Node) -> bool:
         if not node.tag:
-            return node.token in slots
+            return node.token in slots and node.block not in own_blocks
         is_menu = not is_declared and not node.prose and node.tag in BLOCKS and not node.has_headline
         return node.is_furniture or (is_menu and node.tag != "p" and node.tag not in HEADINGS)
 
     return "\n\n".join(block for part in parts for block in page.blocks(part, is_left_out))
 
 
+def _blocks_with_own_prose(page: Page, slots: dict[int, float]) -> set[int]:
+    return {node.block for node in page.nodes if not node.tag and node.prose and node.token not in slots}
+
+
+def _is_copy(page: Page, slots: dict[int, float]) -> bool:
+    """Whether the host's pages are mostly one text: copies of an article, not a template around several.
+
+    Under a headline of the page's own only the article is weighed, since the standing text around it may be longer.
+    """
+    has_own_headline = any(page.nodes[block].tag == "h1" for block in _blocks_with_own_prose(page, slots))
+    parts = _article(page, slots) if has_own_headline else [page.root]
+    texts = (node for part in parts for node in page.nodes[part.index : part.end] if not node.tag)
+    return sum(text.prose for text in texts if text.token in slots) > sum(slots.get(part.token, 0) for part in parts)
+
+
 def _article(page: Page, slots: dict[int, float]) -> list[Node]:
     """Follow the prose down to where it spreads over several blocks. A headline that is passed on the way is kept."""
 

@@ -60,6 +60,33 @@ def test_a_host_of_copies_keeps_its_article(spark):
     assert_extracts(spark, [labelled_page(1, "http://mirror.example/")] * 12)
 
 
+def test_copies_under_headlines_of_their_own_keep_their_article(spark):
+    blocks = [prose(40, n) for n in range(3)]
+
+    def reprint(i):
+        return "http://wire.example/", f"<div><h1>Title {i}</h1>{paragraphs(blocks)}</div>", [f"Title {i}", *blocks]
+
+    assert_extracts(spark, [reprint(i) for i in range(12)])
+
+
+def test_standing_text_goes_even_where_it_is_longer_than_the_articles(spark):
+    def brief(i):
+        blocks = [prose(8, (i, n)) for n in range(2)]
+        html = f"<div class=a><h1>Title {i}</h1>{paragraphs(blocks)}</div><div class=b>{prose(200, 'terms')}</div>"
+        return "http://brief.example/", html, [f"Title {i}", *blocks]
+
+    assert_extracts(spark, [brief(i) for i in range(12)])
+
+
+def test_words_that_every_page_has_stay_inside_their_sentence(spark):
+    def quoting(i):
+        said, name, more = prose(30, (i, "said")), prose(2, (i, "name")), prose(30, (i, "more"))
+        html = f"<article><p><q>{said}</q>, said <b>{name}</b>.</p><p>{more}</p><p>Thanks for reading</p></article>"
+        return "http://quotes.example/", html, [f"{said}, said {name}.", more]
+
+    assert_extracts(spark, [quoting(i) for i in range(12)])
+
+
 def test_classes_are_nested_by_how_often_they_occur(spark):
     rows = pages(spark, [(i, *unlabelled_page(i)[:2]) for i in range(30)]).withColumn("host", F.lit(1).cast("long"))
     classes = json.loads(deduce_templates(rows, 3, 0.05).first().template)
