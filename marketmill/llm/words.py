@@ -92,8 +92,12 @@ def lower_case_words(texts: pa.Array) -> Ragged:
 
 
 def plain_words(texts: pa.Array) -> Ragged:
-    """The hashes of each text's runs of letters and digits, in lower case and composed form."""
+    """The hashes of each text's runs of letters and digits, in lower case and composed form.
+
+    Chinese and Japanese put no spaces between words, so each ideograph counts as one.
+    """
     vocabulary, words = index_words(pc.ascii_split_whitespace(texts))
     folded = pc.utf8_lower(pc.utf8_normalize(vocabulary, "NFKC"))
-    runs, runs_of_word = index_words(pc.split_pattern_regex(folded, r"[^\pL\pM\pN]+"))
+    spaced = pc.replace_substring_regex(folded, r"\p{Han}", r" \0 ")
+    runs, runs_of_word = index_words(pc.split_pattern_regex(spaced, r"[^\pL\pM\pN]+"))
     return words.expand(runs_of_word.lookup(hash_strings(runs)))
