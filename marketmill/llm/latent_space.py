@@ -63,6 +63,11 @@ class Passages:
         """A row of terms for each of some passages."""
         return self.strides[self.first[passages, None] + [0, 1]].reshape(-1, 2 * STRIDE)
 
+    def take(self, passages: np.ndarray) -> "Passages":
+        """Only some passages, each with two strides of its own."""
+        strides = self.terms(passages).reshape(-1, STRIDE)
+        return Passages(strides, self.text[passages], self.start[passages], 2 * np.arange(len(passages)))
+
     def sums(self, term_vectors: np.ndarray) -> np.ndarray:
         """For each passage, the sum of its words' rows of a matrix."""
         by_stride = np.empty((len(self.strides), term_vectors.shape[1]), np.float32)
