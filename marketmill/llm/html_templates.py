@@ -39,7 +39,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0
     browser reads it.
 
     Null or empty html gives an empty text. Every row is returned, also a repeated one or one with a null `page_id`, and
-    a host that only repeats one article keeps it. Other columns are ignored, and an empty table gives no rows.
+    an article is kept however many of its host's pages repeat it. Other columns are ignored, and an empty table gives
+    no rows.
     """
     name = F.lower(F.regexp_extract(F.col("url").cast("string"), r"^\s*(?:[\w+.-]*:?//)?(?:[^/?#@]*@)?([^/?#:]*)", 1))
     rows = pages.select("page_id", "url", *named(host=F.when(name != "", F.xxhash64(name)), html=whole_text("html")))
@@ -73,7 +74,8 @@ def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> Data
     is_frequent = F.when(F.col("is_text"), is_fixed_text).otherwise(share >= min_share)
     frequent = splittable_join(repeated, hosts, "host", "inner").where(is_frequent)
 
-    in_order = F.sort_array(F.collect_list(F.struct("position", "token", "parent", "is_text", "uses", "prose")))
+    token = F.struct("position", "token", "parent", "is_text", "pages", "uses", "prose")
+    in_order = F.sort_array(F.collect_list(token))
     classes = summarize(frequent, "host", "vector", "pages", "uses", tokens=in_order, only_text=F.every("is_text"))
     # Text that comes and goes without any markup is prose that several articles share.
     by_host = summarize(classes.where(~F.col("only_text")), "host", classes=F.sort_array(F.collect_list("tokens")))
@@ -104,13 +106,16 @@ def _count_tokens(batches: Batches) -> Iterator[Columns]:
 def _nest(classes: list[list[dict]]) -> list[dict]:
     """Place each class inside one element of another, outer classes first.
 
-    A class whose tokens stand in several places is no valid one, and is split by place. A token's slot is the mean
-    length of the prose inside it that isn't the template's own.
+    A class whose tokens stand in several places is no valid one, and is split by place; each part names its
+    `origin`, the whole class's count of pages and its number. A token's slot is the mean length of the prose inside it
+    that isn't the template's own.
     """
     inside: dict[int | None, list[list[dict]]] = {}
-    for tokens in classes:
+    origins = {}
+    for number, tokens in enumerate(classes):
         place_of, by_place = {}, {}
         for token in tokens:
+            origins[token["token"]] = (token["pages"], number)
             place_of[token["token"]] = place = place_of.get(token["parent"], token["parent"])
             by_place.setdefault(place, []).append(token)
         for place, part in by_place.items():
@@ -129,7 +134,10 @@ def _nest(classes: list[list[dict]]) -> list[dict]:
     def slot(token: dict) -> float:
         return max(token["prose"] - fixed[token["token"]], 0) / token["uses"]
 
-    return [{"outer": outer, "slots": [(token["token"], slot(token)) for token in tokens]} for outer, tokens in nested]
+    return [
+        {"outer": outer, "origin": origins[tokens[0]["token"]], "slots": [(one["token"], slot(one)) for one in tokens]}
+        for outer, tokens in nested
+    ]
 
 
 class Template:
@@ -143,6 +151,10 @@ class Template:
             for rank, (token, _) in enumerate(one["slots"])
         }
 
+    def origin(self, token: int) -> tuple[int, int]:
+        """On how many pages a token stands, and a number that it shares with those that come and go with it."""
+        return tuple(self._classes[self._tokens[token][0]]["origin"])
+
     def slots_on(self, page: Page) -> dict[int, float]:
         """The slot size of each token whose class is valid on the page: complete, in order, and inside a valid one."""
         expected, broken = {}, set()
@@ -169,6 +181,8 @@ def _main_text(page: Page, template: Template) -> str:
     slots = template.slots_on(page)
     if _is_copy(page, slots):
         slots = {}
+    elif copied := _copied_texts(page, template, slots):
+        slots = _as_own_prose(page, slots, copied)
     parts = _article(page, slots)
     is_declared = any(part.tag == "article" for part in parts)
     # Beside the page's own prose, words that every page has are part of a sentence.
@@ -198,6 +212,51 @@ def _is_copy(page: Page, slots: dict[int, float]) -> bool:
     return sum(text.prose for text in texts if text.token in slots) > sum(slots.get(part.token, 0) for part in parts)
 
 
+def _copied_texts(page: Page, template: Template, slots: dict[int, float]) -> set[int]:
+    """The template's texts that are this page's article, and are frequent only because a group of pages copies it.
+
+    A class that other articles in the same place lack is weighed against this page alone, whatever their length: it is
+    a copy if it holds the headline or outweighs the page's own prose. A class that all of them have is a copy only if
+    it leaves the page no prose and outweighs the slot. Rarer classes go first, so standing text in a copy stays out.
+    """
+
+    def is_marked(parts: list[Node]) -> bool:
+        return any(part.has_headline or part.has_article for part in parts)
+
+    # Copies in a container of their own leave its slot empty, and the template leads past it.
+    parts = max(_article(page, slots), _article(page, {}), key=is_marked)
+    own, classes = 0, {}
+    for text in (node for part in parts for node in page.nodes[part.index : part.end] if not node.tag and node.prose):
+        if text.token in slots:
+            classes.setdefault(template.origin(text.token), []).append(text)
+        elif page.nodes[text.block].tag not in HEADINGS:
+            own += text.prose
+
+    articles = max((template.origin(part.token)[0] for part in parts if part.token in slots), default=0)
+    copied = set()
+    for (pages, _), texts in sorted(classes.items()):
+        length = sum(text.prose for text in texts)
+        if pages < articles:
+            is_copied = length > own or any(page.nodes[text.block].tag == "h1" for text in texts)
+        else:
+            is_copied = not own and length > sum(slots.get(part.token, 0) for part in parts)
+        if is_copied:
+            copied.update(text.token for text in texts)
+            own += length
+    return copied
+
+
+def _as_own_prose(page: Page, slots: dict[int, float], texts: set[int]) -> dict[int, float]:
+    """The slots without some texts, and with room for them in the elements around them."""
+    slots, inside = {token: size for token, size in slots.items() if token not in texts}, Counter()
+    for node in page.nodes[:0:-1]:
+        if prose := node.prose if node.token in texts else inside[node.index]:
+            inside[node.parent.index] += prose
+            if node.token in slots:
+                slots[node.token] = max(slots[node.token], prose)
+    return slots
+
+
 def _article(page: Page, slots: dict[int, float]) -> list[Node]:
     """Follow the prose down to where it spreads over several blocks. A headline that is passed on the way is kept."""
 

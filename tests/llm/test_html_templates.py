@@ -69,6 +69,40 @@ def test_copies_under_headlines_of_their_own_keep_their_article(spark):
     assert_extracts(spark, [reprint(i) for i in range(12)])
 
 
+def test_a_host_that_is_half_copies_keeps_them_beside_longer_articles(spark):
+    story, quote = prose(50, "story"), prose(6, "quote")
+
+    def page(host, title, blocks, quotes, start="article", standing=""):
+        body = paragraphs(blocks) + "".join(f"<blockquote>{one}</blockquote>" for one in quotes) + standing
+        html = f"<div class=a>Welcome</div><{start}><h1>{title}</h1>{body}</{start.split()[0]}>"
+        return f"http://{host}.example/", html, [title, *blocks, *quotes]
+
+    thanks, cases = "<p>Thanks for reading</p>", []
+    for i in range(10):
+        other = f"Title {i}", [prose(500, i)], []
+        cases += [page(host, *other) for host in ("exact", "retitled", "dated", "boxed")]
+        cases += [
+            page("exact", "Copied", [story], [quote]),
+            page("retitled", f"Copy {i}", [story], [quote]),
+            page("dated", f"Copy {i}", [f"Posted on day {i}", story], [quote]),
+            page("boxed", "Copied", [story], [quote], "article class=wire"),
+            page("unlabelled", "Copied", [story], [quote], "div", thanks),
+            page("unlabelled", *other, "div", thanks),
+        ]
+    teased = [(url, f"{html}<div class=e>{prose(15, i)}</div>", blocks) for i, (url, html, blocks) in enumerate(cases)]
+    assert_extracts(spark, teased)
+
+
+def test_standing_text_is_no_copy_on_half_of_the_pages_or_in_an_empty_article(spark):
+    def page(i):
+        blocks = [prose(80, i)] * (i > 0)
+        offer = "<div class=f>Sale on now</div>" * (i % 2)
+        html = f"<article><h1>Title {i}</h1>{paragraphs(blocks)}{offer}<div>Thanks for reading</div></article>"
+        return "http://offers.example/", html, [f"Title {i}", *blocks]
+
+    assert_extracts(spark, [page(i) for i in range(20)])
+
+
 def test_standing_text_goes_even_where_it_is_longer_than_the_articles(spark):
     def brief(i):
         blocks = [prose(8, (i, n)) for n in range(2)]
