@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marketmill.llm import latent_space
+from marketmill.llm import decontamination, latent_space
 from marketmill.llm.decontamination import (
     LeakRule,
     common_subsequence,
@@ -59,6 +59,41 @@ def test_the_randomized_svd_finds_the_leading_directions(spark):
     assert found @ found.T == pytest.approx(exact @ exact.T, abs=0.01)
 
 
+def words_unknown_to_the_space(monkeypatch, search, words):
+    """Those of the words that have no vector in the one space that the search fits."""
+
+    def recording_fit(*given, **options):
+        spaces.append(latent_space.fit_latent_space(*given, **options))
+        return spaces[-1]
+
+    spaces = []
+    monkeypatch.setattr(decontamination, "fit_latent_space", recording_fit)
+    search()
+    (space,) = spaces
+    vectors = space.embed(latent_space.Passages.of(plain_words(pa.array(words))))
+    return [word for word, vector in zip(words, vectors) if not vector.any()]
+
+
+def test_every_document_shapes_the_space(spark, monkeypatch):
+    words = [f"only{i}" for i in range(1_500)]
+    docs = documents(spark, [(i if i % 10 else None, f"{prose(30, i)} {word}") for i, word in enumerate(words)])
+    assert words_unknown_to_the_space(monkeypatch, lambda: find_leaks(docs, benchmark(spark, ITEMS)), words) == []
+
+
+def test_a_sketch_keeps_the_frequencies_and_the_gram_matrix_however_it_is_partitioned(spark):
+    texts = [" ".join(random.Random(i).choices([f"t{i % 3}w{word}" for word in range(8)], k=48)) for i in range(900)]
+    rows = documents(spark, enumerate(texts)).select("text", F.xxhash64("doc_id").alias("seed"))
+    sketch, other = (latent_space.sketch_corpus(rows.repartition(partitions)) for partitions in (1, 4))
+    assert sorted(sketch.rows.collect()) == sorted(other.rows.collect())
+    assert (latent_space.inverse_frequencies(rows.limit(0), sketch) == latent_space.inverse_frequencies(rows)).all()
+
+    passages = latent_space.Passages.of(plain_words(pa.array(texts)))
+    terms = np.unique(passages.strides)[1:]
+    exact = passages.sums(np.float32(np.arange(latent_space.TERMS)[:, None] == terms))
+    found = np.array([counts[terms] for _, counts in latent_space._unpacked(sketch.rows.toArrow().to_batches())])
+    assert np.linalg.norm(found.T @ found - exact.T @ exact) < 0.2 * np.linalg.norm(exact.T @ exact)
+
+
 def test_copied_items_are_found_and_clean_documents_left_alone(spark):
     copied = [inside_prose(item.upper().replace(" ", ",\n", 3), i) for i, item in enumerate(ITEMS)]
     excerpt = inside_prose(" ".join(ITEMS[7].split()[90:120]), "excerpt")
