@@ -17,6 +17,7 @@ from marketmill.llm import queries
 from marketmill.llm.encoders import tokenizer_file
 from tests.llm import test_near_dedup, test_pii, test_secret_scan, test_suffix_dedup
 from tests.llm.corpora import counted, documents, edited, prose, table
+from tests.llm.test_decontamination import ITEMS, words_unknown_to_the_space
 from tests.llm.test_quality import JUNK
 
 
@@ -64,6 +65,14 @@ def test_every_stage_takes_effect(spark, tmp_path, ids_of):
     assert packed == {doc_id: ids_of(text) for doc_id, text in expected.items()}
 
 
+def test_decontamination_learns_from_every_document_that_reaches_it(spark, tmp_path, monkeypatch):
+    words = [f"only{i}" for i in range(800)]
+    docs = documents(spark, [(i, f"{prose(30, i)} {word}") for i, word in enumerate(words)])
+    folder = write_tables(spark, tmp_path, [], [], enumerate(ITEMS))
+    unknown = words_unknown_to_the_space(monkeypatch, lambda: corpus_pipeline.decontaminate(spark, docs, folder), words)
+    assert unknown == []
+
+
 @pytest.mark.parametrize("docs, packed", [([], []), ([(1, None), (2, ""), (None, None)], [(1, 1), (None, 1)])])
 def test_empty_tables_and_texts(spark, tmp_path, docs, packed):
     pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, docs, [], []))
