@@ -4,8 +4,8 @@ BI tools refuse a many-to-one relationship whose key repeats. Gold keeps such ro
 the copy to hand to those tools. No value is changed and no metric recomputed.
 """
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +16,9 @@ from marketmill.functions.rules import first_match
 from marketmill.operators.grouping import named, summarize
 from marketmill.operators.joins import splittable_join, union_all
 from marketmill.quality import checks
-from marketmill.quality.suite import SUITE
-from marketmill.session import checkpointed, concurrently
-from marketmill.sources.tables import Lake
+from marketmill.quality.suite import KEYS, SUITE
+from marketmill.session import concurrently, new_work_folder
+from marketmill.sources.tables import Lake, TableFolder
 from marketmill.warehouse.models import FACT, LAYERS, Warehouse
 
 GOLD_CHECKS = tuple(check for check in SUITE if check.table in LAYERS["gold"])
@@ -26,6 +26,12 @@ PUBLISHED = "published"
 
 _COPIES_PER_ROW = 10_000
 
+# The star is mostly keys, which Spark's default codec hardly shrinks.
+_CODEC = "zstd"
+
+# Doubtful keys are broadcast as a set of bits, in at most this many words of 64.
+_MARK_WORDS = 2**21
+
 
 def publish_checked_star(warehouse: Warehouse, lake: Lake) -> DataFrame:
     """Replace the lake's `checked` and `quarantine` tables, and count each table's stored rows by `outcome`.
@@ -40,7 +46,7 @@ def publish_checked_star(warehouse: Warehouse, lake: Lake) -> DataFrame:
         return judged[model].where(F.col("outcome") == PUBLISHED).drop("outcome", "copies")
 
     def judge(model: str) -> DataFrame:
-        return checkpointed(_judged(warehouse.table(model), model, {parent: published(parent) for parent in judged}))
+        return _judged(warehouse.table(model), model, {parent: published(parent) for parent in judged})
 
     for models in [model for model in LAYERS["gold"] if model != FACT], [FACT]:
         judged.update(zip(models, concurrently(spark, judge, models)))
@@ -49,8 +55,9 @@ def publish_checked_star(warehouse: Warehouse, lake: Lake) -> DataFrame:
 
     def store(model: str) -> DataFrame:
         failing = judged[model].where(F.col("outcome") != PUBLISHED).drop("copies")
-        rows = lake.quarantine.replace(model, failing.unionByName(_further_copies(judged[model])))
-        rows = rows.unionByName(lake.checked.replace(model, published(model)).withColumn("outcome", F.lit(PUBLISHED)))
+        quarantined = lake.quarantine.replace(model, failing.unionByName(_further_copies(judged[model])), _CODEC)
+        passing = lake.checked.replace(model, published(model), _CODEC)
+        rows = quarantined.unionByName(passing.withColumn("outcome", F.lit(PUBLISHED)))
         revenue = money_total("price") if model == FACT else F.lit(None).cast(MONEY_TOTAL)
         return summarize(rows, *named(table_name=F.lit(model)), "outcome", row_count=F.count("*"), revenue=revenue)
 
@@ -58,24 +65,65 @@ def publish_checked_star(warehouse: Warehouse, lake: Lake) -> DataFrame:
 
 
 def _judged(rows: DataFrame, model: str, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The distinct rows, each with its number of `copies` and its `outcome`."""
-    judged = distinct = checkpointed(summarize(rows, *rows.columns, copies=F.count("*")))
+    """The distinct rows, each with its number of `copies` and its `outcome`.
+
+    Keys that repeat or lack a parent are found from the key columns alone. Only the rows that may hold such a key are
+    grouped and joined whole; the others can break no rule but those of a single row, and are never shuffled.
+    """
+    spark = rows.sparkSession
+    keep = partial(TableFolder(spark, new_work_folder(spark, model)).replace, compression=_CODEC)
+    rows, own_checks = keep("rows", rows), [check for check in GOLD_CHECKS if check.table == model]
+    uses = summarize(rows, *named(mark=_mark(F.lit(KEYS[model]), KEYS[model])), rows=F.count("*"))
+    marks = uses.where(F.col("rows") > 1).select("mark")
+    if relationships := [check for check in own_checks if check.parent]:
+        orphans = keep("orphans", checks.failing_values({**parents, model: rows}.get, relationships))
+        marks = marks.union(orphans.select(_mark(F.col("column_name"), "value")))
+    key_columns = [check.column for check in own_checks if check.by_value]
+    screened = _screened(rows, key_columns, keep("marks", _as_bits(marks)))
+
+    judged = suspects = keep("suspects", summarize(screened.where("is_suspect"), *rows.columns, copies=F.count("*")))
     faults: dict[str, list[Column]] = {"not_null": []}
-    for number, check in enumerate(check for check in GOLD_CHECKS if check.table == model):
+    for number, check in enumerate(own_checks):
         found = f"found_{number}"
         if check.parent:
-            keys = parents[check.parent[0]].select(F.col(check.parent[1]).alias(check.column), F.lit(1).alias(found))
-            judged, fault = splittable_join(judged, keys, check.column), F.isnull(found)
+            key = F.col("value").try_cast(rows.schema[check.column].dataType).alias(check.column)
+            keys = orphans.where(F.col("column_name") == check.column).select(key, F.col("rows").alias(found))
+            judged, fault = splittable_join(judged, keys, check.column), F.isnotnull(found)
         elif check.allowed_rows:
-            keys = summarize(distinct, check.column, **{found: F.count("*")}).where(F.col(found) > check.allowed_rows)
+            keys = summarize(suspects, check.column, **{found: F.count("*")}).where(F.col(found) > check.allowed_rows)
             judged, fault = splittable_join(judged, keys, check.column), F.isnotnull(found)
         else:
             fault = check.picks()
         faults.setdefault(check.name, []).append(fault)
+    others = screened.where(~F.col("is_suspect")).select(*rows.columns, F.lit(1).alias("copies"))
+    judged = keep("judged", judged).unionByName(others, allowMissingColumns=True)
     outcome = first_match({name: reduce(or_, conditions) for name, conditions in faults.items()}, PUBLISHED)
     return judged.select(*rows.columns, "copies", outcome.alias("outcome"))
 
 
+def _mark(column_name: Column, value: str) -> Column:
+    return F.xxhash64(column_name, F.col(value).cast("string"))
+
+
+def _word_and_bit(mark: Column) -> dict[str, Column]:
+    return {"word": F.pmod(F.shiftright(mark, 6), F.lit(_MARK_WORDS)), "bit": mark.bitwiseAND(63).cast("int")}
+
+
+def _as_bits(marks: DataFrame) -> DataFrame:
+    places = marks.withColumns(_word_and_bit(F.col("mark")))
+    return summarize(places, "word", bits=F.bit_or(F.expr("shiftleft(1L, bit)")))
+
+
+def _screened(rows: DataFrame, columns: Sequence[str], bits: DataFrame) -> DataFrame:
+    """Add `is_suspect`: whether a value in the columns has its bit set. A clash only lets one more row be checked."""
+    rows = rows.withColumn("is_suspect", F.lit(False))
+    for column in columns:
+        placed = rows.withColumns(_word_and_bit(_mark(F.lit(column), column))).join(F.broadcast(bits), "word", "left")
+        is_marked = F.bit_get("bits", "bit").eqNullSafe(1)
+        rows = placed.withColumn("is_suspect", F.col("is_suspect") | is_marked).drop("word", "bit", "bits")
+    return rows
+
+
 def _further_copies(judged: DataFrame) -> DataFrame:
     """Each row once less than it occurred. A flood of copies is written out in runs, by many tasks."""
     starts = F.explode(F.sequence(F.lit(2), "copies", F.lit(_COPIES_PER_ROW)))

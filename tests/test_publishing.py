@@ -88,6 +88,24 @@ def test_each_gold_row_is_published_or_quarantined_for_its_first_fault(spark, tm
     assert_same_rows(stored.collect(), warehouse.fact.collect())
 
 
+@pytest.mark.parametrize(("words", "joined_rows"), [(2**21, range(160, 170)), (1, range(800, 1_121))])
+def test_only_rows_with_a_doubtful_key_are_joined_and_clashes_change_no_outcome(
+    spark, tmp_path, lake, monkeypatch, words, joined_rows
+):
+    def items(positions, product="p1", price=1.0):
+        return [("o1", position, product, "s1", None, price, 0.0) for position in positions]
+
+    faulty = [*items(range(40)), *items(range(40, 80), price=2.0), *items(range(2_000, 2_040), product="unlisted")]
+    tables = {**marketplaces.TIDY, "raw_order_items": [*items(range(1_040)), *faulty]}
+    sizes, join = [], checked_star.splittable_join
+    monkeypatch.setattr(checked_star, "splittable_join", lambda *given: sizes.append(given[0].count()) or join(*given))
+    monkeypatch.setattr(checked_star, "_MARK_WORDS", words, raising=False)
+    counts = checked_star.publish_checked_star(Warehouse.over(spark, marketplaces.write(tmp_path / "in", tables)), lake)
+    outcomes = {row.outcome: row.row_count for row in counts.collect() if row.table_name == FACT}
+    assert outcomes == {"published": 1_000, "copy": 40, "unique": 80, "relationships": 40}
+    assert max(sizes) in joined_rows
+
+
 def test_a_star_that_fails_an_assertion_replaces_nothing(tidy, lake, monkeypatch):
     def approve_everything_twice(rows, *_):
         return rows.union(rows).selectExpr("*", "1 AS copies", "'published' AS outcome")
