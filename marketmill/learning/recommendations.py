@@ -6,11 +6,11 @@ customer's previous one, so the work is linear in the purchases even if a custom
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.operators.filters import with_values
-from marketmill.operators.grouping import summarize, top_per_key
+from marketmill.operators.grouping import named, summarize, top_per_key
 from marketmill.operators.joins import splittable_join
 from marketmill.operators.sequences import BlockedSequence
 from marketmill.session import checkpointed
@@ -21,8 +21,12 @@ PRIOR_BUYERS = 5
 # What a product's share of all purchases weighs against the confidence of a rule.
 POPULARITY_WEIGHT = 30
 
+# Rankings are joined in runs of this many entries.
 _RANKS_PER_ROW = 1_000
 
+# A customer's candidates are dealt into one shard for about this many purchases, so many tasks share a large buyer.
+_PURCHASES_PER_SHARD = 100
+
 
 def product_recommendations(fact: DataFrame, cutoff: date, length: int = 10) -> DataFrame:
     """For each customer who bought before `cutoff`, the `length` best products that they hadn't bought by then.
@@ -31,58 +35,91 @@ def product_recommendations(fact: DataFrame, cutoff: date, length: int = 10) ->
     customer's purchases; ties go to the lower key. Each purchase thus ranks products, and so does popularity alone.
     What comes after `length` new products in a ranking can't make the list through it, so only the top of each is read.
     """
-    history = _first_purchases(fact, cutoff)
-    owned = history.rows.select("customer_key", "product_key")
-    popularity = F.count("*") * (POPULARITY_WEIGHT / max(owned.count(), 1))
-    products = checkpointed(summarize(owned, "product_key", buyers=F.count("*"), popularity=popularity))
+    firsts = checkpointed(_first_purchases(fact, cutoff))
+    products = _numbered_products(firsts)
+    keys = products.select("product_key", "product")
+    numbered = splittable_join(firsts, keys, "product_key", "inner").drop("product_key")
+    history = BlockedSequence.of(numbered, *map(F.col, ("customer_key", "moment", "product")))
 
     # The rankings lie end to end. That by popularity alone belongs to no bought product, and comes first.
-    entries = _rules(history, products).union(products.select(F.lit(None), "product_key", "popularity"))
-    in_order = BlockedSequence.of(entries, F.col("bought"), -F.col("score"), F.col("product_key"))
+    entries = _rules(history, products).union(products.select(F.lit(None), "product", "popularity"))
+    in_order = BlockedSequence.of(entries, F.col("bought"), -F.col("score"), F.col("product"))
     rankings = checkpointed(in_order.with_running_totals(rank=F.lit(1)).rows.drop("block"))
     extents = summarize(with_values(rankings, "bought"), "bought", first=F.min("rank"), last=F.max("rank"))
-    by_purchase = splittable_join(owned.toDF("customer_key", "bought"), extents, "bought", "inner").drop("bought")
 
-    depths = summarize(owned, "customer_key", depth=F.count("*") + length)
+    depths = summarize(history.rows, "customer_key", depth=F.count("*") + length)
+    owned = with_values(history.rows, "product").select("customer_key", "product")
+    owned = splittable_join(owned, depths, "customer_key", "inner")
+    by_purchase = splittable_join(owned.withColumnRenamed("product", "bought"), extents, "bought", "inner")
     by_popularity = depths.withColumns({"first": F.lit(1), "last": F.lit(products.count())})
-    stretches = splittable_join(by_purchase, depths, "customer_key", "inner").unionByName(by_popularity)
-    suggested = splittable_join(_top_ranks(stretches), rankings, "rank", "inner")
+    suggested = _suggestions(by_purchase, by_popularity, rankings)
     evidence = suggested.unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-    candidates = summarize(evidence, *owned.columns, score=F.max("score"), is_new=F.count("is_owned") == 0)
-    best = top_per_key(candidates.where("is_new"), "customer_key", [F.desc("score"), "product_key"], length, "position")
-    return best.select("customer_key", F.col("position").alias("list_position"), "product_key")
+    best = _best_new_products(evidence, length, history.blocks)
+    return splittable_join(best, keys, "product", "inner").select("customer_key", "list_position", "product_key")
 
 
-def _first_purchases(fact: DataFrame, cutoff: date) -> BlockedSequence:
-    """Each customer's distinct products, in the order in which they were first bought."""
+def _first_purchases(fact: DataFrame, cutoff: date) -> DataFrame:
+    """Each customer's distinct products, with the `moment` at which they were first bought."""
     purchases = with_values(fact, "customer_key", "product_key").where(F.col("order_purchase_timestamp") < cutoff)
     moment = F.struct("order_purchase_timestamp", "order_item_id")
-    firsts = summarize(purchases, "customer_key", "product_key", moment=F.min(moment))
-    return BlockedSequence.of(firsts, *map(F.col, ("customer_key", "moment", "product_key")))
+    return summarize(purchases, "customer_key", "product_key", moment=F.min(moment))
+
+
+def _numbered_products(firsts: DataFrame) -> DataFrame:
+    """Each product's `buyers` and `popularity`. Its number, `product`, sorts like its key and is cheaper to move."""
+    popularity = F.count("*") * (POPULARITY_WEIGHT / max(firsts.count(), 1))
+    products = summarize(firsts, "product_key", buyers=F.count("*"), popularity=popularity)
+    in_order = BlockedSequence.of(products, F.col("product_key"))
+    return checkpointed(in_order.with_running_totals(product=F.lit(1)).rows.drop("block"))
 
 
 def _rules(history: BlockedSequence, products: DataFrame) -> DataFrame:
-    """For who `bought` a product, the `score` of each `product_key` that some bought just before or after it."""
-    this, last = F.col("product_key"), F.col("previous.product_key")
+    """For who `bought` a product, the `score` of each `product` that some bought just before or after it."""
+    this, last = F.col("product"), F.col("previous.product")
     steps = (
-        history.with_previous("previous", "customer_key", "product_key")
+        history.with_previous("previous", "customer_key", "product")
         .rows.where(F.col("previous.customer_key") == F.col("customer_key"))
-        .select(F.stack(F.lit(2), last, this, this, last).alias("bought", "product_key"))
+        .select(F.stack(F.lit(2), last, this, this, last).alias("bought", "product"))
     )
-    links = summarize(steps, "bought", "product_key", steps=F.count("*"))
+    links = summarize(steps, "bought", "product", steps=F.count("*"))
     links = splittable_join(links, products.select(this.alias("bought"), "buyers"), "bought", "inner")
-    links = splittable_join(links, products.select("product_key", "popularity"), "product_key", "inner")
+    links = splittable_join(links, products.select("product", "popularity"), "product", "inner")
     confidence = F.col("steps") / (F.col("buyers") + PRIOR_BUYERS)
-    return links.select("bought", "product_key", (confidence + F.col("popularity")).alias("score"))
+    return links.select("bought", "product", (confidence + F.col("popularity")).alias("score"))
 
 
-def _top_ranks(stretches: DataFrame) -> DataFrame:
-    """For each customer's stretch of ranks from `first` to `last`, the `depth` best."""
-    # Ranks are listed in runs, so that a customer who bought much of the catalog is spread over many tasks.
-    runs = (
-        stretches.withColumn("last", F.least("last", F.col("first") + F.col("depth") - 1))
-        .withColumn("start", F.explode(F.sequence("first", "last", F.lit(_RANKS_PER_ROW))))
-        .repartition("customer_key", "start")
-    )
-    run = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, "last"))
-    return runs.select("customer_key", F.explode(run).alias("rank"))
+def _suggestions(by_purchase: DataFrame, by_popularity: DataFrame, rankings: DataFrame) -> DataFrame:
+    """For each customer's stretch of ranks from `first` to `last`, the `product` and `score` of the `depth` best."""
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "product", "score")))
+    runs = summarize(rankings, *named(run=_run_of("rank")), entries=in_order)
+
+    # Every customer reads the first run, which holds the best sellers. So that one row goes to them.
+    popular, is_first = _wanted_runs(by_popularity), F.col("run") == 0
+    read = popular.where(is_first).join(F.broadcast(runs.where(is_first)), "run")
+    read = read.union(splittable_join(_wanted_runs(by_purchase).union(popular.where(~is_first)), runs, "run", "inner"))
+
+    before = F.col("run") * _RANKS_PER_ROW
+    start = F.greatest(F.col("first") - before, F.lit(1))
+    wanted = F.slice("entries", start.cast("int"), (F.col("last") - before - start + 1).cast("int"))
+    return read.select("customer_key", "depth", F.inline(wanted)).drop("rank")
+
+
+def _wanted_runs(stretches: DataFrame) -> DataFrame:
+    """Each stretch, cut to its `depth`, once for every `run` that it touches."""
+    cut = stretches.withColumn("last", F.least("last", F.col("first") + F.col("depth") - 1))
+    run = F.explode(F.sequence(_run_of("first"), _run_of("last")))
+    return cut.select("customer_key", "depth", "first", "last", run.alias("run"))
+
+
+def _run_of(rank: str) -> Column:
+    return F.floor((F.col(rank) - 1) / _RANKS_PER_ROW)
+
+
+def _best_new_products(evidence: DataFrame, length: int, partitions: int) -> DataFrame:
+    """Each customer's best products that aren't owned. One shuffle serves to merge the evidence and to cut it down."""
+    shard = F.pmod(F.xxhash64("product"), F.ceil(F.col("depth") / _PURCHASES_PER_SHARD))
+    group, order = ["customer_key", "shard"], [F.desc("score"), "product"]
+    dealt = evidence.withColumn("shard", shard).repartition(partitions, *group)
+    candidates = summarize(dealt, *group, "product", score=F.max("score"), is_new=F.count("is_owned") == 0)
+    finalists = top_per_key(candidates.where("is_new"), group, order, length, "place")
+    return top_per_key(finalists, "customer_key", order, length, "list_position")

@@ -219,6 +219,35 @@ def test_reading_only_the_top_of_each_ranking_changes_no_recommendation(spark):
     assert sorted(lists.collect()) == sorted(expected)
 
 
+def test_suggestions_are_never_joined_one_by_one_and_large_buyers_get_exact_lists(spark, configure, monkeypatch):
+    chance, catalog = random.Random(7), [f"p{i}" for i in range(1_300)]
+    baskets = {f"c{i}": chance.sample(catalog[:80], 20) for i in range(200)}
+    baskets |= {"large": chance.sample(catalog, 300), "huge": catalog[:1_100]}
+    buyers = Counter(product for basket in baskets.values() for product in basket)
+    steps = Counter(step for basket in baskets.values() for way in (basket, basket[::-1]) for step in pairwise(way))
+    expected, purchases, weight = [], [], recommendations.POPULARITY_WEIGHT / buyers.total()
+    for customer, basket in baskets.items():
+        owned, rule = set(basket), defaultdict(float)
+        for (bought, product), count in steps.items():
+            if bought in owned:
+                rule[product] = max(rule[product], count / (buyers[bought] + recommendations.PRIOR_BUYERS))
+        ranked = sorted(buyers.keys() - owned, key=lambda p: (-(rule[p] + buyers[p] * weight), p))
+        expected += [(customer, position, product) for position, product in enumerate(ranked[:10], 1)]
+        purchases += [(customer, product, datetime(2018, 1, 1), item) for item, product in enumerate(basket)]
+
+    def counting_join(rows, *given, join=recommendations.splittable_join):
+        sizes.append(rows.count())
+        return join(rows, *given)
+
+    sizes = []
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(recommendations, "splittable_join", counting_join)
+    columns = "customer_key string, product_key string, order_purchase_timestamp timestamp_ntz, order_item_id long"
+    lists = recommendations.product_recommendations(spark.createDataFrame(purchases, columns), CUTOFF.date())
+    assert sorted(lists.collect()) == sorted(expected)
+    assert max(sizes) <= 2 * len(purchases)
+
+
 def test_two_customers_who_share_a_whole_catalog_cost_no_more_than_their_purchases(spark):
     fact = spark.range(60_001).selectExpr(
         "string(id div 30000) AS customer_key",
