@@ -65,6 +65,13 @@ def test_every_stage_takes_effect(spark, tmp_path, ids_of):
     assert packed == {doc_id: ids_of(text) for doc_id, text in expected.items()}
 
 
+def test_the_quality_model_learns_from_every_label_that_is_not_held_out(spark, tmp_path):
+    ids = range(18_000)
+    docs = documents(spark, [(i, prose(3, i)) for i in ids])
+    model = queries.quality_model(docs, write_tables(spark, tmp_path, [], [(i, i % 2) for i in ids], []))
+    assert model.examples == sum(zlib.crc32(b"%d" % i) % 4 != 2 for i in ids)
+
+
 def test_decontamination_learns_from_every_document_that_reaches_it(spark, tmp_path, monkeypatch):
     words = [f"only{i}" for i in range(800)]
     docs = documents(spark, [(i, f"{prose(30, i)} {word}") for i, word in enumerate(words)])

@@ -1,7 +1,10 @@
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from marketmill.llm import quality
 from marketmill.llm.quality import Subwords, Training, keep_quality, score_quality, train_quality_model
 from tests.llm.corpora import counted, documents, plan_of, prose, table, with_odd_rows, words
 
@@ -46,6 +49,22 @@ def test_held_out_accuracy_at_any_partitioning(spark, configure):
     assert (train_quality_model(documents(spark, rows[::-1], 4), labels, SMALL).embeddings == model.embeddings).all()
 
 
+def test_every_label_counts_in_many_shards_of_few_steps_with_or_without_a_broadcast(spark, monkeypatch):
+    training = replace(SMALL, max_documents=None, shard_documents=10, steps=2)
+    texts = [f"only{i} here" for i in range(120)]
+    docs = documents(spark, [*with_odd_rows([*texts, "unlabelled text"]), (5, texts[5])])
+    labels = labelled(spark, [*[(i, i % 2) for i in range(120)], (1, 0), (777, 1), (None, 1)])
+    model = train_quality_model(docs, labels, training)
+
+    pairs = Subwords(pa.array([*texts, "unlabelled text"]), training).pairs
+    is_learned = model.embeddings[pairs.values[pairs.offsets[:-1]]].any(axis=1)
+    assert model.examples == 120 and is_learned.tolist() == [True] * 120 + [False]
+    assert model.embeddings.size == training.rows
+
+    monkeypatch.setattr(quality, "MAX_BROADCAST_KEYS", 0)
+    assert (train_quality_model(docs, labels, training).embeddings == model.embeddings).all()
+
+
 def test_without_examples_nothing_is_rejected(spark):
     docs = documents(spark, [(1, "text"), (2, None)])
     model = train_quality_model(docs, labelled(spark, [(3, 0)]), SMALL)

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,19 @@ def test_unseen_random_tokens_are_told_from_identifiers(spark, model):
     assert [IDENTIFIERS[one.start : one.end] for one in found[-2]] == [] and found[-1] == []
 
 
+def test_the_words_of_every_document_are_learned_from(spark):
+    words = [f"only{first}{second}" for first, second in product(string.ascii_lowercase, repeat=2)]
+    docs = documents(spark, [(i if i % 10 else None, word) for i, word in enumerate(words)])
+    tokens = labelled_samples(docs).where(~F.col("is_random")).collect()
+    assert set(words) <= {row.token[:6].lower() for row in tokens}
+
+
+def test_a_larger_corpus_does_not_drown_out_the_words_of_code(spark):
+    texts = [prose(30, i) for i in range(200)]
+    small, large = (train_randomness_model(labelled_samples(documents(spark, enumerate(texts * n)))) for n in (1, 7))
+    assert large.log_ratios == pytest.approx(small.log_ratios, abs=2e-4)
+
+
 def test_redaction_changes_only_the_secrets(spark, model):
     secret = f'\ufeff😀 token="{"0a" * 15}" and q8Zr3LxW0pT7vKd2Ym9BsE4h'
     docs = documents(spark, with_odd_rows([secret, "clean"])).withColumn("n_chars", F.length("text").cast("long"))
